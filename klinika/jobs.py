@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from klinika.functions.masking import mask_email as _mask_email
 from klinika.functions.masking import mask_phone as _mask_phone
 from klinika.operators import enrich
-from klinika.plans import mart
+from klinika.operators import dedupe as _dedupe
+from klinika.operators.numbering import first_rows, number_rows
+from klinika.plans import mart, reports, runlog
+from klinika.schemas import VISIT_COLUMNS
 from klinika.sources.tables import read_sources, read_table
 
 
@@ -92,3 +95,221 @@ def mart_fanout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     s = _sources(spark, data_dir)
     m = mart.build_mart(s["data_pendaftaran"], s["data_pasien"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
     return mart.fanout(s["data_pendaftaran"], m)
+
+
+# --- reports over registrations and the mart --------------------------------------------
+
+
+def _visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "data_pendaftaran")
+
+
+def _patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "data_pasien")
+
+
+def visits_per_clinic_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct registrations per clinic and visit day."""
+    return reports.visits_per_clinic_day(_visits(spark, data_dir))
+
+
+def visits_per_district_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct registrations per patient district and month, from the mart."""
+    return reports.visits_per_district_month(_mart(spark, data_dir))
+
+
+def payment_mix_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per clinic and payment method with each method's share."""
+    return reports.payment_mix_by_clinic(_visits(spark, data_dir))
+
+
+def top_symptoms_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each clinic's five most frequent symptoms."""
+    return reports.top_symptoms_per_clinic(_visits(spark, data_dir), 5)
+
+
+def diagnosis_frequency_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct registrations per diagnosis and month, from the mart."""
+    return reports.diagnosis_frequency_month(_mart(spark, data_dir))
+
+
+def medicine_demand_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations prescribed each medicine per Monday-based week."""
+    return reports.medicine_demand_week(_mart(spark, data_dir))
+
+
+def patient_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per patient id: registrations, first and last visit, distinct clinics."""
+    return reports.patient_visit_summary(_visits(spark, data_dir))
+
+
+def revisit_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days since the patient's previous visit day."""
+    return reports.revisit_intervals(_visits(spark, data_dir))
+
+
+def running_visits_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily registrations per clinic with a running total."""
+    return reports.running_visits_by_clinic(_visits(spark, data_dir))
+
+
+def age_band_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations per clinic and patient age band, from the mart."""
+    return reports.age_band_by_clinic(_mart(spark, data_dir))
+
+
+def clinic_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinic x payment method counts, one column per method."""
+    return reports.clinic_payment_pivot(_visits(spark, data_dir))
+
+
+def clinic_district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinic x district counts with clinic subtotals and a grand total."""
+    return reports.clinic_district_rollup(_mart(spark, data_dir))
+
+
+def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten visit days with the most registrations."""
+    return reports.busiest_days(_visits(spark, data_dir), 10)
+
+
+def new_vs_returning_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: first-time and returning patients."""
+    return reports.new_vs_returning_month(_visits(spark, data_dir))
+
+
+def approx_distinct_patients_clinic_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per clinic and month (1% relative standard deviation)."""
+    return reports.approx_distinct_patients_clinic_month(_visits(spark, data_dir))
+
+
+def approx_age_quantiles_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated age quartiles per clinic."""
+    s = _sources(spark, data_dir)
+    return reports.approx_age_quantiles_clinic(enrich.with_patient(s["data_pendaftaran"], s["data_pasien"]))
+
+
+def stratified_visit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A reproducible one-percent sample of registration ids within each clinic."""
+    return reports.stratified_sample(_visits(spark, data_dir), 0.01, seed=7)
+
+
+# --- data quality ---------------------------------------------------------------------
+
+
+def registration_id_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations with malformed ids or id dates differing from the visit date."""
+    return reports.registration_id_check(_visits(spark, data_dir))
+
+
+def duplicate_registrations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registration ids stored more than once, with row and version counts."""
+    return _dedupe.duplicates(_visits(spark, data_dir), "id_pendaftaran")
+
+
+def duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids stored more than once, with row and version counts."""
+    return _dedupe.duplicates(_patients(spark, data_dir), "id_pasien")
+
+
+def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per registration id whose rows all agree."""
+    clean, _ = _dedupe.dedupe(_visits(spark, data_dir), "id_pendaftaran")
+    return clean
+
+
+def dedupe_patients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per patient id whose rows all agree."""
+    clean, _ = _dedupe.dedupe(_patients(spark, data_dir), "id_pasien")
+    return clean
+
+
+def orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids used by registrations but missing from the patient table."""
+    return reports.orphan_visits(_visits(spark, data_dir), _patients(spark, data_dir))
+
+
+def symptom_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symptom texts without an exact diagnosis, and whether a normalised one exists."""
+    s = _sources(spark, data_dir)
+    return reports.symptom_lookup_coverage(s["data_pendaftaran"], s["gejala_to_diagnosis"])
+
+
+def diagnosis_lookup_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Diagnoses without a medicine, with the visit rows they reach."""
+    s = _sources(spark, data_dir)
+    return reports.diagnosis_lookup_coverage(s["data_pendaftaran"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+
+
+def lookup_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lookup keys mapping to more than one row."""
+    s = _sources(spark, data_dir)
+    return reports.lookup_fanout(s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+
+
+def contact_format_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Phone and email values counted per format class."""
+    return reports.contact_format_report(_patients(spark, data_dir))
+
+
+def email_name_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients whose email local part does not follow from their name."""
+    return reports.email_name_mismatch(_patients(spark, data_dir))
+
+
+def number_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations with a visit date, numbered 1..N in visit order."""
+    v = _visits(spark, data_dir).where(F.col("tanggal_pendaftaran").isNotNull())
+    return number_rows(v, VISIT_ORDER)
+
+
+def first_visits_cap(spark: SparkSession, data_dir: str, max_rows: int = 1200) -> DataFrame:
+    """The first ``max_rows`` registrations in visit order."""
+    v = _visits(spark, data_dir).where(F.col("tanggal_pendaftaran").isNotNull())
+    return first_rows(v, VISIT_ORDER, max_rows)
+
+
+# Visit order: date, id, then the remaining columns in table order.
+VISIT_ORDER = ["tanggal_pendaftaran", "id_pendaftaran"] + [
+    c for c in VISIT_COLUMNS if c not in ("tanggal_pendaftaran", "id_pendaftaran")
+]
+
+
+# --- the refresh log ------------------------------------------------------------------
+
+
+def _logs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "etl_logs")
+
+
+def run_status_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day: successes, failures and the final outcome."""
+    return runlog.run_status_daily(_logs(spark, data_dir))
+
+
+def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of consecutive failed log rows."""
+    return runlog.failure_streaks(_logs(spark, data_dir))
+
+
+def days_without_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days inside the log's range with no log row."""
+    return runlog.days_without_run(_logs(spark, data_dir))
+
+
+def run_reliability_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month: days covered, days logged, days ending in success, and the ratio."""
+    return runlog.run_reliability_month(_logs(spark, data_dir))
+
+
+def quarantine_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registration rows failing a validation rule, with their reason codes."""
+    validated = reports.validate_visits(_visits(spark, data_dir), _patients(spark, data_dir))
+    _, quarantine = reports.split_by_reasons(validated)
+    return quarantine
+
+
+def quarantine_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient rows failing a validation rule, with their reason codes."""
+    _, quarantine = reports.split_by_reasons(reports.validate_patients(_patients(spark, data_dir)))
+    return quarantine
