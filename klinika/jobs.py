@@ -9,6 +9,9 @@ same logic runs against any other source of DataFrames.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +20,12 @@ from klinika.functions.masking import mask_phone as _mask_phone
 from klinika.operators import enrich
 from klinika.operators import dedupe as _dedupe
 from klinika.operators.numbering import first_rows, number_rows
-from klinika.plans import mart, reports, runlog
-from klinika.schemas import VISIT_COLUMNS
+from klinika.plans import files as file_jobs
+from klinika.plans import mart, refresh, reports, runlog
+from klinika.schemas import PATIENT_DISPLAY_KEYS, PATIENT_SCHEMA, VISIT_COLUMNS, VISIT_DISPLAY_KEYS
+from klinika.session import checkpoint_root
+from klinika.sources import json_files
+from klinika.sources.store import TableStore
 from klinika.sources.tables import read_sources, read_table
 
 
@@ -313,3 +320,162 @@ def quarantine_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Patient rows failing a validation rule, with their reason codes."""
     _, quarantine = reports.split_by_reasons(reports.validate_patients(_patients(spark, data_dir)))
     return quarantine
+
+
+
+# --- stores under the shared work folder ----------------------------------------------
+
+
+def _dir_key(data_dir: str) -> str:
+    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
+
+
+def warehouse(spark: SparkSession, data_dir: str, name: str) -> TableStore:
+    """A table store for one job over ``data_dir``, seeded with that folder's tables.
+
+    It lives under ``spark.checkpoint.dir``; tables the job has not written
+    yet are read from ``data_dir``.
+    """
+    root = f"{checkpoint_root(spark)}/klinika/{name}/{_dir_key(data_dir)}"
+    return TableStore(spark, root, seed=lambda table: read_table(spark, data_dir, table))
+
+
+# --- received files -------------------------------------------------------------------
+
+
+def _files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return read_table(spark, data_dir, f"berkas_{kind}")
+
+
+def ingest_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed registration records from the received files; rejects go to quarantine."""
+    accepted, quarantine = file_jobs.ingest_visit_files(_files(spark, data_dir, "pendaftaran"))
+    store = warehouse(spark, data_dir, "ingest_visit_files")
+    store.replace({"catatan_pendaftaran": accepted, "karantina_pendaftaran": quarantine})
+    return store.read("catatan_pendaftaran")
+
+
+def ingest_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed patient records from the received files; rejects go to quarantine."""
+    accepted, quarantine = file_jobs.ingest_patient_files(_files(spark, data_dir, "pasien"))
+    store = warehouse(spark, data_dir, "ingest_patient_files")
+    store.replace({"catatan_pasien": accepted, "karantina_pasien": quarantine})
+    return store.read("catatan_pasien")
+
+
+def merge_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """data_pendaftaran after upserting the accepted registration records, stored."""
+    store = warehouse(spark, data_dir, "merge_visit_files")
+    merged = file_jobs.merge_visit_files(store.read("data_pendaftaran"), _files(spark, data_dir, "pendaftaran"))
+    store.replace({"data_pendaftaran": merged})
+    return store.read("data_pendaftaran")
+
+
+def merge_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """data_pasien after upserting the accepted patient records, stored."""
+    store = warehouse(spark, data_dir, "merge_patient_files")
+    merged = file_jobs.merge_patient_files(store.read("data_pasien"), _files(spark, data_dir, "pasien"))
+    store.replace({"data_pasien": merged})
+    return store.read("data_pasien")
+
+
+def file_ingest_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per received file: form, broken flag, records accepted and rejected."""
+    return file_jobs.file_ingest_audit(_files(spark, data_dir, "pendaftaran"), _files(spark, data_dir, "pasien"))
+
+
+def patient_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive versions of each patient's attributes from the patient files."""
+    return file_jobs.patient_change_history(_files(spark, data_dir, "pasien"))
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per receipt day: how late registration records arrive."""
+    return file_jobs.late_arrival_report(_files(spark, data_dir, "pendaftaran"))
+
+
+def _export_folder(spark: SparkSession, data_dir: str, name: str) -> str:
+    return f"{checkpoint_root(spark)}/klinika/exports/{_dir_key(data_dir)}/{name}"
+
+
+def export_visits_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations written as JSON records with display keys, read back as text columns."""
+    path = _export_folder(spark, data_dir, "data_pendaftaran_json")
+    json_files.export_json(_visits(spark, data_dir), path, VISIT_DISPLAY_KEYS)
+    return json_files.read_exported(spark, path, VISIT_DISPLAY_KEYS)
+
+
+def export_patients_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patients written as JSON records with display keys, read back."""
+    path = _export_folder(spark, data_dir, "data_pasien_json")
+    json_files.export_json(_patients(spark, data_dir), path, PATIENT_DISPLAY_KEYS)
+    return json_files.read_exported(spark, path, PATIENT_DISPLAY_KEYS, {"Umur": PATIENT_SCHEMA["umur"].dataType})
+
+
+# --- stored mart, runs and copies -----------------------------------------------------
+
+
+def refresh_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logged rebuild of the stored data_mart from the four source tables."""
+    return refresh.refresh_mart(warehouse(spark, data_dir, "refresh_mart"))
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole daily job: ingest files, upsert sources, rebuild and publish the mart, log."""
+    return refresh.daily_refresh(warehouse(spark, data_dir, "daily_refresh"))
+
+
+def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update the stored mart for the registrations and patients the files touch."""
+    store = warehouse(spark, data_dir, "incremental_mart_update")
+    if not store.has("data_mart"):
+        refresh.refresh_mart(store)
+    return refresh.incremental_mart_update(store)
+
+
+def _published_copy(spark: SparkSession, data_dir: str) -> tuple[TableStore, TableStore]:
+    source = warehouse(spark, data_dir, "copy_mart_source")
+    if not source.has("data_mart"):
+        refresh.refresh_mart(source)
+    target = warehouse(spark, data_dir, "copy_mart_target")
+    refresh.copy_table(source, target, "data_mart")
+    return source, target
+
+
+def copy_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored mart copied into a second store, replacing the target table there."""
+    _, target = _published_copy(spark, data_dir)
+    return target.read("data_mart")
+
+
+def copy_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-multiset comparison of the source mart and its copy."""
+    source, target = _published_copy(spark, data_dir)
+    return mart.row_multiset_diff(_mart(spark, data_dir), target.read("data_mart"))
+
+
+def replace_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All registrations written as a whole new snapshot of a stored table."""
+    store = warehouse(spark, data_dir, "replace_table_snapshot")
+    return refresh.replace_snapshot(store, "data_pendaftaran_salinan", _visits(spark, data_dir))
+
+
+def logged_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run one logged table load (a registration snapshot) and return the run log."""
+    store = warehouse(spark, data_dir, "logged_load")
+
+    def load(tx) -> None:
+        tx.write("data_pendaftaran_salinan", _visits(spark, data_dir))
+
+    refresh.logged_load(store, load)
+    return store.read(refresh.LOG_TABLE)
+
+
+def mart_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations whose mart rows the daily refresh would add, remove or change."""
+    s = _sources(spark, data_dir)
+    old = mart.build_mart(s["data_pendaftaran"], s["data_pasien"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+    visits = file_jobs.merge_visit_files(s["data_pendaftaran"], _files(spark, data_dir, "pendaftaran"))
+    patients = file_jobs.merge_patient_files(s["data_pasien"], _files(spark, data_dir, "pasien"))
+    new = mart.build_mart(visits, patients, s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+    return mart.change_report(old, new)

@@ -77,9 +77,9 @@ def row_multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
     map side; the full outer join that follows is on distinct rows only.
     """
     cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na"))
-    cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb"))
-    cond = [ca[c].eqNullSafe(cb[c]) for c in cols]
+    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na")).alias("a")
+    cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb")).alias("b")
+    cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols]
     j = ca.join(cb, cond, "full_outer").select(
         F.coalesce("_na", F.lit(0)).alias("na"), F.coalesce("_nb", F.lit(0)).alias("nb")
     )
@@ -108,11 +108,11 @@ def change_report(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     def counted(df: DataFrame, n: str) -> DataFrame:
         return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(n))
 
-    o = counted(old_mart, "_no")
-    n = counted(new_mart.select(*cols), "_nn")
-    cond = [o[c].eqNullSafe(n[c]) for c in cols]
+    o = counted(old_mart, "_no").alias("o")
+    n = counted(new_mart.select(*cols), "_nn").alias("n")
+    cond = [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in cols]
     rows = o.join(n, cond, "full_outer").select(
-        F.coalesce(o["id_pendaftaran"], n["id_pendaftaran"]).alias("id_pendaftaran"),
+        F.coalesce(F.col("o.id_pendaftaran"), F.col("n.id_pendaftaran")).alias("id_pendaftaran"),
         F.coalesce("_no", F.lit(0)).alias("no"),
         F.coalesce("_nn", F.lit(0)).alias("nn"),
     )

@@ -17,16 +17,21 @@ RECOMMENDED_CONF = {
 }
 
 
+_LOCAL_ROOT: str | None = None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep their tables, staging snapshots and stream checkpoints under this
     folder, so it must be on storage every executor can reach. When the
-    setting is missing and Spark runs in local mode (tests, notebooks), a fresh
-    temporary folder is configured; on a cluster a missing setting is an error.
+    setting is missing and Spark runs in local mode (tests, notebooks), one
+    temporary folder per process is used; on a cluster a missing setting is an
+    error. The setting is static: give it when the session is built.
     """
+    global _LOCAL_ROOT
     sc = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    root = sc.getConf().get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
     if not sc.master.startswith("local"):
@@ -34,10 +39,11 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at a shared folder (HDFS, S3, ...) "
             "that all executors can reach"
         )
-    root = tempfile.mkdtemp(prefix="klinika-")
-    spark.conf.set("spark.checkpoint.dir", root)
-    sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    if _LOCAL_ROOT is None:
+        _LOCAL_ROOT = tempfile.mkdtemp(prefix="klinika-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(_LOCAL_ROOT)
+    return _LOCAL_ROOT
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
