@@ -479,3 +479,45 @@ def mart_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     patients = file_jobs.merge_patient_files(s["data_pasien"], _files(spark, data_dir, "pasien"))
     new = mart.build_mart(visits, patients, s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
     return mart.change_report(old, new)
+
+
+# --- streams over the received files --------------------------------------------------
+
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def stream_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream received registration files into data_pendaftaran; the table once all are applied."""
+    from klinika.streaming import visit_stream
+
+    store = warehouse(spark, data_dir, "stream_visit_files")
+    files = visit_stream.received_files_stream(spark, data_dir, "berkas_pendaftaran")
+    _run_stream(visit_stream.stream_visit_files(files, store))
+    return store.read("data_pendaftaran")
+
+
+def stream_enriched_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream received registration records through the mart enrichment; all rows appended."""
+    from klinika.streaming import visit_stream
+
+    store = warehouse(spark, data_dir, "stream_enriched_visits")
+    files = visit_stream.received_files_stream(spark, data_dir, "berkas_pendaftaran")
+    s = _sources(spark, data_dir)
+    _run_stream(
+        visit_stream.stream_enriched_visits(files, store, s["data_pasien"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+    )
+    return store.read("kunjungan_diperkaya")
+
+
+def stream_clinic_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per visit day and clinic, distinct registrations from the file stream, late records ignored."""
+    from klinika.streaming import visit_stream
+
+    store = warehouse(spark, data_dir, "stream_clinic_day_counts")
+    files = visit_stream.received_files_stream(spark, data_dir, "berkas_pendaftaran")
+    _run_stream(visit_stream.stream_clinic_day_counts(files, store))
+    return store.read("kunjungan_poli_harian")

@@ -38,16 +38,19 @@ def masked_patients(patients: DataFrame) -> DataFrame:
     )
 
 
-def with_patient(visits: DataFrame, patients: DataFrame, salt_buckets: int = 32) -> DataFrame:
+def with_patient(
+    visits: DataFrame, patients: DataFrame, salt_buckets: int = 32, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Every registration with its masked patient attributes (left join on id_pasien).
 
     Keys match only when exactly equal and NULL never matches; a registration
     matching two patient rows appears twice. The patient table may be large, so
     this is a shuffle join in which hot patient ids (a walk-in account) and
-    NULL ids are salted instead of landing in one task.
+    NULL ids are salted instead of landing in one task. ``carry`` names extra
+    visit columns to keep in front.
     """
     dim = masked_patients(patients)
-    return salted_left_join(visits.select(*VISIT_COLUMNS), dim, "id_pasien", salt_buckets=salt_buckets)
+    return salted_left_join(visits.select(*carry, *VISIT_COLUMNS), dim, "id_pasien", salt_buckets=salt_buckets)
 
 
 def diagnosis_medicine_lookup(symptom_lookup: DataFrame, medicine_lookup: DataFrame) -> DataFrame:

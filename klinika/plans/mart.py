@@ -15,16 +15,18 @@ def build_mart(
     symptom_lookup: DataFrame,
     medicine_lookup: DataFrame,
     salt_buckets: int = 32,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """The masked, enriched 15-column mart: one lazy plan.
 
     Every registration row is kept, repeats included. Patient attributes come
     from a left join on id_pasien (contacts masked before the join), then
     diagnosis and medicine from the broadcast lookups. Nothing is filtered,
-    trimmed or deduplicated, so repeated keys multiply rows.
+    trimmed or deduplicated, so repeated keys multiply rows. ``carry`` names
+    extra registration columns to keep in front of the mart columns.
     """
-    enriched = with_medicine(with_patient(visits, patients, salt_buckets), symptom_lookup, medicine_lookup)
-    return enriched.select(*MART_COLUMNS)
+    enriched = with_medicine(with_patient(visits, patients, salt_buckets, carry), symptom_lookup, medicine_lookup)
+    return enriched.select(*carry, *MART_COLUMNS)
 
 
 def preview(mart: DataFrame, n: int = 20) -> DataFrame:
