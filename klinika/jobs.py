@@ -521,3 +521,45 @@ def stream_clinic_day_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     files = visit_stream.received_files_stream(spark, data_dir, "berkas_pendaftaran")
     _run_stream(visit_stream.stream_clinic_day_counts(files, store))
     return store.read("kunjungan_poli_harian")
+
+
+# --- stand-in data, identity, forecasting and suggestions ------------------------------
+
+
+def generate_patients(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Stand-in patients with the patient table's schema and row count, no values taken from it."""
+    from klinika.plans import synth
+
+    n = _patients(spark, data_dir).count()
+    return synth.generate_patients(spark, n, seed)
+
+
+def generate_visits(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+    """Stand-in registrations sized like the registration table: same row cap, matching daily volume."""
+    from klinika.plans import synth
+
+    n = _visits(spark, data_dir).count()
+    days = 182
+    mean = max(n / days, 1.0)
+    per_day = (max(1, round(mean * 2 / 3)), max(2, round(mean * 4 / 3)))
+    return synth.generate_visits(spark, "2024-01-01", "2024-06-30", per_day, n, seed)
+
+
+def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Patient ids grouped by shared phone or email; each group named by its smallest id."""
+    return reports.patient_identity_clusters(_patients(spark, data_dir))
+
+
+def visit_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily registrations per clinic for the four weeks after the data ends."""
+    from klinika.plans import forecast
+
+    return forecast.visit_volume_forecast(_visits(spark, data_dir))
+
+
+def symptom_diagnosis_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Suggested diagnosis for each symptom text that misses the lookup."""
+    from klinika.plans import classifier
+
+    s = _sources(spark, data_dir)
+    return classifier.symptom_diagnosis_classifier(s["data_pendaftaran"], s["gejala_to_diagnosis"])

@@ -416,3 +416,37 @@ def split_by_reasons(validated: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = validated.where(F.size("alasan") == 0).drop("alasan")
     quarantine = validated.where(F.size("alasan") > 0)
     return clean, quarantine
+
+
+# --- identity ---------------------------------------------------------------------------
+
+
+def phone_key(phone: F.Column) -> F.Column:
+    """Digits only, a leading '62' turned into '0'; kept when 10 to 13 digits long."""
+    digits = F.regexp_replace(phone, r"[^0-9]", "")
+    local = F.when(digits.startswith("62"), F.concat(F.lit("0"), F.substring(digits, 3, 1 << 30))).otherwise(digits)
+    return F.when(F.length(local).between(10, 13), local)
+
+
+def email_key(email: F.Column) -> F.Column:
+    """Trimmed, lower-cased address; kept with exactly one '@' and text on both sides."""
+    e = F.lower(F.regexp_replace(email, rf"(?U)^[{WS}]+|[{WS}]+$", ""))
+    return F.when(F.regexp_like(e, F.lit(r"(?s)^[^@]+@[^@]+$")), e)
+
+
+def patient_identity_clusters(patients: DataFrame) -> DataFrame:
+    """Group patient ids that share a phone or email key; kelompok is the smallest id of the group."""
+    from klinika.operators.clusters import connected_components
+
+    keyed = patients.select(
+        "id_pasien",
+        F.explode(
+            F.array(
+                F.concat(F.lit("telepon:"), phone_key(F.col("nomor_telepon"))),
+                F.concat(F.lit("email:"), email_key(F.col("email"))),
+            )
+        ).alias("key"),
+    )
+    nodes = patients.select(F.col("id_pasien").alias("node")).where(F.col("node").isNotNull())
+    labels = connected_components(nodes, keyed.select(F.col("id_pasien").alias("node"), "key"))
+    return labels.select(F.col("node").alias("id_pasien"), F.col("label").alias("kelompok"))
