@@ -349,17 +349,21 @@ def _files(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
 
 def ingest_visit_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed registration records from the received files; rejects go to quarantine."""
-    accepted, quarantine = file_jobs.ingest_visit_files(_files(spark, data_dir, "pendaftaran"))
     store = warehouse(spark, data_dir, "ingest_visit_files")
-    store.replace({"catatan_pendaftaran": accepted, "karantina_pendaftaran": quarantine})
+    with store.transaction() as tx:
+        accepted, quarantine = refresh.staged_ingest(tx, "pendaftaran")
+        tx.write("catatan_pendaftaran", accepted)
+        tx.write("karantina_pendaftaran", quarantine)
     return store.read("catatan_pendaftaran")
 
 
 def ingest_patient_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed patient records from the received files; rejects go to quarantine."""
-    accepted, quarantine = file_jobs.ingest_patient_files(_files(spark, data_dir, "pasien"))
     store = warehouse(spark, data_dir, "ingest_patient_files")
-    store.replace({"catatan_pasien": accepted, "karantina_pasien": quarantine})
+    with store.transaction() as tx:
+        accepted, quarantine = refresh.staged_ingest(tx, "pasien")
+        tx.write("catatan_pasien", accepted)
+        tx.write("karantina_pasien", quarantine)
     return store.read("catatan_pasien")
 
 

@@ -21,6 +21,7 @@ from klinika.operators.merge import upsert
 from klinika.plans import files as file_jobs
 from klinika.plans.mart import PrivacyCheckFailed, build_mart, privacy_violations
 from klinika.schemas import LOG_SCHEMA, PATIENT_COLUMNS, VISIT_COLUMNS
+from klinika.sources import json_files
 from klinika.sources.store import TableStore, Transaction
 
 LOG_TABLE = "etl_logs"
@@ -67,6 +68,13 @@ def logged_load(
         raise
 
 
+def staged_ingest(tx: Transaction, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the received files once, stage the validated records, and split them."""
+    files = tx.read(f"berkas_{kind}")
+    records = tx.write(f"_catatan_{kind}", json_files.records_of(files, kind))
+    return json_files.split_records(records, json_files.broken_files(files), kind)
+
+
 def _privacy_gate(staged: dict[str, DataFrame]) -> None:
     mart = staged.get("data_mart")
     if mart is not None:
@@ -102,8 +110,8 @@ def daily_refresh(store: TableStore, run_id: str | None = None) -> DataFrame:
     """
 
     def load(tx: Transaction) -> None:
-        visit_records, visit_quarantine = file_jobs.ingest_visit_files(tx.read("berkas_pendaftaran"))
-        patient_records, patient_quarantine = file_jobs.ingest_patient_files(tx.read("berkas_pasien"))
+        visit_records, visit_quarantine = staged_ingest(tx, "pendaftaran")
+        patient_records, patient_quarantine = staged_ingest(tx, "pasien")
         tx.write("karantina_pendaftaran", visit_quarantine)
         tx.write("karantina_pasien", patient_quarantine)
         visits = tx.write(
@@ -153,8 +161,8 @@ def incremental_mart_update(store: TableStore, run_id: str | None = None) -> Dat
     """
 
     def load(tx: Transaction) -> None:
-        visit_records, visit_quarantine = file_jobs.ingest_visit_files(tx.read("berkas_pendaftaran"))
-        patient_records, patient_quarantine = file_jobs.ingest_patient_files(tx.read("berkas_pasien"))
+        visit_records, visit_quarantine = staged_ingest(tx, "pendaftaran")
+        patient_records, patient_quarantine = staged_ingest(tx, "pasien")
         touched_visits = visit_records.select("id_pendaftaran").distinct()
         touched_patients = patient_records.select("id_pasien").distinct()
         old_mart = tx.read("data_mart")

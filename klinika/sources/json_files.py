@@ -115,6 +115,21 @@ def validate_records(df: DataFrame, v: str, keys: dict[str, str], schema: T.Stru
     return df.select(*base, reason.alias("alasan"), *values)
 
 
+def spread(files: DataFrame) -> DataFrame:
+    """Spread file rows over the cluster when they arrive in fewer partitions than cores.
+
+    Parsing is CPU-bound per file; a table of files stored as one large
+    Parquet row group would otherwise be parsed by a single task. Inputs that
+    are already split (and streaming inputs) are left as they are.
+    """
+    if files.isStreaming:
+        return files
+    parallelism = files.sparkSession.sparkContext.defaultParallelism
+    if files.rdd.getNumPartitions() < parallelism:
+        return files.repartition(parallelism)
+    return files
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per file: form, broken flag, and its record texts.
 
@@ -125,6 +140,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     before records are exploded, so later filters on validation results
     cannot pull the parse into their own conditions.
     """
+    files = spread(files)
     isi = F.col("isi")
     is_array = _is_array_text(isi)
     elements = F.try_variant_get(strict_parse(isi), "$", "array<variant>")
@@ -161,32 +177,44 @@ def explode_records(parsed: DataFrame, keys: dict[str, str], schema: T.StructTyp
     return validate_records(rows, "_v", keys, schema).drop("_v")
 
 
-def ingest(files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parse received files of ``kind`` ('pendaftaran' or 'pasien').
-
-    Returns ``(accepted, quarantine, parsed)``:
-    accepted has nama_berkas, urutan, diterima_pada and the typed columns;
-    quarantine has nama_berkas, urutan (NULL for a whole broken file),
-    diterima_pada, mentah and alasan; parsed is the per-file frame of
-    :func:`parse_files`, for audits.
-    """
+def records_of(files: DataFrame, kind: str) -> DataFrame:
+    """Every record of every file, validated: see :func:`explode_records`."""
     keys, schema = _kind_spec(kind)
-    parsed = parse_files(files)
-    records = explode_records(parsed, keys, schema)
-    cols = [f.name for f in schema.fields]
-    accepted = records.where(F.col("alasan").isNull()).select("nama_berkas", "urutan", "diterima_pada", *cols)
-    bad_records = records.where(F.col("alasan").isNotNull()).select(
-        "nama_berkas", "urutan", "diterima_pada", "mentah", "alasan"
-    )
+    return explode_records(parse_files(files), keys, schema)
+
+
+def broken_files(files: DataFrame) -> DataFrame:
+    """Array files that do not parse, as quarantine rows for the whole file."""
     broken = _is_array_text(F.col("isi")) & F.try_variant_get(strict_parse(F.col("isi")), "$", "array<variant>").isNull()
-    broken_files = files.where(broken).select(
+    return spread(files).where(broken).select(
         "nama_berkas",
         F.lit(None).cast("int").alias("urutan"),
         "diterima_pada",
         F.col("isi").alias("mentah"),
         F.lit("berkas_rusak").alias("alasan"),
     )
-    return accepted, bad_records.unionByName(broken_files), parsed
+
+
+def split_records(records: DataFrame, broken: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted, quarantine) from validated records and broken files."""
+    _, schema = _kind_spec(kind)
+    cols = [f.name for f in schema.fields]
+    accepted = records.where(F.col("alasan").isNull()).select("nama_berkas", "urutan", "diterima_pada", *cols)
+    rejected = records.where(F.col("alasan").isNotNull()).select(
+        "nama_berkas", "urutan", "diterima_pada", "mentah", "alasan"
+    )
+    return accepted, rejected.unionByName(broken)
+
+
+def ingest(files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """Parse received files of ``kind`` ('pendaftaran' or 'pasien').
+
+    Returns ``(accepted, quarantine)``: accepted has nama_berkas, urutan,
+    diterima_pada and the typed columns; quarantine has nama_berkas, urutan
+    (NULL for a whole broken file), diterima_pada, mentah (raw text) and
+    alasan (reason).
+    """
+    return split_records(records_of(files, kind), broken_files(files), kind)
 
 
 def _kind_spec(kind: str) -> tuple[dict[str, str], T.StructType]:
