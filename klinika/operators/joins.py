@@ -8,9 +8,9 @@ Registrations are the large, preserved side of every join. Two cases:
   keys that hold many left rows (such as a walk-in account, or NULL) are
   salted: their left rows are spread over ``salt_buckets`` sub-keys and the
   few matching right rows are copied to each sub-key. Hot keys are found from
-  a sample of the left side, capped at ``max_hot_keys`` so the broadcast list
-  has a proven size. Salting changes only where rows are processed, never the
-  result.
+  a sample of the left side, capped at ``max_hot_keys`` so the list
+  has a proven size; the list is fetched once so both join sides agree.
+  Salting changes only where rows are processed, never the result.
 """
 
 from __future__ import annotations
@@ -19,7 +19,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALT = "_salt"
-HOT = "_hot"
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
@@ -41,12 +40,14 @@ def hot_keys(
     min_sampled_rows: int = 50,
     max_hot_keys: int = 64,
     seed: int = 17,
-) -> DataFrame:
+) -> list:
     """Non-NULL keys holding many left rows, estimated from a sample.
 
     At most ``max_hot_keys`` keys are returned (the heaviest ones), so the
-    result can always be broadcast. Missing a moderately heavy key only costs
-    speed, never correctness.
+    list has a fixed size bound. It is fetched once and used as a literal on
+    both sides of a salted join, so both sides always agree on which keys
+    are salted. Missing a moderately heavy key only costs speed, never
+    correctness.
     """
     sampled = (
         left.select(key)
@@ -56,9 +57,8 @@ def hot_keys(
         .count()
         .where(F.col("count") >= min_sampled_rows)
     )
-    return sampled.orderBy(F.col("count").desc(), F.col(key)).limit(max_hot_keys).select(
-        key, F.lit(True).alias(HOT)
-    )
+    top = sampled.orderBy(F.col("count").desc(), F.col(key)).limit(max_hot_keys)
+    return [r[0] for r in top.collect()]
 
 
 def salted_left_join(
@@ -66,40 +66,32 @@ def salted_left_join(
     right: DataFrame,
     key: str,
     salt_buckets: int = 32,
-    hot: DataFrame | None = None,
+    hot: list | None = None,
     row_hash: Column | None = None,
 ) -> DataFrame:
     """``left LEFT JOIN right USING (key)`` with hot and NULL keys spread out.
 
     The output has the left columns in order, then the right's non-key
-    columns. Rows of hot keys are assigned a salt from a hash of the whole
-    left row, so recomputing a lost partition gives the same assignment.
+    columns. Left rows of hot keys and of NULL keys get a salt from a hash of
+    the whole row (so a recomputed partition gets the same salts); right rows
+    of hot keys are copied once per salt. NULL keys never match, so their
+    rows need no copies on the right.
     """
     if hot is None:
         hot = hot_keys(left, key)
-    hot = F.broadcast(hot)
     if row_hash is None:
         row_hash = F.xxhash64(*[F.col(c) for c in left.columns])
     left_cols = left.columns
     right_cols = [c for c in right.columns if c != key]
+    is_hot = F.col(key).isin(hot) if hot else F.lit(False)
 
-    l = (
-        left.join(hot, key, "left")
-        .withColumn(
-            SALT,
-            F.when(F.col(HOT) | F.col(key).isNull(), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)),
-        )
-        .drop(HOT)
+    l = left.withColumn(
+        SALT,
+        F.when(is_hot | F.col(key).isNull(), F.pmod(row_hash, F.lit(salt_buckets))).otherwise(F.lit(0)),
     )
-    r = (
-        right.join(hot, key, "left")
-        .withColumn(
-            SALT,
-            F.explode(
-                F.when(F.col(HOT), F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-            ),
-        )
-        .drop(HOT)
+    r = right.withColumn(
+        SALT,
+        F.explode(F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))),
     )
     joined = l.join(r, [key, SALT], "left")
     return joined.select(*[F.col(c) for c in left_cols], *[F.col(c) for c in right_cols])

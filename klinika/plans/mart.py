@@ -26,7 +26,12 @@ def build_mart(
     extra registration columns to keep in front of the mart columns.
     """
     enriched = with_medicine(with_patient(visits, patients, salt_buckets, carry), symptom_lookup, medicine_lookup)
-    return enriched.select(*carry, *MART_COLUMNS)
+    return project_mart(enriched, carry)
+
+
+def project_mart(df: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the 15 mart columns in their fixed order (after any ``carry`` columns); drop the rest."""
+    return df.select(*carry, *MART_COLUMNS)
 
 
 def preview(mart: DataFrame, n: int = 20) -> DataFrame:

@@ -79,15 +79,51 @@ CLINIC_SYMPTOMS = {
 }
 
 
+def draw_dependent(h: F.Column, parent: F.Column, mapping: dict[str, list[str]]) -> F.Column:
+    """Uniform pick from the list that ``mapping`` gives for the ``parent`` value."""
+    as_map = F.create_map(*[x for key, items in mapping.items() for x in (F.lit(key), F.array(*[F.lit(i) for i in items]))])
+    return draw_choice(h, F.element_at(as_map, parent))
+
+
+def draw_identity(seed: int, key: F.Column) -> tuple[F.Column, F.Column]:
+    """(name, phone): an invented full name and a local mobile number, independent of other columns."""
+    first = draw_choice(draw_hash(seed, "first_name", key), FIRST_NAMES)
+    last = draw_choice(draw_hash(seed, "last_name", key), LAST_NAMES)
+    phone = F.concat(F.lit("08"), draw_int(draw_hash(seed, "operator", key), 11, 99).cast("string"), draw_digits(seed, "phone", key, 8))
+    return F.concat_ws(" ", first, last), phone
+
+
+def date_spine(spark: SparkSession, start: str | dt.date, end: str | dt.date) -> DataFrame:
+    """One row per day from ``start`` to ``end``, both included (column tanggal_pendaftaran)."""
+    return spark.range(1).select(
+        F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("tanggal_pendaftaran")
+    )
+
+
+def expand_rows(days: DataFrame, count: str, block_rows: int = 100_000, partitions: int | None = None) -> DataFrame:
+    """Turn each row into ``count`` rows numbered ``_slot`` = 1..count.
+
+    Rows are first split into blocks of at most ``block_rows`` slots and the
+    blocks spread over tasks, so a very large count never becomes one huge
+    array or one task. Rows with a count of 0 or less give no rows.
+    """
+    spark = days.sparkSession
+    blocks = days.where(F.col(count) > 0).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0), ((F.col(count) - 1) / block_rows).cast("long")))
+    )
+    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    blocks = blocks.repartition(n_parts, *[c for c in days.columns], "_block")
+    first_slot = F.col("_block") * block_rows + 1
+    last_slot = F.least(F.col(count), (F.col("_block") + 1) * block_rows)
+    return blocks.withColumn("_slot", F.explode(F.sequence(first_slot, last_slot))).drop("_block")
+
+
 def generate_patients(spark: SparkSession, n: int = 1200, seed: int = 42, domain: str = "email.com",
                       partitions: int | None = None) -> DataFrame:
     """``n`` stand-in patients with ids P001..; uniform, independent draws."""
     k = F.col("id")
     ids = spark.range(1, n + 1, numPartitions=partitions) if partitions else spark.range(1, n + 1)
-    first = draw_choice(draw_hash(seed, "first_name", k), FIRST_NAMES)
-    last = draw_choice(draw_hash(seed, "last_name", k), LAST_NAMES)
-    name = F.concat_ws(" ", first, last)
-    phone = F.concat(F.lit("08"), draw_int(draw_hash(seed, "operator", k), 11, 99).cast("string"), draw_digits(seed, "phone", k, 8))
+    name, phone = draw_identity(seed, k)
     return ids.select(
         sequence_id(k, "P").alias("id_pasien"),
         name.alias("nama_lengkap"),
@@ -113,45 +149,28 @@ def generate_visits(
     """Stand-in registrations: a uniform number per day, numbered k = 1.. in date order.
 
     Days get their counts and running offsets on a one-row-per-day table
-    (the only window, bounded by the calendar). Days are then split into
-    blocks of at most ``block_rows`` and spread over tasks before the blocks
-    are expanded into rows, so a very large day never becomes one huge
-    array or one task.
+    (the only window, bounded by the calendar); then each day is expanded
+    into its rows in blocks (see :func:`expand_rows`).
     """
     lo, hi = per_day
     day = F.col("tanggal_pendaftaran")
-    days = spark.range(1).select(
-        F.explode(F.sequence(F.lit(str(start)).cast("date"), F.lit(str(end)).cast("date"))).alias("tanggal_pendaftaran")
-    )
+    days = date_spine(spark, start, end)
     days = days.withColumn("_n", draw_int(draw_hash(seed, "per_day", day.cast("string")), lo, hi).cast("long"))
     running = Window.orderBy("tanggal_pendaftaran").rowsBetween(Window.unboundedPreceding, -1)
     days = days.withColumn("_offset", F.coalesce(F.sum("_n").over(running), F.lit(0)).cast("long"))
     if max_rows is not None:
         days = days.where(F.col("_offset") < max_rows)
-    days = days.where(F.col("_n") > 0)
-    blocks = days.select(
-        "tanggal_pendaftaran", "_n", "_offset",
-        F.explode(F.sequence(F.lit(0), ((F.col("_n") - 1) / block_rows).cast("long"))).alias("_block"),
-    )
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    blocks = blocks.repartition(n_parts, "tanggal_pendaftaran", "_block")
-    first_slot = F.col("_block") * block_rows + 1
-    last_slot = F.least(F.col("_n"), (F.col("_block") + 1) * block_rows)
-    rows = blocks.select("tanggal_pendaftaran", "_offset", F.explode(F.sequence(first_slot, last_slot)).alias("_slot"))
+    rows = expand_rows(days, "_n", block_rows, partitions)
     rows = rows.withColumn("_k", F.col("_offset") + F.col("_slot"))
     if max_rows is not None:
         rows = rows.where(F.col("_k") <= max_rows)
     k = F.col("_k")
-    symptoms = F.create_map(
-        *[x for clinic, items in CLINIC_SYMPTOMS.items() for x in (F.lit(clinic), F.array(*[F.lit(s) for s in items]))]
-    )
-    clinic = draw_choice(draw_hash(seed, "poli_tujuan", k), list(CLINIC_SYMPTOMS))
-    rows = rows.withColumn("poli_tujuan", clinic)
+    rows = rows.withColumn("poli_tujuan", draw_choice(draw_hash(seed, "poli_tujuan", k), list(CLINIC_SYMPTOMS)))
     return rows.select(
         dated_id(day, k, "REG").alias("id_pendaftaran"),
         sequence_id(k, "P").alias("id_pasien"),
         "poli_tujuan",
         draw_choice(draw_hash(seed, "metode_pembayaran", k), PAYMENTS).alias("metode_pembayaran"),
         day.alias("tanggal_pendaftaran"),
-        draw_choice(draw_hash(seed, "gejala", k), F.element_at(symptoms, F.col("poli_tujuan"))).alias("gejala"),
+        draw_dependent(draw_hash(seed, "gejala", k), F.col("poli_tujuan"), CLINIC_SYMPTOMS).alias("gejala"),
     ).select(*VISIT_COLUMNS)

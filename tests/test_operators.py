@@ -128,3 +128,25 @@ def test_approximations_within_bounds(spark, medium_dir):
         for q, x in ((0.25, r.u25), (0.5, r.u50), (0.75, r.u75)):
             assert x in xs
             assert sum(1 for y in xs if y < x) <= (q + 0.01) * n and sum(1 for y in xs if y <= x) >= (q - 0.01) * n
+
+
+def test_salted_join_with_one_key_holding_a_third(spark):
+    from klinika.operators.joins import hot_keys, salted_left_join
+
+    # Made-up rows: key 'HOT' holds a third of the left side, NULL keys another share.
+    left = spark.range(30000).select(
+        F.col("id").alias("row"),
+        F.when(F.col("id") % 3 == 0, F.lit("HOT"))
+        .when(F.col("id") % 7 == 0, F.lit(None))
+        .otherwise(F.concat(F.lit("K"), (F.col("id") % 500).cast("string")))
+        .alias("k"),
+    )
+    right = spark.createDataFrame(
+        [("HOT", "a"), ("HOT", "b"), ("K1", "c"), (None, "n")] + [(f"K{i}", f"v{i}") for i in range(2, 400)], "k string, v string"
+    )
+    assert "HOT" in hot_keys(left, "k")
+    salted = salted_left_join(left, right, "k", salt_buckets=16)
+    plain = left.join(right, "k", "left").select("row", "k", "v")
+    assert bag(salted.collect()) == bag(plain.collect())
+    per_task = salted.where(F.col("k") == "HOT").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) > 1
