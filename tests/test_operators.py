@@ -148,5 +148,14 @@ def test_salted_join_with_one_key_holding_a_third(spark):
     salted = salted_left_join(left, right, "k", salt_buckets=16)
     plain = left.join(right, "k", "left").select("row", "k", "v")
     assert bag(salted.collect()) == bag(plain.collect())
-    per_task = salted.where(F.col("k") == "HOT").groupBy(F.spark_partition_id()).count().collect()
+    # Force the shuffle join and keep its partitions to see the hot key spread.
+    saved = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")}
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        spread = salted_left_join(left, right, "k", salt_buckets=16)
+        per_task = spread.where(F.col("k") == "HOT").groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
     assert len(per_task) > 1
