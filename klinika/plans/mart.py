@@ -64,69 +64,60 @@ def assert_masked(mart: DataFrame) -> None:
 def fanout(visits: DataFrame, mart: DataFrame) -> DataFrame:
     """Registrations the mart's joins multiplied: mart rows above source rows.
 
-    Both sides are pre-aggregated per id before the join, so a hot id costs
-    one row per map task, not one row per visit.
+    Ids from both sides are counted in one grouping over their tagged union
+    (map-side combined), so a hot id costs one partial row per task.
     """
-    src = visits.groupBy("id_pendaftaran").agg(F.count(F.lit(1)).alias("baris_kunjungan"))
-    out = mart.groupBy("id_pendaftaran").agg(F.count(F.lit(1)).alias("baris_mart"))
-    return (
-        src.join(out, "id_pendaftaran", "inner")
-        .where(F.col("baris_mart") > F.col("baris_kunjungan"))
-        .select("id_pendaftaran", "baris_kunjungan", "baris_mart")
+    ids = visits.select("id_pendaftaran", F.lit(1).alias("_side")).unionByName(
+        mart.select("id_pendaftaran", F.lit(2).alias("_side"))
     )
+    counts = ids.groupBy("id_pendaftaran").agg(
+        F.count(F.when(F.col("_side") == 1, 1)).alias("baris_kunjungan"),
+        F.count(F.when(F.col("_side") == 2, 1)).alias("baris_mart"),
+    )
+    return counts.where(F.col("baris_mart") > F.col("baris_kunjungan"))
 
 
-def row_multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
-    """Compare two tables as multisets of whole rows (NULL equal to NULL).
+def _side_counts(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Per distinct whole row (NULL equal to NULL): its count in ``a`` (na) and in ``b`` (nb).
 
-    One row: baris_sumber, baris_salinan, hanya_sumber, hanya_salinan.
-    Grouping by all columns treats NULLs as equal and pre-aggregates on the
-    map side; the full outer join that follows is on distinct rows only.
+    One grouping over the tagged union: a single shuffle, combined on the
+    map side, instead of a full outer join on every column.
     """
     cols = a.columns
-    ca = a.groupBy(*cols).agg(F.count(F.lit(1)).alias("_na")).alias("a")
-    cb = b.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_nb")).alias("b")
-    cond = [F.col(f"a.{c}").eqNullSafe(F.col(f"b.{c}")) for c in cols]
-    j = ca.join(cb, cond, "full_outer").select(
-        F.coalesce("_na", F.lit(0)).alias("na"), F.coalesce("_nb", F.lit(0)).alias("nb")
+    tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(2).alias("_side")))
+    return tagged.groupBy(*cols).agg(
+        F.count(F.when(F.col("_side") == 1, 1)).alias("na"), F.count(F.when(F.col("_side") == 2, 1)).alias("nb")
     )
-    return j.agg(
+
+
+def row_multiset_diff(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Compare two tables as multisets of whole rows (NULL equal to NULL).
+
+    One row: baris_sumber, baris_salinan, hanya_sumber (rows by which ``a``
+    exceeds ``b``, summed over distinct rows) and hanya_salinan (the reverse).
+    """
+    j = _side_counts(a, b)
+    totals = j.agg(
         F.sum("na").cast("long").alias("baris_sumber"),
         F.sum("nb").cast("long").alias("baris_salinan"),
         F.sum(F.greatest(F.col("na") - F.col("nb"), F.lit(0))).cast("long").alias("hanya_sumber"),
         F.sum(F.greatest(F.col("nb") - F.col("na"), F.lit(0))).cast("long").alias("hanya_salinan"),
-    ).select(
-        F.coalesce("baris_sumber", F.lit(0)).alias("baris_sumber"),
-        F.coalesce("baris_salinan", F.lit(0)).alias("baris_salinan"),
-        F.coalesce("hanya_sumber", F.lit(0)).alias("hanya_sumber"),
-        F.coalesce("hanya_salinan", F.lit(0)).alias("hanya_salinan"),
     )
+    return totals.select(*[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in totals.columns])
 
 
 def change_report(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     """Registrations whose multiset of mart rows differs between two marts.
 
     One row per changed id: baris_lama, baris_baru and status 'baru' (new),
-    'hilang' (gone) or 'berubah' (changed). Rows are compared through a
-    null-safe per-row fingerprint count, so a hot id is pre-aggregated.
+    'hilang' (gone) or 'berubah' (changed). Whole rows are counted on both
+    sides in one grouping, then summed per id.
     """
-    cols = old_mart.columns
-
-    def counted(df: DataFrame, n: str) -> DataFrame:
-        return df.groupBy(*cols).agg(F.count(F.lit(1)).alias(n))
-
-    o = counted(old_mart, "_no").alias("o")
-    n = counted(new_mart.select(*cols), "_nn").alias("n")
-    cond = [F.col(f"o.{c}").eqNullSafe(F.col(f"n.{c}")) for c in cols]
-    rows = o.join(n, cond, "full_outer").select(
-        F.coalesce(F.col("o.id_pendaftaran"), F.col("n.id_pendaftaran")).alias("id_pendaftaran"),
-        F.coalesce("_no", F.lit(0)).alias("no"),
-        F.coalesce("_nn", F.lit(0)).alias("nn"),
-    )
+    rows = _side_counts(old_mart, new_mart.select(*old_mart.columns))
     per_id = rows.groupBy("id_pendaftaran").agg(
-        F.sum("no").cast("long").alias("baris_lama"),
-        F.sum("nn").cast("long").alias("baris_baru"),
-        F.max(F.when(F.col("no") != F.col("nn"), 1).otherwise(0)).alias("_diff"),
+        F.sum("na").cast("long").alias("baris_lama"),
+        F.sum("nb").cast("long").alias("baris_baru"),
+        F.max(F.when(F.col("na") != F.col("nb"), 1).otherwise(0)).alias("_diff"),
     )
     status = (
         F.when(F.col("baris_lama") == 0, F.lit("baru"))
@@ -137,3 +128,4 @@ def change_report(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
         "id_pendaftaran", "baris_lama", "baris_baru", status.alias("status")
     )
 
+
