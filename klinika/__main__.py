@@ -4,8 +4,8 @@
 
 ``<job>`` is any function of :mod:`klinika.jobs` taking (spark, data_dir),
 for example ``build_mart``, ``daily_refresh`` or ``visits_per_clinic_day``.
-With ``--out`` the result is written there (replacing earlier output);
-otherwise its first rows are printed. Use ``spark-submit -m``-style
+With ``--out`` the result is written to that new folder (an existing one is
+never overwritten); otherwise its first rows are printed. Use ``spark-submit -m``-style
 launchers or ``PYSPARK_SUBMIT_ARGS`` for cluster settings; set
 ``spark.checkpoint.dir`` to shared storage on a cluster.
 """
@@ -36,7 +36,7 @@ def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="python -m klinika", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("data_dir", help="folder holding the source tables as <name>.parquet")
-    parser.add_argument("--out", help="write the result here instead of printing it")
+    parser.add_argument("--out", help="write the result to this new folder instead of printing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "json", "csv"])
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"klinika-{args.job}").getOrCreate()
     df = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
-        df.write.mode("overwrite").format(args.format).save(args.out)
+        df.write.mode("errorifexists").format(args.format).save(args.out)
     else:
         df.show(args.show, truncate=False)
 

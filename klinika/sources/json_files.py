@@ -248,33 +248,43 @@ def audit(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
+EXPORT_TABLE = "ekspor"
+
+
 def export_json(df: DataFrame, path: str, keys: dict[str, str]) -> None:
-    """Write rows as JSON Lines keyed by display names, replacing earlier output.
+    """Write rows as JSON Lines keyed by display names, replacing earlier output in ``path``.
 
     NULL fields are written as JSON null, dates as yyyy-MM-dd, and non-ASCII
-    text unescaped in UTF-8.
+    text unescaped in UTF-8. Each export is written to a new folder under
+    ``path`` and then published in one step, so readers see either the old
+    or the new export and nothing is deleted.
     """
+    from klinika.sources.store import TableStore
+
     by_column = {column: display for display, column in keys.items()}
     out = df.select(*[F.col(c).alias(by_column[c]) for c in df.columns if c in by_column])
-    (
-        out.write.mode("overwrite")
-        .option("ignoreNullFields", "false")
-        .option("dateFormat", "yyyy-MM-dd")
-        .option("encoding", "UTF-8")
-        .json(path)
-    )
+    options = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
+    with TableStore(df.sparkSession, path).transaction() as tx:
+        tx.write_as(EXPORT_TABLE, out, "json", options)
+
+
+def exported_paths(spark, path: str) -> list[str]:
+    """Folders holding the current export in ``path``."""
+    from klinika.sources.store import TableStore
+
+    return TableStore(spark, path).paths_of(EXPORT_TABLE)
 
 
 def read_exported(spark, path: str, keys: dict[str, str], types: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Read exported JSON Lines back, naming each key lower-cased with '_' for spaces."""
+    """Read the current export back, naming each key lower-cased with '_' for spaces."""
     types = types or {}
     schema = T.StructType([T.StructField(k, types.get(k, T.StringType())) for k in keys])
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    df = spark.read.schema(schema).option("mode", "FAILFAST").json(exported_paths(spark, path))
     return df.select(*[F.col(f"`{k}`").alias(k.lower().replace(" ", "_")) for k in keys])
 
 
-def files_from_folder(spark, path: str) -> DataFrame:
-    """Received files as rows, from a folder of JSON files (one row per file)."""
+def files_from_folder(spark, path: str | list[str]) -> DataFrame:
+    """Received files as rows, from folders or globs of JSON files (one row per file)."""
     return spark.read.format("binaryFile").load(path).select(
         F.element_at(F.split("path", "/"), -1).alias("nama_berkas"),
         F.col("modificationTime").cast("timestamp_ntz").alias("diterima_pada"),
