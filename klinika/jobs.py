@@ -120,9 +120,22 @@ def visits_per_clinic_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.visits_per_clinic_day(_visits(spark, data_dir))
 
 
+# Reports "from the mart" count distinct registrations per group. Every mart
+# join is a left join, which keeps each registration and only multiplies its
+# rows, so such a count is the same over the narrower plan that performs only
+# the joins supplying the grouped columns. That skips the large patient
+# shuffle join where no patient column is grouped, and the lookup fan-out
+# where no lookup column is.
+
+
+def _with_patient(spark: SparkSession, data_dir: str) -> DataFrame:
+    s = _sources(spark, data_dir)
+    return enrich.with_patient(s["data_pendaftaran"], s["data_pasien"])
+
+
 def visits_per_district_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct registrations per patient district and month, from the mart."""
-    return reports.visits_per_district_month(_mart(spark, data_dir))
+    """Distinct registrations per patient district and month (mart definition)."""
+    return reports.visits_per_district_month(_with_patient(spark, data_dir))
 
 
 def payment_mix_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,13 +149,17 @@ def top_symptoms_per_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def diagnosis_frequency_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct registrations per diagnosis and month, from the mart."""
-    return reports.diagnosis_frequency_month(_mart(spark, data_dir))
+    """Distinct registrations per diagnosis and month (mart definition)."""
+    s = _sources(spark, data_dir)
+    return reports.diagnosis_frequency_month(enrich.with_diagnosis(s["data_pendaftaran"], s["gejala_to_diagnosis"]))
 
 
 def medicine_demand_week(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registrations prescribed each medicine per Monday-based week."""
-    return reports.medicine_demand_week(_mart(spark, data_dir))
+    """Registrations prescribed each medicine per Monday-based week (mart definition)."""
+    s = _sources(spark, data_dir)
+    return reports.medicine_demand_week(
+        enrich.with_medicine(s["data_pendaftaran"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+    )
 
 
 def patient_visit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -161,8 +178,8 @@ def running_visits_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def age_band_by_clinic(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registrations per clinic and patient age band, from the mart."""
-    return reports.age_band_by_clinic(_mart(spark, data_dir))
+    """Registrations per clinic and patient age band (mart definition)."""
+    return reports.age_band_by_clinic(_with_patient(spark, data_dir))
 
 
 def clinic_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -171,8 +188,8 @@ def clinic_payment_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clinic_district_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clinic x district counts with clinic subtotals and a grand total."""
-    return reports.clinic_district_rollup(_mart(spark, data_dir))
+    """Clinic x district counts with clinic subtotals and a grand total (mart definition)."""
+    return reports.clinic_district_rollup(_with_patient(spark, data_dir))
 
 
 def busiest_days(spark: SparkSession, data_dir: str) -> DataFrame:
