@@ -236,16 +236,28 @@ def duplicate_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     return _dedupe.duplicates(_patients(spark, data_dir), "id_pasien")
 
 
+def _store_split(spark: SparkSession, data_dir: str, job: str, clean: DataFrame, quarantine: DataFrame,
+                 clean_name: str, quarantine_name: str) -> TableStore:
+    """Store a clean table and its quarantine together; returns the store."""
+    store = warehouse(spark, data_dir, job)
+    store.replace({clean_name: clean, quarantine_name: quarantine})
+    return store
+
+
 def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per registration id whose rows all agree."""
-    clean, _ = _dedupe.dedupe(_visits(spark, data_dir), "id_pendaftaran")
-    return clean
+    """One row per registration id whose rows all agree; conflicting ids go to quarantine."""
+    clean, quarantine = _dedupe.dedupe(_visits(spark, data_dir), "id_pendaftaran")
+    store = _store_split(spark, data_dir, "dedupe_visits", clean, quarantine,
+                         "data_pendaftaran_bersih", "karantina_pendaftaran")
+    return store.read("data_pendaftaran_bersih")
 
 
 def dedupe_patients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per patient id whose rows all agree."""
-    clean, _ = _dedupe.dedupe(_patients(spark, data_dir), "id_pasien")
-    return clean
+    """One row per patient id whose rows all agree; conflicting ids go to quarantine."""
+    clean, quarantine = _dedupe.dedupe(_patients(spark, data_dir), "id_pasien")
+    store = _store_split(spark, data_dir, "dedupe_patients", clean, quarantine,
+                         "data_pasien_bersih", "karantina_pasien")
+    return store.read("data_pasien_bersih")
 
 
 def orphan_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -327,16 +339,22 @@ def run_reliability_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registration rows failing a validation rule, with their reason codes."""
-    validated = reports.validate_visits(_visits(spark, data_dir), _patients(spark, data_dir))
-    _, quarantine = reports.split_by_reasons(validated)
-    return quarantine
+    """Registration rows failing a validation rule, with their reason codes; clean rows are stored apart."""
+    store = warehouse(spark, data_dir, "quarantine_visit_rows")
+    with store.transaction() as tx:
+        validated = tx.write("_divalidasi", reports.validate_visits(_visits(spark, data_dir), _patients(spark, data_dir)))
+        clean, quarantine = reports.split_by_reasons(validated)
+        tx.write("data_pendaftaran_bersih", clean)
+        tx.write("karantina_pendaftaran", quarantine)
+    return store.read("karantina_pendaftaran")
 
 
 def quarantine_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Patient rows failing a validation rule, with their reason codes."""
-    _, quarantine = reports.split_by_reasons(reports.validate_patients(_patients(spark, data_dir)))
-    return quarantine
+    """Patient rows failing a validation rule, with their reason codes; clean rows are stored apart."""
+    clean, quarantine = reports.split_by_reasons(reports.validate_patients(_patients(spark, data_dir)))
+    store = _store_split(spark, data_dir, "quarantine_patient_rows", clean, quarantine,
+                         "data_pasien_bersih", "karantina_pasien")
+    return store.read("karantina_pasien")
 
 
 

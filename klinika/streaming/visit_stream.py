@@ -14,14 +14,15 @@ applied exactly once and readers never see a half-applied batch.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from klinika.operators.merge import RECEIPT_ORDER, winners_with_receipt
 from klinika.plans import files as file_jobs
 from klinika.plans.mart import build_mart
-from klinika.schemas import FILE_SCHEMA, VISIT_COLUMNS
+from klinika.schemas import FILE_SCHEMA, VISIT_COLUMNS, VISIT_SCHEMA
 from klinika.sources import json_files
 from klinika.sources.store import TableStore
 
@@ -64,36 +65,64 @@ def _batch_run_id(name: str, batch_id: int) -> str:
 
 
 WINNERS = "_pemenang_pendaftaran"
+PART = "_bulan_id"
+WINNER_SCHEMA = T.StructType(
+    [
+        T.StructField("id_pendaftaran", T.StringType()),
+        T.StructField("diterima_pada", T.TimestampNTZType()),
+        T.StructField("nama_berkas", T.StringType()),
+        T.StructField("urutan", T.IntegerType()),
+    ]
+)
+
+
+def id_month(id_col: Column) -> Column:
+    """Partition of a registration: the yyyyMM inside its id ('lain' when there is none).
+
+    It never changes for an id, so an upsert only touches the partitions of
+    the ids in its records.
+    """
+    m = F.substring(id_col, 4, 6)
+    return F.when(F.coalesce(F.regexp_like(m, F.lit("^[0-9]{6}$")), F.lit(False)), m).otherwise(F.lit("lain"))
 
 
 def merge_visit_file_batch(store: TableStore, batch: DataFrame, run_id: str | None = None) -> None:
     """Apply one batch of received files: quarantine rejects, upsert accepted records.
 
-    The receipt order of each id's current winner is kept in a side table,
-    so a batch holding an older record than one already applied cannot
-    overwrite it: the result does not depend on how files fall into batches.
+    The stored registration table is partitioned by :func:`id_month`; a batch
+    reads and rewrites only the partitions its records touch (the first
+    batch partitions the seed table). The receipt order of each id's current
+    winner is kept in a side table partitioned the same way, so a batch
+    holding an older record than one already applied cannot overwrite it:
+    the result does not depend on how files fall into batches.
     """
     if run_id is not None and run_id in store.completed_runs():
         return
     accepted, quarantine = file_jobs.ingest_visit_files(batch)
-    batch_winners = winners_with_receipt(accepted, "id_pendaftaran", VISIT_COLUMNS).alias("b")
+    batch_winners = winners_with_receipt(accepted, "id_pendaftaran", VISIT_COLUMNS)
     with store.transaction(run_id) as tx:
         tx.append("karantina_pendaftaran", quarantine)
-        if store.has(WINNERS):
-            prior = tx.read(WINNERS).alias("p")
-            newer = batch_winners.join(prior, F.col("b.id_pendaftaran") == F.col("p.id_pendaftaran"), "left").where(
-                F.col("p.id_pendaftaran").isNull()
-                | (F.struct(*[F.col(f"b.{c}") for c in RECEIPT_ORDER]) > F.struct(*[F.col(f"p.{c}") for c in RECEIPT_ORDER]))
-            ).select("b.*")
-            newer = tx.write("_baru", newer)
-            kept_prior = prior.join(newer.select("id_pendaftaran"), "id_pendaftaran", "left_anti")
-            tx.write(WINNERS, kept_prior.select("id_pendaftaran", *RECEIPT_ORDER).unionByName(newer.select("id_pendaftaran", *RECEIPT_ORDER)))
+        fresh = tx.write("_baru", batch_winners.withColumn(PART, id_month(F.col("id_pendaftaran"))))
+        touched = [r[0] for r in fresh.select(PART).distinct().collect()]
+        if store.is_partitioned("data_pendaftaran"):
+            table = tx.read_partitions("data_pendaftaran", touched, VISIT_SCHEMA)
         else:
-            newer = tx.write("_baru", batch_winners)
-            tx.write(WINNERS, newer.select("id_pendaftaran", *RECEIPT_ORDER))
-        table = tx.read("data_pendaftaran").select(*VISIT_COLUMNS)
-        kept = table.join(newer.select("id_pendaftaran"), "id_pendaftaran", "left_anti")
-        tx.write("data_pendaftaran", kept.unionByName(newer.select(*VISIT_COLUMNS)))
+            table = tx.read("data_pendaftaran").select(*VISIT_COLUMNS)
+        prior = tx.read_partitions(WINNERS, touched, WINNER_SCHEMA).alias("p")
+        b = fresh.alias("b")
+        newer = b.join(prior, F.col("b.id_pendaftaran") == F.col("p.id_pendaftaran"), "left").where(
+            F.col("p.id_pendaftaran").isNull()
+            | (F.struct(*[F.col(f"b.{c}") for c in RECEIPT_ORDER]) > F.struct(*[F.col(f"p.{c}") for c in RECEIPT_ORDER]))
+        ).select("b.*")
+        newer_ids = newer.select("id_pendaftaran")
+        winners = (
+            tx.read_partitions(WINNERS, touched, WINNER_SCHEMA)
+            .join(newer_ids, "id_pendaftaran", "left_anti")
+            .unionByName(newer.select(*WINNER_SCHEMA.fieldNames()))
+        )
+        merged = table.join(newer_ids, "id_pendaftaran", "left_anti").unionByName(newer.select(*VISIT_COLUMNS))
+        tx.write_partitions("data_pendaftaran", merged.withColumn(PART, id_month(F.col("id_pendaftaran"))), PART)
+        tx.write_partitions(WINNERS, winners.withColumn(PART, id_month(F.col("id_pendaftaran"))), PART)
 
 
 def stream_visit_files(

@@ -128,3 +128,24 @@ def test_identity_clusters_union_find(spark, odd_dir):
             else:
                 owner[k] = r.id_pasien
     assert got == {x: find(x) for x in parent}
+
+
+def test_stream_batch_rewrites_only_touched_partitions(spark, scratch, small_dir):
+    from klinika.schemas import FILE_SCHEMA
+
+    store = TableStore(spark, scratch, seed=lambda t: read_table(spark, small_dir, t))
+    files = read_table(spark, small_dir, "berkas_pendaftaran")
+    visit_stream.merge_visit_file_batch(store, files, "b1")
+    before = {e["part"]: e["path"] for e in store.segments("data_pendaftaran")}
+    assert len(before) > 1
+    # A made-up file holding one registration of March 2024.
+    one = spark.createDataFrame(
+        [("tambahan.json", None, '{"Pendaftaran ID": "REG20240305999999", "Pasien ID": "P001", "Tanggal Pendaftaran": "2024-03-05"}')],
+        FILE_SCHEMA,
+    ).withColumn("diterima_pada", F.to_timestamp_ntz(F.lit("2030-01-01 00:00:00")))
+    visit_stream.merge_visit_file_batch(store, one, "b2")
+    after = {e["part"]: e["path"] for e in store.segments("data_pendaftaran")}
+    assert set(after) == set(before)
+    assert [p for p in after if after[p] != before[p]] == ["202403"]
+    rows = store.read("data_pendaftaran").where(F.col("id_pendaftaran") == "REG20240305999999").collect()
+    assert len(rows) == 1 and rows[0].id_pasien == "P001"
