@@ -42,3 +42,13 @@ def normalise_text(col: Column) -> Column:
 def is_blank(col: Column) -> Column:
     """True for NULL or text made only of white space."""
     return col.isNull() | F.regexp_like(col, F.lit(r"(?U)^[\s\x1c-\x1f]*$"))
+
+
+def id_month(id_col: Column) -> Column:
+    """The yyyyMM inside a registration id ('lain' when there is none).
+
+    It never changes for an id, so tables partitioned by it are upserted by
+    rewriting only the partitions of the ids involved.
+    """
+    m = F.substring(id_col, 4, 6)
+    return F.when(F.coalesce(F.regexp_like(m, F.lit("^[0-9]{6}$")), F.lit(False)), m).otherwise(F.lit("lain"))

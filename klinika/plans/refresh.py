@@ -16,11 +16,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from klinika.functions.keys import id_month
 from klinika.operators.joins import lookup_left_join
 from klinika.operators.merge import upsert
 from klinika.plans import files as file_jobs
 from klinika.plans.mart import PrivacyCheckFailed, build_mart, privacy_violations
-from klinika.schemas import LOG_SCHEMA, PATIENT_COLUMNS, VISIT_COLUMNS
+from klinika.schemas import LOG_SCHEMA, MART_COLUMNS, MART_SCHEMA, PATIENT_COLUMNS, VISIT_COLUMNS
 from klinika.sources import json_files
 from klinika.sources.store import TableStore, Transaction
 
@@ -68,6 +69,23 @@ def logged_load(
         raise
 
 
+MART_PART = "_bulan_id"
+
+
+def write_mart(tx: Transaction, mart: DataFrame, replace_all: bool = True) -> None:
+    """Stage the mart partitioned by the month inside the registration id.
+
+    With ``replace_all`` the staged rows are the whole new mart, so partitions
+    they no longer occupy must disappear: the table is then replaced as a
+    whole set of partitions. Otherwise only the partitions present in
+    ``mart`` are replaced.
+    """
+    rows = mart.withColumn(MART_PART, id_month(F.col("id_pendaftaran")))
+    if replace_all:
+        tx.drop_partitions("data_mart")
+    tx.write_partitions("data_mart", rows, MART_PART)
+
+
 def staged_ingest(tx: Transaction, kind: str) -> tuple[DataFrame, DataFrame]:
     """Parse the received files once, stage the validated records, and split them."""
     files = tx.read(f"berkas_{kind}")
@@ -93,7 +111,7 @@ def refresh_mart(store: TableStore, run_id: str | None = None) -> DataFrame:
     def load(tx: Transaction) -> None:
         s = {name: tx.read(name) for name in SOURCE_TABLES}
         mart = build_mart(s["data_pendaftaran"], s["data_pasien"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
-        tx.write("data_mart", mart)
+        write_mart(tx, mart)
         tx.check(_privacy_gate)
 
     logged_load(store, load, run_id=run_id)
@@ -122,7 +140,7 @@ def daily_refresh(store: TableStore, run_id: str | None = None) -> DataFrame:
             "data_pasien", upsert(tx.read("data_pasien").select(*PATIENT_COLUMNS), patient_records, "id_pasien")
         )
         mart = build_mart(visits, patients, tx.read("gejala_to_diagnosis"), tx.read("diagnosis_to_obat"))
-        tx.write("data_mart", mart)
+        write_mart(tx, mart)
         tx.check(_privacy_gate)
 
     logged_load(store, load, run_id=run_id)
@@ -156,6 +174,8 @@ def incremental_mart_update(store: TableStore, run_id: str | None = None) -> Dat
     Mart rows are recomputed only for registrations whose id occurs in an
     accepted registration record, or whose patient id occurs in an accepted
     patient record; all other stored mart rows are kept as they are. The
+    mart is stored partitioned by the month inside the registration id, and
+    only months holding such registrations are read and rewritten. The
     result equals a full rebuild over the merged tables. Source tables, mart
     and log row are published in one commit.
     """
@@ -163,29 +183,36 @@ def incremental_mart_update(store: TableStore, run_id: str | None = None) -> Dat
     def load(tx: Transaction) -> None:
         visit_records, visit_quarantine = staged_ingest(tx, "pendaftaran")
         patient_records, patient_quarantine = staged_ingest(tx, "pasien")
-        touched_visits = visit_records.select("id_pendaftaran").distinct()
-        touched_patients = patient_records.select("id_pasien").distinct()
-        old_mart = tx.read("data_mart")
-        visits = tx.write(
-            "data_pendaftaran",
-            upsert(tx.read("data_pendaftaran").select(*VISIT_COLUMNS), visit_records, "id_pendaftaran"),
-        )
-        patients = tx.write(
-            "data_pasien", upsert(tx.read("data_pasien").select(*PATIENT_COLUMNS), patient_records, "id_pasien")
-        )
-        tv = touched_visits.withColumn("_tv", F.lit(True))
-        tp = touched_patients.withColumn("_tp", F.lit(True))
+        tv = visit_records.select("id_pendaftaran").distinct().withColumn("_tv", F.lit(True))
+        tp = patient_records.select("id_pasien").distinct().withColumn("_tp", F.lit(True))
 
         def flagged(df: DataFrame) -> DataFrame:
             return lookup_left_join(lookup_left_join(df, tv, "id_pendaftaran"), tp, "id_pasien")
 
         untouched = F.col("_tv").isNull() & F.col("_tp").isNull()
-        kept = flagged(old_mart).where(untouched).select(*old_mart.columns)
-        affected = flagged(visits).where(~untouched).select(*VISIT_COLUMNS)
+        old_visits = tx.read("data_pendaftaran").select(*VISIT_COLUMNS)
+        visits = tx.write("data_pendaftaran", upsert(old_visits, visit_records, "id_pendaftaran"))
+        patients = tx.write(
+            "data_pasien", upsert(tx.read("data_pasien").select(*PATIENT_COLUMNS), patient_records, "id_pasien")
+        )
+        affected = tx.write("_terdampak", flagged(visits).where(~untouched).select(*VISIT_COLUMNS))
+        # Months whose mart partitions change: those of touched registrations (old
+        # or new version) and of registrations of touched patients.
+        def months_of(df: DataFrame) -> DataFrame:
+            return df.select(id_month(F.col("id_pendaftaran")).alias("m"))
+
+        changed = months_of(affected).union(months_of(flagged(old_visits).where(~untouched)))
+        months = sorted(r[0] for r in changed.distinct().collect())
+        if store.is_partitioned("data_mart"):
+            old_mart = tx.read_partitions("data_mart", months, MART_SCHEMA)
+        else:
+            old_mart = tx.read("data_mart")
+            months = None
+        kept = flagged(old_mart).where(untouched).select(*MART_COLUMNS)
         fresh = build_mart(affected, patients, tx.read("gejala_to_diagnosis"), tx.read("diagnosis_to_obat"))
         tx.write("karantina_pendaftaran", visit_quarantine)
         tx.write("karantina_pasien", patient_quarantine)
-        tx.write("data_mart", kept.unionByName(fresh.select(*old_mart.columns)))
+        write_mart(tx, kept.unionByName(fresh.select(*MART_COLUMNS)), replace_all=months is None)
         tx.check(_privacy_gate)
 
     logged_load(store, load, run_id=run_id)

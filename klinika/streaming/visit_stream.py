@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from klinika.functions.keys import id_month
 from klinika.operators.merge import RECEIPT_ORDER, winners_with_receipt
 from klinika.plans import files as file_jobs
 from klinika.plans.mart import build_mart
@@ -76,20 +77,11 @@ WINNER_SCHEMA = T.StructType(
 )
 
 
-def id_month(id_col: Column) -> Column:
-    """Partition of a registration: the yyyyMM inside its id ('lain' when there is none).
-
-    It never changes for an id, so an upsert only touches the partitions of
-    the ids in its records.
-    """
-    m = F.substring(id_col, 4, 6)
-    return F.when(F.coalesce(F.regexp_like(m, F.lit("^[0-9]{6}$")), F.lit(False)), m).otherwise(F.lit("lain"))
-
-
 def merge_visit_file_batch(store: TableStore, batch: DataFrame, run_id: str | None = None) -> None:
     """Apply one batch of received files: quarantine rejects, upsert accepted records.
 
-    The stored registration table is partitioned by :func:`id_month`; a batch
+    The stored registration table is partitioned by the month inside the
+    registration id (:func:`~klinika.functions.keys.id_month`); a batch
     reads and rewrites only the partitions its records touch (the first
     batch partitions the seed table). The receipt order of each id's current
     winner is kept in a side table partitioned the same way, so a batch

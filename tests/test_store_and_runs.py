@@ -111,3 +111,30 @@ def test_incremental_update_equals_full_rebuild(spark, scratch, small_dir):
     full = store_for(spark, scratch + "/full", small_dir)
     expected = bag(refresh.daily_refresh(full).collect())
     assert got == expected
+
+
+def test_incremental_update_rewrites_only_affected_months(spark, scratch, small_dir):
+    from klinika.schemas import FILE_SCHEMA
+
+    # Made-up received files: one new registration in March 2024 for a new patient.
+    visit_file = spark.createDataFrame(
+        [("baru.json", None, '{"Pendaftaran ID": "REG20240305999999", "Pasien ID": "P9999999", '
+                             '"Poli Tujuan": "Poli Gizi", "Tanggal Pendaftaran": "2024-03-05"}')],
+        FILE_SCHEMA,
+    )
+    patient_file = spark.createDataFrame(
+        [("pasien.json", None, '{"ID Pasien": "P9999999", "Nama Lengkap": "Contoh Baru", "Umur": 30}')], FILE_SCHEMA
+    )
+    made_up = {"berkas_pendaftaran": visit_file, "berkas_pasien": patient_file}
+
+    def seed(name):
+        return made_up[name] if name in made_up else read_table(spark, small_dir, name)
+
+    store = TableStore(spark, scratch, seed=seed)
+    refresh.refresh_mart(store)
+    before = {e["part"]: e["path"] for e in store.segments("data_mart")}
+    rows = refresh.incremental_mart_update(store).where(F.col("id_pendaftaran") == "REG20240305999999").collect()
+    after = {e["part"]: e["path"] for e in store.segments("data_mart")}
+    assert len(rows) == 1 and rows[0].nama_pasien == "Contoh Baru"
+    assert set(after) == set(before)
+    assert [p for p in after if after[p] != before[p]] == ["202403"]
