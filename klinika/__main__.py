@@ -18,6 +18,7 @@ import inspect
 from pyspark.sql import SparkSession
 
 from klinika import jobs
+from klinika.session import RECOMMENDED_CONF
 
 
 def available_jobs() -> list[str]:
@@ -41,7 +42,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--show", type=int, default=20, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"klinika-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"klinika-{args.job}")
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    spark = builder.getOrCreate()
     df = getattr(jobs, args.job)(spark, args.data_dir)
     if args.out:
         df.write.mode("errorifexists").format(args.format).save(args.out)
