@@ -246,17 +246,21 @@ def _store_split(spark: SparkSession, data_dir: str, job: str, clean: DataFrame,
 
 def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per registration id whose rows all agree; conflicting ids go to quarantine."""
-    clean, quarantine = _dedupe.dedupe(_visits(spark, data_dir), "id_pendaftaran")
-    store = _store_split(spark, data_dir, "dedupe_visits", clean, quarantine,
-                         "data_pendaftaran_bersih", "karantina_pendaftaran")
+    store = warehouse(spark, data_dir, "dedupe_visits")
+    with store.transaction() as tx:
+        clean, quarantine = _dedupe.dedupe(_visits(spark, data_dir), "id_pendaftaran", tx.write)
+        tx.write("data_pendaftaran_bersih", clean)
+        tx.write("karantina_pendaftaran", quarantine)
     return store.read("data_pendaftaran_bersih")
 
 
 def dedupe_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient id whose rows all agree; conflicting ids go to quarantine."""
-    clean, quarantine = _dedupe.dedupe(_patients(spark, data_dir), "id_pasien")
-    store = _store_split(spark, data_dir, "dedupe_patients", clean, quarantine,
-                         "data_pasien_bersih", "karantina_pasien")
+    store = warehouse(spark, data_dir, "dedupe_patients")
+    with store.transaction() as tx:
+        clean, quarantine = _dedupe.dedupe(_patients(spark, data_dir), "id_pasien", tx.write)
+        tx.write("data_pasien_bersih", clean)
+        tx.write("karantina_pasien", quarantine)
     return store.read("data_pasien_bersih")
 
 

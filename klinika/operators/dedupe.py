@@ -7,6 +7,8 @@ sending all its rows to one task.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,17 +28,23 @@ def duplicates(df: DataFrame, key: str) -> DataFrame:
     return version_counts(df, key).where(F.col("baris") > 1).select(key, "baris", "versi")
 
 
-def dedupe(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+def dedupe(
+    df: DataFrame, key: str, stage: Callable[[str, DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Collapse rows to one per key; keys with differing versions go to quarantine.
 
     Returns ``(clean, quarantine)``. ``clean`` has one row per key whose rows
     are all equal; ``quarantine`` has every row of the conflicting keys.
     Comparing the smallest and largest whole row of a key (struct ordering is
-    null-aware) decides conflicts in one aggregation.
+    null-aware) decides conflicts in one aggregation. ``stage`` may
+    materialise that per-key result (e.g. a table-store write) so the clean
+    and quarantine outputs do not both recompute it.
     """
     cols = df.columns
     row = F.struct(*[F.col(c) for c in cols])
     per_key = df.groupBy(key).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    if stage is not None:
+        per_key = stage("_per_kunci", per_key)
     same = F.col("_lo").eqNullSafe(F.col("_hi"))
     clean = per_key.where(same).select(*[F.col("_lo")[c].alias(c) for c in cols])
     conflicting = per_key.where(~same).select(key, F.lit(True).alias("_conflict"))
