@@ -21,7 +21,7 @@ from klinika.operators.joins import lookup_left_join
 from klinika.operators.merge import upsert
 from klinika.plans import files as file_jobs
 from klinika.plans.mart import PrivacyCheckFailed, build_mart, privacy_violations
-from klinika.schemas import LOG_SCHEMA, MART_COLUMNS, MART_SCHEMA, PATIENT_COLUMNS, VISIT_COLUMNS
+from klinika.schemas import LOG_SCHEMA, MART_COLUMNS, MART_SCHEMA, PATIENT_COLUMNS, VISIT_COLUMNS, VISIT_SCHEMA
 from klinika.sources import json_files
 from klinika.sources.store import TableStore, Transaction
 
@@ -86,6 +86,29 @@ def write_mart(tx: Transaction, mart: DataFrame, replace_all: bool = True) -> No
     tx.write_partitions("data_mart", rows, MART_PART)
 
 
+REG_PART = "_bulan_id"
+
+
+def upsert_registrations(tx: Transaction, records: DataFrame) -> DataFrame:
+    """Upsert accepted registration records into data_pendaftaran, partition by partition.
+
+    The table is stored partitioned by the month inside the registration id;
+    only the months of the records' ids are read and rewritten (the first
+    run partitions the whole table). Returns the full merged table as the
+    transaction sees it.
+    """
+    name = "data_pendaftaran"
+    staged = tx.write("_catatan_terpilih", records.withColumn(REG_PART, id_month(F.col("id_pendaftaran"))))
+    months = sorted(r[0] for r in staged.select(REG_PART).distinct().collect())
+    if tx.store.is_partitioned(name):
+        current = tx.read_partitions(name, months, VISIT_SCHEMA)
+    else:
+        current = tx.read(name).select(*VISIT_COLUMNS)
+    merged = upsert(current, staged.drop(REG_PART), "id_pendaftaran")
+    tx.write_partitions(name, merged.withColumn(REG_PART, id_month(F.col("id_pendaftaran"))), REG_PART)
+    return tx.read(name)
+
+
 def staged_ingest(tx: Transaction, kind: str) -> tuple[DataFrame, DataFrame]:
     """Parse the received files once, stage the validated records, and split them."""
     files = tx.read(f"berkas_{kind}")
@@ -122,8 +145,9 @@ def daily_refresh(store: TableStore, run_id: str | None = None) -> DataFrame:
     """The whole daily job: ingest files, upsert sources, rebuild the mart, log.
 
     Rejected file records go to the quarantine tables. Merged source tables
-    are staged first and the mart is built from those staged snapshots, so no
-    step is computed twice. Everything, log row included, is published in one
+    are staged first (registrations partition by partition, rewriting only
+    the months the records touch) and the mart is built from those staged
+    snapshots, so no step is computed twice. Everything, log row included, is published in one
     commit; rerunning over the same files gives the same tables.
     """
 
@@ -132,10 +156,7 @@ def daily_refresh(store: TableStore, run_id: str | None = None) -> DataFrame:
         patient_records, patient_quarantine = staged_ingest(tx, "pasien")
         tx.write("karantina_pendaftaran", visit_quarantine)
         tx.write("karantina_pasien", patient_quarantine)
-        visits = tx.write(
-            "data_pendaftaran",
-            upsert(tx.read("data_pendaftaran").select(*VISIT_COLUMNS), visit_records, "id_pendaftaran"),
-        )
+        visits = upsert_registrations(tx, visit_records)
         patients = tx.write(
             "data_pasien", upsert(tx.read("data_pasien").select(*PATIENT_COLUMNS), patient_records, "id_pasien")
         )
@@ -191,7 +212,7 @@ def incremental_mart_update(store: TableStore, run_id: str | None = None) -> Dat
 
         untouched = F.col("_tv").isNull() & F.col("_tp").isNull()
         old_visits = tx.read("data_pendaftaran").select(*VISIT_COLUMNS)
-        visits = tx.write("data_pendaftaran", upsert(old_visits, visit_records, "id_pendaftaran"))
+        visits = upsert_registrations(tx, visit_records)
         patients = tx.write(
             "data_pasien", upsert(tx.read("data_pasien").select(*PATIENT_COLUMNS), patient_records, "id_pasien")
         )
