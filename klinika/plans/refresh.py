@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from klinika.functions.keys import id_month
 from klinika.operators.joins import lookup_left_join
 from klinika.operators.merge import upsert
-from klinika.plans import files as file_jobs
 from klinika.plans.mart import PrivacyCheckFailed, build_mart, privacy_violations
 from klinika.schemas import LOG_SCHEMA, MART_COLUMNS, MART_SCHEMA, PATIENT_COLUMNS, VISIT_COLUMNS, VISIT_SCHEMA
 from klinika.sources import json_files
