@@ -48,8 +48,12 @@ def strict_parse(text: Column) -> Column:
     return F.when(v.isNotNull() & whole, v)
 
 
+# Unicode white space, as Python's str.isspace() defines it.
+_SPACE = r"(?U)[\s\x1c-\x1f]"
+
+
 def _is_array_text(isi: Column) -> Column:
-    return F.regexp_like(isi, F.lit(r"^[ \t\n\r\f\x0b]*\["))
+    return F.regexp_like(isi, F.lit(rf"^{_SPACE}*\["))
 
 
 def _field(v: Column, key: str) -> Column:
@@ -144,7 +148,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     isi = F.col("isi")
     is_array = _is_array_text(isi)
     elements = F.try_variant_get(strict_parse(isi), "$", "array<variant>")
-    lines = F.filter(F.split(isi, "\n"), lambda s: ~F.regexp_like(s, F.lit(r"^[ \t\r\f\x0b]*$")))
+    lines = F.filter(F.split(isi, "\n"), lambda s: ~F.regexp_like(s, F.lit(rf"^{_SPACE}*$")))
     from_array = F.transform(elements, lambda e: F.struct(F.to_json(e).alias("mentah"), e.alias("v")))
     from_lines = F.transform(lines, lambda t: F.struct(t.alias("mentah"), strict_parse(t).alias("v")))
     return files.select(

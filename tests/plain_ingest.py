@@ -32,7 +32,7 @@ PATIENT_KEYS = {
 
 def _records(isi: str):
     """(form, broken, [raw record texts or parsed values])."""
-    if isi.lstrip(" \t\n\r\f\v").startswith("["):
+    if isi.lstrip().startswith("["):
         try:
             arr = json.loads(isi)
         except ValueError:
@@ -40,7 +40,7 @@ def _records(isi: str):
         return "array", False, [(True, e) for e in arr]
     out = []
     for line in isi.split("\n"):
-        if line.strip(" \t\r\f\v") == "":
+        if line.strip() == "":
             continue
         try:
             out.append((True, json.loads(line)))

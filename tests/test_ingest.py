@@ -57,6 +57,17 @@ def test_edge_records(spark):
     assert audit == {"l.json": ("lines", False, 10, 2), "a.json": ("array", False, 3, 2), "b.json": ("array", True, 0, 0)}
 
 
+def test_unicode_white_space(spark):
+    # Made-up files: a line of no-break spaces is blank; text opening with an ideographic
+    # space and '[' is an array file, but JSON allows no such space, so it is broken.
+    lines = '{"Pendaftaran ID": "U1"}\n\u00a0\u2003\n{"Pendaftaran ID": "U2"}'
+    array = '\u3000\n[{"Pendaftaran ID": "U3"}]'
+    files = spark.createDataFrame([("u.json", None, lines), ("v.json", None, array)], FILE_SCHEMA)
+    accepted, quarantine = file_jobs.ingest_visit_files(files)
+    assert sorted((r.nama_berkas, r.urutan) for r in accepted.collect()) == [("u.json", 1), ("u.json", 2)]
+    assert [(r.nama_berkas, r.alasan) for r in quarantine.collect()] == [("v.json", "berkas_rusak")]
+
+
 def test_patient_age_must_be_json_integer(spark):
     # Made-up patient records.
     text = "\n".join(
