@@ -578,14 +578,18 @@ def generate_patients(spark: SparkSession, data_dir: str, seed: int = 42) -> Dat
 
 
 def generate_visits(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """Stand-in registrations sized like the registration table: same row cap, matching daily volume."""
+    """Stand-in registrations with as many rows as the registration table.
+
+    The default shape scaled to n rows: m to 2m visits a day with
+    m = ceil(n / 120), so the cap is reached between day 60 and day 120 of
+    the calendar, cutting the last day short (for n = 1200 these are exactly
+    the defaults: 10 to 20 a day).
+    """
     from klinika.plans import synth
 
     n = _visits(spark, data_dir).count()
-    days = 182
-    mean = max(n / days, 1.0)
-    per_day = (max(1, round(mean * 2 / 3)), max(2, round(mean * 4 / 3)))
-    return synth.generate_visits(spark, "2024-01-01", "2024-06-30", per_day, n, seed)
+    m = max(1, -(-n // 120))
+    return synth.generate_visits(spark, "2024-01-01", "2024-06-30", (m, 2 * m), n, seed)
 
 
 def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
