@@ -610,3 +610,13 @@ def symptom_diagnosis_classifier(spark: SparkSession, data_dir: str) -> DataFram
 
     s = _sources(spark, data_dir)
     return classifier.symptom_diagnosis_classifier(s["data_pendaftaran"], s["gejala_to_diagnosis"])
+
+
+def clinic_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clinic and payment spellings that differ only in case or spacing."""
+    return reports.clinic_name_variants(_visits(spark, data_dir))
+
+
+def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected file records per kind, receipt day and reason."""
+    return file_jobs.quarantine_summary(_files(spark, data_dir, "pendaftaran"), _files(spark, data_dir, "pasien"))

@@ -450,3 +450,25 @@ def patient_identity_clusters(patients: DataFrame) -> DataFrame:
     nodes = patients.select(F.col("id_pasien").alias("node")).where(F.col("node").isNotNull())
     labels = connected_components(nodes, keyed.select(F.col("id_pasien").alias("node"), "key"))
     return labels.select(F.col("node").alias("id_pasien"), F.col("label").alias("kelompok"))
+
+
+def clinic_name_variants(visits: DataFrame) -> DataFrame:
+    """Spellings of clinic and payment values that normalise to the same text.
+
+    One row per stored value whose normalised form (trimmed, white space
+    collapsed, lower-cased) has more than one stored spelling: kolom,
+    bentuk_normal, nilai and baris (rows). A mapping table for cleaning can
+    be reviewed from this list.
+    """
+    values = visits.select(
+        F.explode(
+            F.array(
+                F.struct(F.lit("poli_tujuan").alias("kolom"), F.col("poli_tujuan").alias("nilai")),
+                F.struct(F.lit("metode_pembayaran").alias("kolom"), F.col("metode_pembayaran").alias("nilai")),
+            )
+        ).alias("v")
+    ).select("v.kolom", "v.nilai").where(F.col("nilai").isNotNull())
+    counts = values.groupBy("kolom", "nilai").agg(F.count(F.lit(1)).cast("long").alias("baris"))
+    counts = counts.withColumn("bentuk_normal", normalise_text(F.col("nilai")))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("kolom", "bentuk_normal"))
+    return counts.withColumn("_n", spellings).where(F.col("_n") > 1).select("kolom", "bentuk_normal", "nilai", "baris")

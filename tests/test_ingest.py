@@ -89,3 +89,15 @@ def test_parse_plan_has_no_python(spark, small_dir):
     accepted, _ = file_jobs.ingest_visit_files(read_table(spark, small_dir, "berkas_pendaftaran"))
     plan = accepted.where(F.col("id_pasien").isNotNull())._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan
+
+
+def test_quarantine_summary_totals(spark, small_dir):
+    visit_files = read_table(spark, small_dir, "berkas_pendaftaran")
+    patient_files = read_table(spark, small_dir, "berkas_pasien")
+    summary = {}
+    for r in file_jobs.quarantine_summary(visit_files, patient_files).collect():
+        summary[r.jenis] = summary.get(r.jenis, 0) + r.catatan
+    for kind, files in (("pendaftaran", visit_files), ("pasien", patient_files)):
+        _, audit = plain_ingest.ingest_rows([tuple(r) for r in files.collect()], kind)
+        expected = sum(a[7] for a in audit) + sum(1 for a in audit if a[4])
+        assert summary.get(kind, 0) == expected
