@@ -1,5 +1,6 @@
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from klinika.plans import files as file_jobs
@@ -45,11 +46,16 @@ def test_stream_batches_out_of_receipt_order(spark, scratch, small_dir):
     assert bag(store.read("data_pendaftaran").collect()) == bag(expected.collect())
 
 
-def test_stream_clinic_day_counts_brute_force(spark, scratch, small_dir):
-    store = TableStore(spark, scratch)
-    files = visit_stream.received_files_stream(spark, small_dir, "berkas_pendaftaran")
+@pytest.mark.parametrize("pieces", [0, 5])
+def test_stream_clinic_day_counts_brute_force(spark, scratch, odd_dir, pieces):
+    store = TableStore(spark, scratch + "/store")
+    if pieces:
+        land(spark, odd_dir, scratch + "/landing", pieces)
+        files = visit_stream.received_files_stream(spark, scratch + "/landing", "part-", max_files_per_trigger=1)
+    else:
+        files = visit_stream.received_files_stream(spark, odd_dir, "berkas_pendaftaran")
     visit_stream.stream_clinic_day_counts(files, store).awaitTermination()
-    records, _ = file_jobs.ingest_visit_files(read_table(spark, small_dir, "berkas_pendaftaran"))
+    records, _ = file_jobs.ingest_visit_files(read_table(spark, odd_dir, "berkas_pendaftaran"))
     seen = defaultdict(set)
     for r in records.collect():
         if r.tanggal_pendaftaran and r.poli_tujuan and (r.diterima_pada.date() - r.tanggal_pendaftaran).days <= 7:
