@@ -138,3 +138,22 @@ def test_incremental_update_rewrites_only_affected_months(spark, scratch, small_
     assert len(rows) == 1 and rows[0].nama_pasien == "Contoh Baru"
     assert set(after) == set(before)
     assert [p for p in after if after[p] != before[p]] == ["202403"]
+
+
+def test_privacy_gate_blocks_unmasked_mart(spark, scratch, small_dir):
+    store = store_for(spark, scratch, small_dir)
+    refresh.refresh_mart(store)
+    before = bag(store.read("data_mart").collect())
+    logs = store.read("etl_logs").count()
+
+    def load(tx):
+        # A made-up clear-text phone number slipping into the mart.
+        leaked = store.read("data_mart").limit(5).withColumn("nomor_telepon", F.lit("081234567890"))
+        refresh.write_mart(tx, leaked)
+        tx.check(refresh._privacy_gate)
+
+    with pytest.raises(refresh.PrivacyCheckFailed):
+        refresh.logged_load(store, load)
+    assert bag(store.read("data_mart").collect()) == before
+    last = store.read("etl_logs").orderBy(F.col("id_result").desc()).first()
+    assert store.read("etl_logs").count() == logs + 1 and last.status == "FAILED"
