@@ -62,9 +62,31 @@ def fit_and_forecast(daily: DataFrame, horizon_days: int = 28, history_days: int
     )
 
 
+def display_names(visits: DataFrame) -> DataFrame:
+    """(poli, poli_tujuan): each normalised clinic with its most common stored spelling."""
+    counts = (
+        visits.where(F.col("poli_tujuan").isNotNull())
+        .groupBy("poli_tujuan")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .withColumn("poli", normalise_text(F.col("poli_tujuan")))
+    )
+    return counts.groupBy("poli").agg(F.max_by("poli_tujuan", F.struct("_n", "poli_tujuan")).alias("_nama"))
+
+
 def visit_volume_forecast(visits: DataFrame, horizon_days: int = 28, history_days: int = 56) -> DataFrame:
-    """Forecast daily registrations per clinic for the next ``horizon_days`` days."""
-    return fit_and_forecast(daily_clinic_counts(visits), horizon_days, history_days)
+    """Forecast daily registrations per clinic for the next ``horizon_days`` days.
+
+    Clinics are reported under their most common stored spelling.
+    """
+    fc = fit_and_forecast(daily_clinic_counts(visits), horizon_days, history_days)
+    names = display_names(visits)
+    return fc.join(names, fc["poli_tujuan"] == names["poli"], "left").select(
+        F.coalesce(F.col("_nama"), fc["poli_tujuan"]).alias("poli_tujuan"),
+        "tanggal",
+        "perkiraan",
+        "batas_bawah",
+        "batas_atas",
+    )
 
 
 def backtest(visits: DataFrame, cutoff: str, horizon_days: int = 28, history_days: int = 56) -> DataFrame:
