@@ -504,8 +504,14 @@ def replace_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def logged_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run one logged table load (a registration snapshot) and return the run log."""
-    store = warehouse(spark, data_dir, "logged_load")
+    """Run one logged table load (a registration snapshot) and return the run log.
+
+    Each call works in a new store seeded with the folder's tables, so the
+    result is always the given log plus exactly one row.
+    """
+    from klinika.session import scratch_folder
+
+    store = TableStore(spark, scratch_folder(spark, "klinika/logged_load"), seed=lambda t: read_table(spark, data_dir, t))
 
     def load(tx) -> None:
         tx.write("data_pendaftaran_salinan", _visits(spark, data_dir))
