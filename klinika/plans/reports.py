@@ -57,15 +57,19 @@ def payment_mix_by_clinic(visits: DataFrame) -> DataFrame:
 
 
 def top_symptoms_per_clinic(visits: DataFrame, k: int = 5) -> DataFrame:
-    """Each clinic's ``k`` most frequent symptoms, ties by symptom text."""
+    """Each clinic's ``k`` most frequent symptoms, ties by symptom text.
+
+    Symptom texts include free text, so their number grows with the data
+    while clinics are few; the ranking is done in two stages (see
+    :mod:`klinika.operators.topk`) instead of one window per clinic.
+    """
+    from klinika.operators.topk import top_k_per_group
+
     v = visits.where(F.col("poli_tujuan").isNotNull() & F.col("gejala").isNotNull())
     counts = _visits_count(v, "poli_tujuan", "gejala")
-    w = Window.partitionBy("poli_tujuan").orderBy(F.col("kunjungan").desc(), F.col("gejala").asc())
-    return (
-        counts.withColumn("peringkat", F.row_number().over(w).cast("int"))
-        .where(F.col("peringkat") <= k)
-        .select("poli_tujuan", "peringkat", "gejala", "kunjungan")
-    )
+    order = [F.col("kunjungan").desc(), F.col("gejala").asc()]
+    ranked = top_k_per_group(counts, ["poli_tujuan"], "gejala", order, k, "peringkat")
+    return ranked.select("poli_tujuan", "peringkat", "gejala", "kunjungan")
 
 
 def diagnosis_frequency_month(mart: DataFrame) -> DataFrame:

@@ -159,3 +159,19 @@ def test_salted_join_with_one_key_holding_a_third(spark):
         for k, v in saved.items():
             spark.conf.set(k, v)
     assert len(per_task) > 1
+
+
+def test_two_stage_top_k_matches_sorting(spark):
+    from klinika.operators.topk import top_k_per_group
+
+    # Made-up counts: two groups, many candidates, with ties.
+    rows = [("a" if i % 5 else "b", f"c{i:03d}", (i * 37) % 11) for i in range(400)]
+    df = spark.createDataFrame(rows, "g string, c string, n long")
+    order = [F.col("n").desc(), F.col("c").asc()]
+    for buckets in (1, 3, 16):
+        got = {(r.g, r.rk): (r.c, r.n) for r in top_k_per_group(df, ["g"], "c", order, 4, "rk", buckets).collect()}
+        expected = {}
+        for g in ("a", "b"):
+            best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
+            expected.update({(g, i + 1): (c, n) for i, (_, c, n) in enumerate(best)})
+        assert got == expected
