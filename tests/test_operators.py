@@ -175,3 +175,26 @@ def test_two_stage_top_k_matches_sorting(spark):
             best = sorted((r for r in rows if r[0] == g), key=lambda r: (-r[2], r[1]))[:4]
             expected.update({(g, i + 1): (c, n) for i, (_, c, n) in enumerate(best)})
         assert got == expected
+
+
+def test_version_history_with_one_key_over_many_partitions(spark):
+    import datetime as dt
+
+    from klinika.operators.merge import version_history
+
+    # Made-up records: key 'H' has 300 records (a version every third) and spans partitions.
+    base = dt.datetime(2024, 1, 1)
+    rows = [("H", "n%d" % (i // 3), base + dt.timedelta(minutes=i), "f%05d" % i, 1) for i in range(300)]
+    rows += [("A", "x", base, "g", 1), ("Z", None, base, "z", 1), ("Z", None, base + dt.timedelta(days=1), "z2", 1)]
+    df = spark.createDataFrame(rows, "id_pasien string, nama string, diterima_pada timestamp_ntz, nama_berkas string, urutan int")
+    ordered = sorted(rows, key=lambda r: (r[0], r[2], r[3], r[4]))
+    versions = []
+    for pid, nama, t, _, _ in ordered:
+        if not (versions and versions[-1][0] == pid and versions[-1][1] == nama):
+            versions.append((pid, nama, t))
+    expected = Counter()
+    for i, (pid, nama, t) in enumerate(versions):
+        nxt = versions[i + 1][2] if i + 1 < len(versions) and versions[i + 1][0] == pid else None
+        expected[(pid, nama, t, nxt, nxt is None)] += 1
+    for parts in (1, 5, 13):
+        assert bag(version_history(df, "id_pasien", ["nama"], partitions=parts).collect()) == expected
