@@ -1,14 +1,8 @@
 """Connected components of ids linked through shared keys.
 
-The graph is bipartite: ids and the keys they hold. Components are found by
-min-label propagation: each key takes the smallest label of its ids, each
-id the smallest label of its keys, until no label changes. Only
-(id, key) memberships are materialised, never id pairs, so a key shared by
-a huge number of ids costs one row per member. Key-side joins are salted
-for such hub keys, and each round is checkpointed to the shared checkpoint
-folder so lineage stays short however many rounds a graph needs. Labels
-only decrease, so the loop always ends; it needs about as many rounds as
-the longest shortest path between two ids of a component.
+Ids that hold the same key are tied to the smallest id with that key, so a
+key shared by very many ids costs one link per id, never one per pair. The
+links are then resolved by ``link_components``.
 """
 
 from __future__ import annotations
@@ -16,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from klinika.operators.components import link_components
 from klinika.operators.joins import salted_left_join
 from klinika.session import ensure_checkpoint_dir
 
@@ -27,21 +22,10 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     rows. Returns ``(node, label)``; a node without keys is its own label.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    m = memberships.select(F.col(node).alias("n"), F.col(key).alias("k")).where(F.col("k").isNotNull()).distinct()
-    m = m.checkpoint(eager=True)
-    labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n")).checkpoint(eager=True)
-    while True:
-        per_key = (
-            m.join(labels, "n").groupBy("k").agg(F.min("label").alias("kl"))
-        )
-        # Memberships of hub keys are spread over several tasks.
-        reached = salted_left_join(m, per_key, "k").groupBy("n").agg(F.min("kl").alias("nl"))
-        updated = (
-            labels.join(reached, "n", "left")
-            .select("n", F.least("label", F.coalesce("nl", "label")).alias("label"), (F.col("nl") < F.col("label")).alias("_changed"))
-            .checkpoint(eager=True)
-        )
-        changed = updated.where(F.col("_changed")).limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
-            return labels.select(F.col("n").alias(node), "label")
+    held = memberships.select(F.col(node).alias("a"), F.col(key).alias("k")).where("k IS NOT NULL").distinct().checkpoint()
+    first = held.groupBy("k").agg(F.min("a").alias("b"))
+    found = link_components(salted_left_join(held, first, "k"))
+    ids = nodes.select(F.col(node)).distinct()
+    return ids.join(found.withColumnRenamed("node", node), node, "left").select(
+        node, F.coalesce("component", node).alias("label")
+    )
