@@ -15,10 +15,11 @@ words has none. Two texts are linked if the shingles they share are at least
 3. The others are compared on their full sets.
 
 Groups of copies stay linear. Equal texts count as one. Under each key, texts
-are first compared with the key's first text only. What this leaves apart is
-compared in full: under every key whose texts are still in several
-components, those outside its largest component meet all others. So every
-two texts that share a key are either compared or known to be connected.
+are first compared with the key's most central text only. Where that leaves a
+key's texts in several components, those outside the largest one meet all texts
+of other components, except pairs that can't be linked because too many of
+their shingles occur in no other text. So every two texts that share a key are
+connected, compared or known to differ.
 """
 
 from __future__ import annotations
@@ -149,6 +150,23 @@ def _shingles(text: bytes) -> frozenset:
     return frozenset(zip(*(words[k:] for k in range(min(WORDS, len(words)))), strict=False))
 
 
+def _own_shingles(texts: DataFrame) -> DataFrame:
+    """``(node, own)``: how many of a text's shingles no other text has."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = PerWord(xxhash.xxh3_64_intdigest)
+        for batch in batches:
+            for node, text in zip(batch["node"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
+                words = text.lower().split()
+                own = shingle_hashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
+                hashes.trim()
+                yield pa.RecordBatch.from_pydict({"node": np.full(len(own), node), "shingle": own.view(np.int64)})
+
+    holders = texts.select("node", "text").mapInArrow(hashed, "node bigint, shingle bigint").groupBy("shingle")
+    counts = holders.agg(F.min("node").alias("node"), F.count("*").alias("n")).where("n = 1").groupBy("node").agg(F.count("*").alias("own"))
+    return texts.select("node").join(counts, "node", "left").select("node", F.coalesce("own", F.lit(0)).alias("own"))
+
+
 def _linked(percent: int):
     @F.arrow_udf("boolean")
     def linked(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -187,8 +205,11 @@ def distinct_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     )
 
     filed = nodes.select("node", F.explode("bands").alias("key"))
-    firsts = filed.groupBy("key").agg(F.min("node").alias("pivot"), F.count("*").alias("n")).where("n > 1")
-    filed = filed.join(firsts.select("key", "pivot"), "key").checkpoint()
+    shared_keys = filed.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    filed = filed.join(shared_keys, "key").checkpoint()
+    # Copies are most similar to what they were copied from, so the original shares the most keys with others.
+    central = filed.groupBy("node").agg(F.sum("n").alias("met"))
+    pivots = filed.join(central, "node").groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("a"))
 
     signatures = nodes.select("node", "signature")
 
@@ -214,25 +235,29 @@ def distinct_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .select("a", "b")
         )
 
-    # Each text with the most similar of the texts that come first under its keys.
-    stars = likely(filed.where("node <> pivot").select(F.col("pivot").alias("a"), F.col("node").alias("b")))
+    # Each text with the most similar of the central texts under its keys.
+    stars = likely(filed.join(pivots, "key").where("node <> a").select("a", F.col("node").alias("b")))
     best = stars.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
     links = confirmed(best).checkpoint()
     found = link_components(links)
 
-    # Under keys that still hold several components, all texts outside the largest one meet the others.
-    named = filed.select("key", "node").join(found, "node", "left").select(
-        "key", "node", F.coalesce("component", "node").alias("component")
-    )
+    # Keys whose texts are still in several components; main is the largest.
+    named = filed.select("key", "node").join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     shares = named.groupBy("key", "component").agg(F.count("*").alias("n"))
-    mixed = shares.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
-    open_keys = named.join(mixed.where("parts > 1").select("key", "main"), "key").checkpoint()
-    apart = open_keys.where("component <> main").select("key", F.col("node").alias("a"), F.col("component").alias("ca"))
-    others = open_keys.select("key", F.col("node").alias("b"), F.col("component").alias("cb"))
-    rest = apart.join(others, "key").where("ca <> cb").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    more = confirmed(likely(rest)).checkpoint()
-    if not more.isEmpty():
-        found = link_components(links.unionByName(more))
+    parted = shares.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
+    mixed = named.join(parted.where("parts > 1").select("key", "main"), "key").checkpoint()
+    if not mixed.isEmpty():
+        own = _own_shingles(texts.join(mixed.select("node").distinct(), "node")).join(nodes.select("node", "n_shingles"), "node")
+        sized = mixed.join(own.withColumn("common", F.col("n_shingles") - F.col("own")), "node").checkpoint()
+        side = [["node", "component", "n_shingles", "common"], ["a", "ca", "na", "ma"], ["b", "cb", "nb", "mb"]]
+        apart = sized.where("component <> main").select("key", *[F.col(c).alias(n) for c, n in zip(side[0], side[1], strict=True)])
+        others = sized.select(F.col("key").alias("k"), *[F.col(c).alias(n) for c, n in zip(side[0], side[2], strict=True)])
+        # The two can share no more than what each has in common with any text.
+        possible = F.expr(f"key = k AND ca <> cb AND 100 * least(ma, mb) >= {percent} * (na + nb - least(ma, mb))")
+        rest = apart.join(others, possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        more = confirmed(likely(rest)).checkpoint()
+        if not more.isEmpty():
+            found = link_components(links.unionByName(more))
 
     name = F.when(F.col("n_shingles") > 0, F.coalesce("component", "node"))
     return nodes.select("node", "text_key", "first_id", "n_shingles").join(found, "node", "left").withColumn("component", name).drop("node")
