@@ -24,6 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -45,9 +46,10 @@ _EDGE = "a bigint, b bigint, near double"
 
 
 def _unit(column: pa.Array) -> np.ndarray:
-    """Rows of unit length in double precision."""
-    flat = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
-    rows = flat.reshape(len(column), -1)
+    """Rows of unit length in double precision, shorter ones filled up with zeros."""
+    sizes = pc.list_value_length(column).to_numpy(zero_copy_only=False)
+    rows = np.zeros((len(column), sizes.max(initial=1)))
+    rows[np.arange(rows.shape[1]) < sizes[:, None]] = column.flatten().to_numpy(zero_copy_only=False)
     rows = rows / np.abs(rows).max(axis=1, keepdims=True)
     return rows / np.linalg.norm(rows, axis=1, keepdims=True)
 
@@ -96,9 +98,8 @@ def first_graph(nodes: DataFrame, most: int) -> DataFrame:
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _unit(batch["vec"])
-            draw = np.random.default_rng(rows.shape[1])
             for sorting in range(SORTINGS):
-                signs = rows @ draw.standard_normal((rows.shape[1], SIGNS)) > 0
+                signs = rows @ np.random.default_rng(sorting).standard_normal((rows.shape[1], SIGNS)) > 0
                 code = signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(np.full(len(rows), sorting, np.int32)), batch["label"], pa.array(code), batch["node"], batch["vec"]],
@@ -144,14 +145,14 @@ def _audit(nodes: DataFrame, groups: DataFrame, least: float) -> tuple[float, Da
     if not len(few):
         return 1.0, nodes.sparkSession.createDataFrame([], _EDGE)
     asked = [few[c].to_numpy() for c in ("node", "label", "component")]
-    vectors = few["vec"].combine_chunks().flatten().to_numpy().reshape(len(few), -1)
+    own = _unit(few["vec"].combine_chunks())
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = vectors.astype(np.float64)
-        own /= np.linalg.norm(own, axis=1, keepdims=True)
         for batch in batches:
             node, label, component = (batch[c].to_numpy() for c in ("node", "label", "component"))
-            near = own @ _unit(batch["vec"]).T
+            rows = _unit(batch["vec"])
+            both = min(own.shape[1], rows.shape[1])
+            near = own[:, :both] @ rows[:, :both].T
             hit = (near >= least) & (asked[1][:, None] == label) & (asked[0][:, None] != node)
             out = hit & (asked[2][:, None] != component)
             q, r = np.nonzero(out)
