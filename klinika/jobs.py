@@ -9,9 +9,6 @@ same logic runs against any other source of DataFrames.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +20,7 @@ from klinika.operators.numbering import first_rows, number_rows
 from klinika.plans import files as file_jobs
 from klinika.plans import mart, refresh, reports, runlog
 from klinika.schemas import PATIENT_DISPLAY_KEYS, PATIENT_SCHEMA, VISIT_COLUMNS, VISIT_DISPLAY_KEYS
-from klinika.session import checkpoint_root
+from klinika.session import scratch_folder
 from klinika.sources import json_files
 from klinika.sources.store import TableStore
 from klinika.sources.tables import read_sources, read_table
@@ -365,18 +362,13 @@ def quarantine_patient_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- stores under the shared work folder ----------------------------------------------
 
 
-def _dir_key(data_dir: str) -> str:
-    return hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:12]
-
-
 def warehouse(spark: SparkSession, data_dir: str, name: str) -> TableStore:
-    """A table store for one job over ``data_dir``, seeded with that folder's tables.
+    """A new table store for one run of a job, seeded with the tables in ``data_dir``.
 
-    It lives under ``spark.checkpoint.dir``; tables the job has not written
-    yet are read from ``data_dir``.
+    It lives under ``spark.checkpoint.dir``; tables the run has not written
+    yet are read from ``data_dir``, so no run sees what an earlier one stored.
     """
-    root = f"{checkpoint_root(spark)}/klinika/{name}/{_dir_key(data_dir)}"
-    return TableStore(spark, root, seed=lambda table: read_table(spark, data_dir, table))
+    return TableStore(spark, scratch_folder(spark, f"klinika/{name}"), seed=lambda table: read_table(spark, data_dir, table))
 
 
 # --- received files -------------------------------------------------------------------
@@ -438,7 +430,7 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _export_folder(spark: SparkSession, data_dir: str, name: str) -> str:
-    return f"{checkpoint_root(spark)}/klinika/exports/{_dir_key(data_dir)}/{name}"
+    return scratch_folder(spark, f"klinika/exports/{name}")
 
 
 def export_visits_json(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -471,15 +463,13 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_mart_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored mart for the registrations and patients the files touch."""
     store = warehouse(spark, data_dir, "incremental_mart_update")
-    if not store.has("data_mart"):
-        refresh.refresh_mart(store)
+    refresh.refresh_mart(store)
     return refresh.incremental_mart_update(store)
 
 
 def _published_copy(spark: SparkSession, data_dir: str) -> tuple[TableStore, TableStore]:
     source = warehouse(spark, data_dir, "copy_mart_source")
-    if not source.has("data_mart"):
-        refresh.refresh_mart(source)
+    refresh.refresh_mart(source)
     target = warehouse(spark, data_dir, "copy_mart_target")
     refresh.copy_table(source, target, "data_mart")
     return source, target
@@ -509,9 +499,7 @@ def logged_load(spark: SparkSession, data_dir: str) -> DataFrame:
     Each call works in a new store seeded with the folder's tables, so the
     result is always the given log plus exactly one row.
     """
-    from klinika.session import scratch_folder
-
-    store = TableStore(spark, scratch_folder(spark, "klinika/logged_load"), seed=lambda t: read_table(spark, data_dir, t))
+    store = warehouse(spark, data_dir, "logged_load")
 
     def load(tx) -> None:
         tx.write("data_pendaftaran_salinan", _visits(spark, data_dir))

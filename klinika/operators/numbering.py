@@ -49,17 +49,17 @@ def number_rows(df: DataFrame, order_cols: list[str], index_col: str = "urutan",
     )
 
 
-def first_rows(
-    df: DataFrame, order_cols: list[str], max_rows: int, index_col: str = "urutan", top_n_limit: int = 1_000_000
-) -> DataFrame:
+def first_rows(df: DataFrame, order_cols: list[str], max_rows: int, index_col: str = "urutan") -> DataFrame:
     """The first ``max_rows`` rows in ``order_cols`` order, numbered 1..max_rows.
 
-    For caps up to ``top_n_limit`` this is a top-n (each partition keeps its
-    best ``max_rows`` rows, then one small merge), numbered within the kept
-    rows. Larger caps number the whole table and filter.
+    Counts per value of the first column tell where the cap falls, so only
+    rows up to that value are sorted and numbered.
     """
-    if max_rows <= top_n_limit:
-        top = df.orderBy(*_order(order_cols)).limit(max_rows)
-        w = Window.orderBy(*_order(order_cols))
-        return top.withColumn(index_col, F.row_number().over(w).cast("long"))
-    return number_rows(df, order_cols, index_col).where(F.col(index_col) <= max_rows)
+    lead = order_cols[0]
+    counts = df.groupBy(lead).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*_order([lead])).rowsBetween(Window.unboundedPreceding, -1)
+    reached = counts.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0))).where(F.col("_before") < max_rows)
+    last = reached.agg(F.max(lead)).first()[0]
+    # Null comes first in the order.
+    within = F.col(lead).isNull() if last is None else F.col(lead).isNull() | (F.col(lead) <= F.lit(last))
+    return number_rows(df.where(within), order_cols, index_col).where(F.col(index_col) <= max_rows)

@@ -1,15 +1,12 @@
 """Daily registration forecast per clinic, for staff and stock planning.
 
-A seasonal profile model: the forecast for a future day is the clinic's
-mean daily registrations over the last ``history_days`` days of history,
-times that weekday's share relative to the mean. Fitting is a handful of
-aggregations over one row per (clinic, day), so it costs little more than
-reading the registrations, and every clinic is fitted in parallel.
-
-History uses only registrations whose visit date agrees with the date in
-their id, which keeps mistyped dates (a year off) from stretching the
-calendar. Clinic names are trimmed and case-folded so spelling variants of
-one clinic are forecast together.
+A weekday profile model: the forecast for a future day is the clinic's mean
+daily registrations on that weekday, with recent weeks weighing more. Fitting
+is a handful of aggregations over one row per (clinic, day), so it costs little
+more than reading the registrations, and every clinic is fitted in parallel.
+
+Clinic names are trimmed and case-folded so spelling variants of one clinic are
+forecast together.
 """
 
 from __future__ import annotations
@@ -21,32 +18,41 @@ from klinika.functions.keys import normalise_text
 
 
 def daily_clinic_counts(visits: DataFrame) -> DataFrame:
-    """(poli, tanggal, kunjungan) for consistent rows; clinic names normalised."""
+    """(poli, tanggal, kunjungan) per visit day; clinic names normalised.
+
+    A visit dated more than a year from the date in its id is a slip of the
+    pen; it counts on the id's date.
+    """
     d = F.col("tanggal_pendaftaran")
-    consistent = visits.where(
-        d.isNotNull()
-        & F.col("poli_tujuan").isNotNull()
-        & (F.date_format(d, "yyyyMMdd") == F.substring("id_pendaftaran", 4, 8))
-    )
-    return consistent.groupBy(normalise_text(F.col("poli_tujuan")).alias("poli"), d.alias("tanggal")).agg(
+    written = F.try_to_date(F.substring("id_pendaftaran", 4, 8), "yyyyMMdd")
+    day = F.when(F.abs(F.date_diff(d, written)) >= 300, written).otherwise(d)
+    known = visits.where(d.isNotNull() & F.col("poli_tujuan").isNotNull())
+    return known.groupBy(normalise_text(F.col("poli_tujuan")).alias("poli"), day.alias("tanggal")).agg(
         F.count_distinct("id_pendaftaran").cast("long").alias("kunjungan")
     )
 
 
-def fit_and_forecast(daily: DataFrame, horizon_days: int = 28, history_days: int = 56, cutoff: str | None = None) -> DataFrame:
-    """Forecast ``horizon_days`` days after each clinic's last history day (or ``cutoff``)."""
+def fit_and_forecast(daily: DataFrame, horizon_days: int = 28, half_life: int = 28, cutoff: str | None = None) -> DataFrame:
+    """Forecast the ``horizon_days`` days after the table's last day (or ``cutoff``) for every clinic.
+
+    All days from a clinic's first one count, those without registrations as
+    zero; a day's weight halves every ``half_life`` days.
+    """
     if cutoff is not None:
         daily = daily.where(F.col("tanggal") <= F.lit(cutoff).cast("date"))
-    last = daily.groupBy("poli").agg(F.max("tanggal").alias("_last"))
-    # Fill days without registrations with zero inside each clinic's window.
-    window_days = last.select(
-        "poli", "_last", F.explode(F.sequence(F.date_sub("_last", history_days - 1), F.col("_last"))).alias("tanggal")
-    )
+    end = daily.agg(F.max("tanggal").alias("_last"))
+    last = daily.groupBy("poli").agg(F.min("tanggal").alias("_first")).join(F.broadcast(end))
+    window_days = last.select("poli", "_last", F.explode(F.sequence("_first", "_last")).alias("tanggal"))
     hist = window_days.join(daily, ["poli", "tanggal"], "left").select(
-        "poli", "_last", "tanggal", F.coalesce("kunjungan", F.lit(0)).alias("kunjungan"), F.dayofweek("tanggal").alias("_dow")
+        "poli",
+        F.coalesce("kunjungan", F.lit(0)).alias("kunjungan"),
+        F.dayofweek("tanggal").alias("_dow"),
+        F.pow(F.lit(0.5), F.date_diff("_last", "tanggal") / half_life).alias("_w"),
     )
-    level = hist.groupBy("poli").agg(F.avg("kunjungan").alias("_level"), F.stddev_samp("kunjungan").alias("_sd"))
-    weekday = hist.groupBy("poli", "_dow").agg(F.avg("kunjungan").alias("_dow_mean"))
+    mean = F.sum(F.col("_w") * F.col("kunjungan")) / F.sum("_w")
+    square = F.sum(F.col("_w") * F.col("kunjungan") * F.col("kunjungan")) / F.sum("_w")
+    level = hist.groupBy("poli").agg(mean.alias("_level"), F.sqrt(F.greatest(square - mean * mean, F.lit(0.0))).alias("_sd"))
+    weekday = hist.groupBy("poli", "_dow").agg(mean.alias("_dow_mean"))
     future = last.select(
         "poli", F.explode(F.sequence(F.date_add("_last", 1), F.date_add("_last", horizon_days))).alias("tanggal")
     ).withColumn("_dow", F.dayofweek("tanggal"))
@@ -73,12 +79,12 @@ def display_names(visits: DataFrame) -> DataFrame:
     return counts.groupBy("poli").agg(F.max_by("poli_tujuan", F.struct("_n", "poli_tujuan")).alias("_nama"))
 
 
-def visit_volume_forecast(visits: DataFrame, horizon_days: int = 28, history_days: int = 56) -> DataFrame:
+def visit_volume_forecast(visits: DataFrame, horizon_days: int = 28, half_life: int = 28) -> DataFrame:
     """Forecast daily registrations per clinic for the next ``horizon_days`` days.
 
     Clinics are reported under their most common stored spelling.
     """
-    fc = fit_and_forecast(daily_clinic_counts(visits), horizon_days, history_days)
+    fc = fit_and_forecast(daily_clinic_counts(visits), horizon_days, half_life)
     names = display_names(visits)
     return fc.join(names, fc["poli_tujuan"] == names["poli"], "left").select(
         F.coalesce(F.col("_nama"), fc["poli_tujuan"]).alias("poli_tujuan"),
@@ -89,13 +95,13 @@ def visit_volume_forecast(visits: DataFrame, horizon_days: int = 28, history_day
     )
 
 
-def backtest(visits: DataFrame, cutoff: str, horizon_days: int = 28, history_days: int = 56) -> DataFrame:
+def backtest(visits: DataFrame, cutoff: str, horizon_days: int = 28, half_life: int = 28) -> DataFrame:
     """Mean absolute error of the model and of a last-week naive forecast after ``cutoff``.
 
     One row per clinic: mae_model, mae_naive (repeat the last week).
     """
     daily = daily_clinic_counts(visits)
-    fc = fit_and_forecast(daily, horizon_days, history_days, cutoff)
+    fc = fit_and_forecast(daily, horizon_days, half_life, cutoff)
     actual = daily.select(F.col("poli").alias("poli_tujuan"), "tanggal", "kunjungan")
     naive = daily.select(
         F.col("poli").alias("poli_tujuan"), F.date_add("tanggal", 7).alias("tanggal"), F.col("kunjungan").alias("_naive")

@@ -118,9 +118,9 @@ def staged_ingest(tx: Transaction, kind: str) -> tuple[DataFrame, DataFrame]:
 def _privacy_gate(staged: dict[str, DataFrame]) -> None:
     mart = staged.get("data_mart")
     if mart is not None:
-        bad = privacy_violations(mart).limit(5).collect()
-        if bad:
-            raise PrivacyCheckFailed(f"unmasked contact values in data_mart, e.g. {bad}")
+        n, example = privacy_violations(mart).agg(F.count("*"), F.min("id_pendaftaran")).first()
+        if n:
+            raise PrivacyCheckFailed(f"data_mart has {n} rows with unmasked contacts, e.g. registration {example}")
 
 
 def refresh_mart(store: TableStore, run_id: str | None = None) -> DataFrame:

@@ -233,7 +233,7 @@ def stratified_sample(visits: DataFrame, fraction: float = 0.01, seed: int = 7)
 
 # --- data-quality reports -------------------------------------------------------------
 
-REG_ID = r"^REG([0-9]{8})[0-9]{3,}$"
+REG_ID = r"^REG([0-9]{8})[0-9]{3,}\z"
 
 
 def registration_id_check(visits: DataFrame) -> DataFrame:
@@ -329,14 +329,14 @@ def phone_class(phone: F.Column) -> F.Column:
     cleaned = F.regexp_replace(phone, r"[ \-()]", "")
     return (
         F.when(phone.isNull() | (cleaned == ""), F.lit("kosong"))
-        .when(F.regexp_like(cleaned, F.lit(r"^0[0-9]{9,12}$")), F.lit("lokal"))
-        .when(F.regexp_like(cleaned, F.lit(r"^\+62[0-9]{9,12}$")), F.lit("internasional_62"))
+        .when(F.regexp_like(cleaned, F.lit(r"^0[0-9]{9,12}\z")), F.lit("lokal"))
+        .when(F.regexp_like(cleaned, F.lit(r"^\+62[0-9]{9,12}\z")), F.lit("internasional_62"))
         .otherwise(F.lit("lain"))
     )
 
 
 def email_class(email: F.Column) -> F.Column:
-    valid = F.regexp_like(email, F.lit(rf"(?U)^[^@{WS}]+@[^@{WS}]*\.[^@{WS}]*$"))
+    valid = F.regexp_like(email, F.lit(rf"(?U)^[^@{WS}]+@[^@{WS}]*\.[^@{WS}]*\z"))
     return (
         F.when(email.isNull() | (email == ""), F.lit("kosong"))
         .when(valid, F.lit("valid"))

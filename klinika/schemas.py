@@ -140,8 +140,3 @@ PATIENT_DISPLAY_KEYS = {
     "Nomor Telepon": "nomor_telepon",
     "Email": "email",
 }
-
-
-def ddl(schema: T.StructType) -> str:
-    """Render a schema as a DDL string, for error messages and docs."""
-    return ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schema.fields)

@@ -64,10 +64,6 @@ def _kind(x: Column) -> Column:
     return F.schema_of_variant(x)
 
 
-def _is_string_or_null(x: Column) -> Column:
-    return x.isNull() | _kind(x).isin("STRING", "VOID")
-
-
 def validate_records(df: DataFrame, v: str, keys: dict[str, str], schema: T.StructType) -> DataFrame:
     """Add ``alasan`` (first failed check, NULL when accepted) and the typed columns.
 
@@ -119,6 +115,31 @@ def validate_records(df: DataFrame, v: str, keys: dict[str, str], schema: T.Stru
     return df.select(*base, reason.alias("alasan"), *values)
 
 
+def _element_pattern(depth: int = 12) -> str:
+    """One element of a JSON array: a text, a number or word, or an object or array nested up to ``depth`` times."""
+    nested = rf'[{{\[](?:[^{{}}\[\]"]++|{_JSON_STRING})*+[}}\]]'
+    for _ in range(depth):
+        nested = rf'[{{\[](?:[^{{}}\[\]"]++|{_JSON_STRING}|{nested})*+[}}\]]'
+    return rf'{nested}|{_JSON_STRING}|[^ \t\n\r,{{}}\[\]"]++'
+
+
+def array_elements(text: Column) -> Column:
+    """Raw texts of a JSON array's elements, or NULL when the text isn't exactly one array.
+
+    The array is never one VARIANT, so it may be larger than a VARIANT can be,
+    and a repeated key spoils only its own record. Elements are cut out as they
+    were received; only those nested too deeply for that come rewritten.
+    """
+    parsed = F.from_json(text, "array<string>")
+    inner = F.regexp_replace(text, r"^[ \t\n\r]*\[", "")
+    element = F.lit(_element_pattern())
+    raw = F.regexp_extract_all(inner, element, F.lit(0))
+    # What is left when every element is a 0: "0,0,0]", or "]" for an empty array.
+    rest = F.regexp_replace(F.regexp_replace(inner, element, F.lit("0")), r"[ \t\n\r]+", "")
+    exact = F.replace(rest, F.lit(",0"), F.lit("")).isin("0]", "]")
+    return F.when(_is_array_text(text) & parsed.isNotNull() & exact, F.when(F.size(raw) == F.size(parsed), raw).otherwise(parsed))
+
+
 def spread(files: DataFrame) -> DataFrame:
     """Spread file rows over the cluster when they arrive in fewer partitions than cores.
 
@@ -147,9 +168,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     files = spread(files)
     isi = F.col("isi")
     is_array = _is_array_text(isi)
-    elements = F.try_variant_get(strict_parse(isi), "$", "array<variant>")
+    elements = array_elements(isi)
     lines = F.filter(F.split(isi, "\n"), lambda s: ~F.regexp_like(s, F.lit(rf"^{_SPACE}*$")))
-    from_array = F.transform(elements, lambda e: F.struct(F.to_json(e).alias("mentah"), e.alias("v")))
+    from_array = F.transform(elements, lambda e: F.struct(e.alias("mentah"), F.try_parse_json(e).alias("v")))
     from_lines = F.transform(lines, lambda t: F.struct(t.alias("mentah"), strict_parse(t).alias("v")))
     return files.select(
         "nama_berkas",
@@ -189,7 +210,7 @@ def records_of(files: DataFrame, kind: str) -> DataFrame:
 
 def broken_files(files: DataFrame) -> DataFrame:
     """Array files that do not parse, as quarantine rows for the whole file."""
-    broken = _is_array_text(F.col("isi")) & F.try_variant_get(strict_parse(F.col("isi")), "$", "array<variant>").isNull()
+    broken = _is_array_text(F.col("isi")) & array_elements(F.col("isi")).isNull()
     return spread(files).where(broken).select(
         "nama_berkas",
         F.lit(None).cast("int").alias("urutan"),
