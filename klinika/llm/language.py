@@ -14,7 +14,6 @@ large the corpus is.
 
 from __future__ import annotations
 
-import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -26,25 +25,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from klinika.llm.words import PerWord
-
 # Words are runs of letters, in lower case; digits and signs say nothing about the language.
 _LETTERS = re.compile(r"[^\W\d_]+")
 START = "▁"
-MOST_WORDS = 300_000
+MOST_WORDS = 700_000
 # A word is scored in stretches of so many letters, so that products stay within a double's range.
 STRETCH = 24
+# Texts whose new words are scored together.
+TEXTS = 256
 UNKNOWN = "und"
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Piece probabilities; ``pieces[p][k]`` belongs to ``languages[k]``. ``floor`` is for letters without a piece."""
+    """Piece probabilities: ``odds[pieces[p], k]`` is that of piece ``p`` in ``languages[k]``.
+
+    Row 0 of ``odds`` is zero, for strings that are no piece. ``floor`` is for
+    letters without a piece, and ``openings`` are the beginnings of longer pieces.
+    """
 
     languages: list[str]
-    pieces: dict[str, tuple[float, ...]]
+    pieces: dict[str, int]
+    odds: np.ndarray
     floor: float
-    longest: int
+    openings: frozenset[str]
 
 
 def letters(text: str | None) -> list[str]:
@@ -89,27 +93,43 @@ def learn_languages(docs: DataFrame, vocabulary: str, text: str = "text", langua
     counts: dict[str, list[float]] = defaultdict(lambda: [0.5] * len(languages))
     for r in rows:
         counts[r.piece][languages.index(r.language)] += r.n
-    totals = [sum(c[k] for c in counts.values()) for k in range(len(languages))]
-    pieces = {p: tuple(n / t for n, t in zip(c, totals, strict=True)) for p, c in counts.items()}
-    return LanguageModel(languages, pieces, 0.5 / max(totals, default=1), max(map(len, pieces), default=1))
-
-
-def word_scores(model: LanguageModel, word: str) -> list[float]:
-    """Logarithm of the word's probability in each language, over all segmentations."""
-    word = START + word
-    out = [0.0] * len(model.languages)
-    known, longest = model.pieces, model.longest
-    for first in range(0, len(word), STRETCH):
-        part = word[first : first + STRETCH]
-        prefix = [[1.0] * len(out)]
-        for end in range(1, len(part) + 1):
-            total = [model.floor * p for p in prefix[end - 1]]
-            for start in range(max(0, end - longest), end):
-                if odds := known.get(part[start:end]):
-                    total = [t + p * q for t, p, q in zip(total, prefix[start], odds, strict=True)]
-            prefix.append(total)
-        out = [s + math.log(max(p, 1e-300)) for s, p in zip(out, prefix[-1], strict=True)]
-    return out
+    odds = np.array([[0.0] * len(languages), *counts.values()]).reshape(len(counts) + 1, len(languages))
+    totals = odds.sum(axis=0)
+    pieces = {p: k for k, p in enumerate(counts, 1)}
+    openings = frozenset(p[:k] for p in pieces for k in range(1, len(p)))
+    return LanguageModel(languages, pieces, odds / np.maximum(totals, 1), 0.5 / max(totals, default=1), openings)
+
+
+def word_scores(model: LanguageModel, words: list[str]) -> np.ndarray:
+    """Logarithm of each word's probability in each language, over all segmentations."""
+    parts, firsts = [], []
+    for word in words:
+        firsts.append(len(parts))
+        word = START + word
+        parts += [word[k : k + STRETCH] for k in range(0, len(word), STRETCH)]
+    places: dict[tuple[int, int], tuple[list[int], list[int]]] = defaultdict(lambda: ([], []))
+    pieces, openings = model.pieces, model.openings
+    for row, part in enumerate(parts):
+        for start in range(len(part)):
+            for end in range(start + 1, len(part) + 1):
+                piece = part[start:end]
+                if piece in pieces:
+                    rows, found = places[start, end]
+                    rows.append(row)
+                    found.append(pieces[piece])
+                if piece not in openings:
+                    break
+    # prefix[k] holds the probabilities of the first k letters, for all words at once.
+    prefix = np.zeros((STRETCH + 1, len(parts), len(model.languages)))
+    prefix[0] = 1
+    for start in range(STRETCH):
+        prefix[start + 1] += model.floor * prefix[start]
+        for end in range(start + 1, STRETCH + 1):
+            if (start, end) in places:
+                rows, found = places[start, end]
+                prefix[end, rows] += prefix[start, rows] * model.odds[found]
+    whole = prefix[[len(p) for p in parts], range(len(parts))]
+    return np.add.reduceat(np.log(np.maximum(whole, 1e-300)), firsts, axis=0) if words else np.zeros((0, len(model.languages)))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -125,31 +145,26 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        table = np.zeros((1024, len(model.languages)))
-
-        def row(word: str) -> int:
-            nonlocal table
-            k = len(rows)
-            if k == len(table):
-                table = np.concatenate([table, np.zeros_like(table)])
-            table[k] = word_scores(model, word)
-            return k
-
-        rows = PerWord(row, MOST_WORDS)
+        places: dict[str, int] = {}
+        table = np.zeros((0, len(model.languages)))
         for batch in batches:
             names, scores = [], []
-            for value in batch.to_pylist():
-                words = letters(value) if model.languages else []
-                if not words:
-                    names.append(UNKNOWN)
-                    scores.append(0.0)
-                    continue
-                found = np.fromiter(map(rows.__getitem__, words), np.int64, len(words))
-                total = table[found].sum(axis=0)
-                best = int(total.argmax())
-                names.append(model.languages[best])
-                scores.append(float(1 / np.exp(total - total[best]).sum()))
-                rows.trim()
+            for low in range(0, len(batch), TEXTS):
+                texts = [letters(t) if model.languages else [] for t in batch[low : low + TEXTS].to_pylist()]
+                if len(places) > MOST_WORDS:
+                    places, table = {}, table[:0]
+                new = list(set().union(*texts).difference(places))
+                places.update(zip(new, range(len(table), len(table) + len(new))))
+                table = np.concatenate([table, word_scores(model, new)])
+                for words in texts:
+                    if not words:
+                        names.append(UNKNOWN)
+                        scores.append(0.0)
+                        continue
+                    total = table[np.fromiter(map(places.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                    best = int(total.argmax())
+                    names.append(model.languages[best])
+                    scores.append(float(1 / np.exp(total - total[best]).sum()))
             yield pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["lang_pred", "score"])
 
     found = docs.drop("lang_pred", "score").withColumn("_found", predicted.asNondeterministic()(text))

@@ -11,7 +11,7 @@ words has none. Two texts are linked if the shingles they share are at least
 2. Only the low four bits of the minima are kept beyond that, packed into
    long integers. Their agreement, counted by bit operations and corrected
    for chance collisions, estimates the similarity of texts that share a key;
-   pairs more than about six standard errors below the threshold are dropped.
+   pairs more than four standard errors below the threshold are dropped.
 3. The others are compared on their full sets.
 
 Groups of copies stay linear. Equal texts count as one. Under each key, texts
@@ -45,7 +45,7 @@ PER_LONG = 64 // BITS
 LONGS = -(-HASHES // PER_LONG)
 # Shingles hashed at a time, so that the arrays stay in a core's cache.
 BLOCK = 1 << 15
-SLACK = 0.2
+SLACK = 0.13
 
 SKETCH = "struct<n_shingles:bigint,bands:array<bigint>,signature:array<bigint>>"
 
@@ -248,14 +248,15 @@ def distinct_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     mixed = named.join(parted.where("parts > 1").select("key", "main"), "key").checkpoint()
     if not mixed.isEmpty():
         own = _own_shingles(texts.join(mixed.select("node").distinct(), "node")).join(nodes.select("node", "n_shingles"), "node")
-        sized = mixed.join(own.withColumn("common", F.col("n_shingles") - F.col("own")), "node").checkpoint()
-        side = [["node", "component", "n_shingles", "common"], ["a", "ca", "na", "ma"], ["b", "cb", "nb", "mb"]]
+        sized = mixed.join(own.withColumn("common", F.col("n_shingles") - F.col("own")), "node").join(signatures, "node").checkpoint()
+        side = [["node", "component", "n_shingles", "common", "signature"], ["a", "ca", "na", "ma", "sa"], ["b", "cb", "nb", "mb", "sb"]]
         apart = sized.where("component <> main").select("key", *[F.col(c).alias(n) for c, n in zip(side[0], side[1], strict=True)])
         others = sized.select(F.col("key").alias("k"), *[F.col(c).alias(n) for c, n in zip(side[0], side[2], strict=True)])
         # The two can share no more than what each has in common with any text.
         possible = F.expr(f"key = k AND ca <> cb AND 100 * least(ma, mb) >= {percent} * (na + nb - least(ma, mb))")
-        rest = apart.join(others, possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        more = confirmed(likely(rest)).checkpoint()
+        close = estimated_similarity(F.col("sa"), F.col("sb")) >= threshold - SLACK
+        rest = apart.join(others, possible & close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+        more = confirmed(rest.distinct()).checkpoint()
         if not more.isEmpty():
             found = link_components(links.unionByName(more))
 

@@ -14,6 +14,7 @@ sequences, which is a small fraction of the thousands that it fills.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -27,13 +28,16 @@ from klinika.session import ensure_checkpoint_dir
 
 LENGTH = 2048
 GROUP = 40_000
-MOST_WORDS = 400_000
+MOST_WORDS = 1_000_000
+_PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?]?)")
 
 
 class WordTokens:
-    """Token ids of texts under a vocabulary that drops white space.
+    """Token ids of texts under a vocabulary that drops white space and case.
 
-    No token reaches over white space, so each distinct word is encoded once.
+    No token reaches over white space, or from a letter to a sign after it. So
+    each distinct word is encoded once, in small letters and without the sign
+    that may end it.
     """
 
     def __init__(self, path: str) -> None:
@@ -41,16 +45,25 @@ class WordTokens:
         self._tokenizer = Tokenizer.from_file(path)
         self._known: dict[bytes, bytes] = {}
 
+    def _learn(self, words: list[bytes]) -> None:
+        found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+
     def __call__(self, texts: list[bytes | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
+        known = self._known
         for text in texts:
             words = (text or b"").split()
-            if new := list(set(words).difference(self._known)):
-                found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found, strict=True))
-            yield b"".join(map(self._known.__getitem__, words))
-            if len(self._known) > MOST_WORDS:
-                self._known.clear()
+            if new := set(words).difference(known):
+                # Only plain words are taken apart: a special token may be written out in others.
+                parts = {w: _PLAIN.fullmatch(w) for w in new}
+                stems = {w: (m[1].lower(), m[2]) for w, m in parts.items() if m}
+                self._learn(list({p for pair in stems.values() for p in pair if p}.union(w for w, m in parts.items() if not m).difference(known)))
+                known[b""] = b""
+                known.update((w, known[stem] + known[sign]) for w, (stem, sign) in stems.items())
+            yield b"".join(map(known.__getitem__, words))
+            if len(known) > MOST_WORDS:
+                known.clear()
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, text: str = "text", length: int = LENGTH, end: int = 0, ids: bool = False) -> DataFrame:
