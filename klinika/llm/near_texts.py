@@ -248,15 +248,22 @@ def distinct_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     mixed = named.join(parted.where("parts > 1").select("key", "main"), "key").checkpoint()
     if not mixed.isEmpty():
         own = _own_shingles(texts.join(mixed.select("node").distinct(), "node")).join(nodes.select("node", "n_shingles"), "node")
-        sized = mixed.join(own.withColumn("common", F.col("n_shingles") - F.col("own")), "node").join(signatures, "node").checkpoint()
-        side = [["node", "component", "n_shingles", "common", "signature"], ["a", "ca", "na", "ma", "sa"], ["b", "cb", "nb", "mb", "sb"]]
-        apart = sized.where("component <> main").select("key", *[F.col(c).alias(n) for c, n in zip(side[0], side[1], strict=True)])
+        keys = mixed.groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("keys"))
+        facts = own.withColumn("common", F.col("n_shingles") - F.col("own")).join(signatures, "node").join(keys, "node")
+        sized = mixed.join(facts, "node").checkpoint()
+        side = [
+            ["node", "component", "n_shingles", "common", "signature", "keys"],
+            ["a", "ca", "na", "ma", "sa", "ka"],
+            ["b", "cb", "nb", "mb", "sb", "kb"],
+        ]
+        apart = sized.where("component <> main").select("key", "main", *[F.col(c).alias(n) for c, n in zip(side[0], side[1], strict=True)])
         others = sized.select(F.col("key").alias("k"), *[F.col(c).alias(n) for c, n in zip(side[0], side[2], strict=True)])
         # The two can share no more than what each has in common with any text.
         possible = F.expr(f"key = k AND ca <> cb AND 100 * least(ma, mb) >= {percent} * (na + nb - least(ma, mb))")
         close = estimated_similarity(F.col("sa"), F.col("sb")) >= threshold - SLACK
-        rest = apart.join(others, possible & close).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        more = confirmed(rest.distinct()).checkpoint()
+        # Similar texts share many keys: they meet under the smallest only, and once.
+        once = F.expr("(cb = main OR a < b) AND array_intersect(ka, kb)[0] = key")
+        more = confirmed(apart.join(others, possible & close & once)).checkpoint()
         if not more.isEmpty():
             found = link_components(links.unionByName(more))
 
