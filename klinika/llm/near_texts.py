@@ -216,11 +216,9 @@ def distinct_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     def likely(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) whose estimate leaves room for a link."""
         return (
-            pairs.distinct()
-            .join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
+            pairs.join(signatures.select(F.col("node").alias("a"), F.col("signature").alias("sa")), "a")
             .join(signatures.select(F.col("node").alias("b"), F.col("signature").alias("sb")), "b")
-            .select("a", "b", estimated_similarity(F.col("sa"), F.col("sb")).alias("estimate"))
-            .where(F.col("estimate") >= threshold - SLACK)
+            .where(estimated_similarity(F.col("sa"), F.col("sb")) >= threshold - SLACK)
         )
 
     shared = filed.select("node").distinct().join(nodes.select("node", "text_key"), "node")
@@ -235,9 +233,9 @@ def distinct_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
             .select("a", "b")
         )
 
-    # Each text with the most similar of the central texts under its keys.
-    stars = likely(filed.join(pivots, "key").where("node <> a").select("a", F.col("node").alias("b")))
-    best = stars.groupBy("b").agg(F.max_by("a", "estimate").alias("a"))
+    # Each text with the central text that it shares the most keys with.
+    meetings = filed.join(pivots, "key").where("node <> a").groupBy("a", F.col("node").alias("b")).agg(F.count("*").alias("keys"))
+    best = likely(meetings.groupBy("b").agg(F.max_by("a", F.struct("keys", "a")).alias("a")))
     links = confirmed(best).checkpoint()
     found = link_components(links)
 
