@@ -9,6 +9,8 @@ same logic runs against any other source of DataFrames.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ from klinika.operators import enrich
 from klinika.operators import dedupe as _dedupe
 from klinika.operators.numbering import first_rows, number_rows
 from klinika.plans import files as file_jobs
-from klinika.plans import mart, refresh, reports, runlog
-from klinika.schemas import PATIENT_DISPLAY_KEYS, PATIENT_SCHEMA, VISIT_COLUMNS, VISIT_DISPLAY_KEYS
+from klinika.plans import mart, outbreaks, patients, refresh, release, reports, runlog, spellings
+from klinika.schemas import PATIENT_COLUMNS, PATIENT_DISPLAY_KEYS, PATIENT_SCHEMA, VISIT_COLUMNS, VISIT_DISPLAY_KEYS
 from klinika.session import scratch_folder
 from klinika.sources import json_files
 from klinika.sources.store import TableStore
@@ -518,6 +520,53 @@ def mart_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.change_report(old, new)
 
 
+def mart_month_slice(spark: SparkSession, data_dir: str, month: str | None = None) -> DataFrame:
+    """The mart stored by visit month, and the rows of one month or of all."""
+    store = warehouse(spark, data_dir, "mart_month_slice")
+    refresh.store_mart_by_month(store, _mart(spark, data_dir))
+    return refresh.mart_month_slice(store, month)
+
+
+def mart_as_of_visit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart with patient details as they were on record at each visit."""
+    store = warehouse(spark, data_dir, "mart_as_of_visit")
+    records, _ = file_jobs.ingest_patient_files(_files(spark, data_dir, "pasien"))
+    merged = file_jobs.merge_visit_files(store.read("data_pendaftaran"), _files(spark, data_dir, "pendaftaran"))
+    store.replace({"data_pendaftaran": merged, "catatan_pasien": records})
+    s = _sources(spark, data_dir)
+    return patients.mart_as_of_visit(
+        store.read("data_pendaftaran"), s["data_pasien"], store.read("catatan_pasien"), s["gejala_to_diagnosis"], s["diagnosis_to_obat"]
+    )
+
+
+def anonymised_mart_release(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """A research copy of the mart in which no profile covers fewer than ``k`` patients."""
+    s = _sources(spark, data_dir)
+    ids = s["data_pendaftaran"].select("id_pasien").distinct()
+    people = ids.join(enrich.masked_patients(s["data_pasien"]), "id_pasien", "left")
+    return release.anonymised_release(_mart(spark, data_dir), people, k)
+
+
+def patient_dossiers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One nested record per patient with all visits, diagnoses and medicines, for referrals."""
+    s = _sources(spark, data_dir)
+    return patients.patient_dossiers(s["data_pendaftaran"], s["data_pasien"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+
+
+def diagnosis_outbreak_alerts(
+    spark: SparkSession, data_dir: str, first: dt.date = dt.date(2024, 1, 1), last: dt.date = dt.date(2024, 6, 30), least: int = 5
+) -> DataFrame:
+    """Districts where a diagnosis became much more frequent in a week than in the eight before."""
+    s = _sources(spark, data_dir)
+    diagnosed = enrich.with_diagnosis(enrich.with_patient(s["data_pendaftaran"], s["data_pasien"]), s["gejala_to_diagnosis"])
+    return outbreaks.outbreak_alerts(diagnosed, first, last, least)
+
+
+def clinic_name_normalisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registrations with clinic and payment spellings replaced by their reviewed canonical names."""
+    return spellings.normalise_spellings(_visits(spark, data_dir), read_table(spark, data_dir, "peta_ejaan"))
+
+
 # --- streams over the received files --------------------------------------------------
 
 
@@ -591,6 +640,19 @@ def patient_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.patient_identity_clusters(_patients(spark, data_dir))
 
 
+def patient_merge_by_identity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every patient id with the current record of the person it belongs to; records and id mapping are stored."""
+    store = warehouse(spark, data_dir, "patient_merge_by_identity")
+    records, _ = file_jobs.ingest_patient_files(_files(spark, data_dir, "pasien"))
+    with store.transaction() as tx:
+        rows = tx.write("data_pasien", patients.merged_with_receipt(_patients(spark, data_dir), records))
+        groups = tx.write("peta_id_pasien", reports.patient_identity_clusters(rows))
+        tx.write("pasien_terkini", patients.current_records(rows, groups))
+    return store.read("peta_id_pasien").join(store.read("pasien_terkini"), "kelompok").select(
+        "id_pasien", "kelompok", *PATIENT_COLUMNS[1:]
+    )
+
+
 def visit_volume_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily registrations per clinic for the four weeks after the data ends."""
     from klinika.plans import forecast

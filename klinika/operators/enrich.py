@@ -21,12 +21,14 @@ PATIENT_DIM_COLUMNS = [
 ]
 
 
-def masked_patients(patients: DataFrame) -> DataFrame:
+def masked_patients(patients: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """The patient dimension of the mart: seven attributes under mart names, contacts masked.
 
     One output row per input row; no clear-text phone or email survives.
+    ``carry`` names extra columns to keep in front.
     """
     return patients.select(
+        *carry,
         "id_pasien",
         F.col("nama_lengkap").alias("nama_pasien"),
         F.col("umur").alias("usia"),

@@ -85,6 +85,29 @@ def write_mart(tx: Transaction, mart: DataFrame, replace_all: bool = True) -> No
     tx.write_partitions("data_mart", rows, MART_PART)
 
 
+MONTH_PART = "_bulan"
+UNDATED = "tanpa_tanggal"
+
+
+def store_mart_by_month(store: TableStore, mart: DataFrame) -> None:
+    """Replace the store's monthly mart: one partition per visit month, one for undated visits."""
+    month = F.coalesce(F.trunc("tanggal_pendaftaran", "month").cast("string"), F.lit(UNDATED))
+    with store.transaction() as tx:
+        tx.drop_partitions("mart_bulanan")
+        tx.write_partitions("mart_bulanan", mart.withColumn(MONTH_PART, month), MONTH_PART)
+
+
+def mart_month_slice(store: TableStore, month: str | None = None) -> DataFrame:
+    """``bulan`` and the mart columns of one stored month, reading only its files.
+
+    ``month`` is the month's first day as ``yyyy-MM-dd``, ``UNDATED`` for visits
+    without a date, or None for everything. A month without rows gives none.
+    """
+    paths = store.paths_of("mart_bulanan", None if month is None else [month])
+    rows = store.spark.read.schema(MART_SCHEMA).parquet(*paths) if paths else store.spark.createDataFrame([], MART_SCHEMA)
+    return rows.select(F.trunc("tanggal_pendaftaran", "month").alias("bulan"), *MART_COLUMNS)
+
+
 REG_PART = "_bulan_id"
 
 

@@ -17,6 +17,7 @@ TABLES = [
     "etl_logs",
     "berkas_pendaftaran",
     "berkas_pasien",
+    "peta_ejaan",
 ]
 
 
