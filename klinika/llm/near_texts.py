@@ -17,14 +17,18 @@ words has none. Two texts are linked if the shingles they share are at least
 Groups of copies stay linear. Equal texts count as one. Under each key, texts
 are first compared with the key's most central text only. Where that leaves a
 key's texts in several components, those outside the largest one meet all texts
-of other components, except pairs that can't be linked because too many of
-their shingles occur in no other text. So every two texts that share a key are
-connected, compared or known to differ.
+of other components, except pairs that can't be linked: too many of their
+shingles occur in no other text, or their odd sketches differ in too many bits.
+An odd sketch tells for each of 2048 residues whether an odd number of shingles
+has it, so two sets differ in at least as many shingles as their sketches in
+bits. So every two texts that share a key are connected, compared or known to
+differ.
 """
 
 from __future__ import annotations
 
 import functools
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -46,6 +50,7 @@ LONGS = -(-HASHES // PER_LONG)
 # Shingles hashed at a time, so that the arrays stay in a core's cache.
 BLOCK = 1 << 15
 SLACK = 0.13
+ODD_BITS = 2048
 
 SKETCH = "struct<n_shingles:bigint,bands:array<bigint>,signature:array<bigint>>"
 
@@ -76,6 +81,13 @@ def shingle_hashes(codes: np.ndarray) -> np.ndarray:
     return np.unique(_mix(total + np.uint64(width)))
 
 
+def _shingle_set(text: bytes | None, hashes: PerWord) -> np.ndarray:
+    words = text.lower().split() if text else []
+    codes = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
+    hashes.trim()
+    return shingle_hashes(codes)
+
+
 def _minima(sets: list[np.ndarray]) -> np.ndarray:
     """One row of minima per non-empty set."""
     flat = (np.concatenate(sets) >> np.uint64(32)).astype(np.uint32)
@@ -108,9 +120,7 @@ def _sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     for batch in batches:
         counts, minima, sets, held = [], [], [], 0
         for text in batch.cast(pa.binary()).to_pylist():
-            words = text.lower().split() if text else []
-            own = shingle_hashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-            hashes.trim()
+            own = _shingle_set(text, hashes)
             counts.append(len(own))
             if len(own):
                 sets.append(own)
@@ -144,6 +154,21 @@ def estimated_similarity(a: Column, b: Column) -> Column:
     return (agree / F.lit(HASHES) - F.lit(chance)) / F.lit(1 - chance)
 
 
+def _odd_sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    hashes = PerWord(xxhash.xxh3_64_intdigest)
+    for batch in batches:
+        odd = np.zeros((len(batch), ODD_BITS), bool)
+        for i, text in enumerate(batch.cast(pa.binary()).to_pylist()):
+            places = (_shingle_set(text, hashes) % np.uint64(ODD_BITS)).astype(np.int64)
+            odd[i] = np.bincount(places, minlength=ODD_BITS) % 2
+        yield _lists(np.packbits(odd, axis=1).view(np.uint64), [ODD_BITS // 64] * len(batch))
+
+
+def least_difference(a: Column, b: Column) -> Column:
+    """A number of shingles that only one of two texts has, at the least, from their odd sketches."""
+    return functools.reduce(operator.add, (F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(ODD_BITS // 64)))
+
+
 @functools.lru_cache(maxsize=32)
 def _shingles(text: bytes) -> frozenset:
     words = text.lower().split()
@@ -157,9 +182,7 @@ def _own_shingles(texts: DataFrame) -> DataFrame:
         hashes = PerWord(xxhash.xxh3_64_intdigest)
         for batch in batches:
             for node, text in zip(batch["node"].to_pylist(), batch["text"].cast(pa.binary()).to_pylist(), strict=True):
-                words = text.lower().split()
-                own = shingle_hashes(np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words)))
-                hashes.trim()
+                own = _shingle_set(text, hashes)
                 yield pa.RecordBatch.from_pydict({"node": np.full(len(own), node), "shingle": own.view(np.int64)})
 
     holders = texts.select("node", "text").mapInArrow(hashed, "node bigint, shingle bigint").groupBy("shingle")
@@ -245,23 +268,26 @@ def distinct_texts(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     parted = shares.groupBy("key").agg(F.max_by("component", F.struct("n", "component")).alias("main"), F.count("*").alias("parts"))
     mixed = named.join(parted.where("parts > 1").select("key", "main"), "key").checkpoint()
     if not mixed.isEmpty():
-        own = _own_shingles(texts.join(mixed.select("node").distinct(), "node")).join(nodes.select("node", "n_shingles"), "node")
+        parted_texts = texts.join(mixed.select("node").distinct(), "node")
+        odd = parted_texts.select("node", F.arrow_udf(_odd_sketch, "array<bigint>")("text").alias("odd"))
+        own = _own_shingles(parted_texts).join(nodes.select("node", "n_shingles"), "node").join(odd, "node")
         keys = mixed.groupBy("node").agg(F.sort_array(F.collect_list("key")).alias("keys"))
         facts = own.withColumn("common", F.col("n_shingles") - F.col("own")).join(signatures, "node").join(keys, "node")
         sized = mixed.join(facts, "node").checkpoint()
         side = [
-            ["node", "component", "n_shingles", "common", "signature", "keys"],
-            ["a", "ca", "na", "ma", "sa", "ka"],
-            ["b", "cb", "nb", "mb", "sb", "kb"],
+            ["node", "component", "n_shingles", "common", "signature", "keys", "odd"],
+            ["a", "ca", "na", "ma", "sa", "ka", "oa"],
+            ["b", "cb", "nb", "mb", "sb", "kb", "ob"],
         ]
         apart = sized.where("component <> main").select("key", "main", *[F.col(c).alias(n) for c, n in zip(side[0], side[1], strict=True)])
         others = sized.select(F.col("key").alias("k"), *[F.col(c).alias(n) for c, n in zip(side[0], side[2], strict=True)])
         # The two can share no more than what each has in common with any text.
         possible = F.expr(f"key = k AND ca <> cb AND 100 * least(ma, mb) >= {percent} * (na + nb - least(ma, mb))")
         close = estimated_similarity(F.col("sa"), F.col("sb")) >= threshold - SLACK
+        alike = (100 + percent) * least_difference(F.col("oa"), F.col("ob")) <= (100 - percent) * (F.col("na") + F.col("nb"))
         # Similar texts share many keys: they meet under the smallest only, and once.
         once = F.expr("(cb = main OR a < b) AND array_intersect(ka, kb)[0] = key")
-        more = confirmed(apart.join(others, possible & close & once)).checkpoint()
+        more = confirmed(apart.join(others, possible & close & alike & once)).checkpoint()
         if not more.isEmpty():
             found = link_components(links.unionByName(more))
 

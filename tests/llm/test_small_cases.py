@@ -7,7 +7,9 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from klinika.llm import jobs, language, mixing, near_texts, near_vectors, page_text, pseudonyms, quality, token_counts, warc
@@ -94,6 +96,28 @@ def test_near_texts_with_odd_rows(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [3, 4, 5, 7, 9]
 
 
+def test_group_of_copies_on_both_sides_of_the_threshold(spark):
+    """Copies changed in few to many words: some are linked to the original, some to other copies only, some to none."""
+    draw = random.Random(11)
+    words = [f"w{k}" for k in range(150)]
+    rows = []
+    for k in range(150):
+        changed = set(draw.sample(range(150), draw.randint(0, 9)))
+        rows.append((k, " ".join(f"x{draw.randint(0, 20)}" if j in changed else w for j, w in enumerate(words))))
+    found = near_texts.near_text_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert Counter(map(tuple, found.collect())) == plain.near_texts(rows)
+
+
+def test_odd_sketches_never_overstate_a_difference(spark):
+    draw = random.Random(12)
+    texts = [" ".join(f"w{draw.randint(0, 30)}" for _ in range(n)) for n in (0, 3, 40, 41, 900, 9000)] + [" ".join(f"w{k}" for k in range(40))]
+    sketches = next(near_texts._odd_sketch(iter([pa.array(texts)]))).to_pylist()
+    pairs = [(a, b) for a in range(len(texts)) for b in range(a)]
+    rows = spark.createDataFrame([(a, b, sketches[a], sketches[b]) for a, b in pairs], "a int, b int, x array<long>, y array<long>")
+    for r in rows.select("a", "b", near_texts.least_difference(F.col("x"), F.col("y")).alias("least")).collect():
+        assert 0 < r.least <= len(plain.shingles(texts[r.a]) ^ plain.shingles(texts[r.b]))
+
+
 def test_near_vectors_with_odd_rows(spark):
     base = np.random.default_rng(3).standard_normal((6, 8))
     rows = [(k, [float(x) for x in base[k % 6] + 0.01 * k], k % 2) for k in range(30)]
