@@ -44,11 +44,21 @@ def is_blank(col: Column) -> Column:
     return col.isNull() | F.regexp_like(col, F.lit(r"(?U)^[\s\x1c-\x1f]*$"))
 
 
+def _month_or_other(month: Column) -> Column:
+    """``month`` if it is a yyyyMM between 1900 and 2099, else 'lain', so partitions stay few whatever the values."""
+    real = F.regexp_like(month, F.lit("^(19|20)[0-9]{2}(0[1-9]|1[0-2])$"))
+    return F.when(F.coalesce(real, F.lit(False)), month).otherwise(F.lit("lain"))
+
+
 def id_month(id_col: Column) -> Column:
     """The yyyyMM inside a registration id ('lain' when there is none).
 
     It never changes for an id, so tables partitioned by it are upserted by
     rewriting only the partitions of the ids involved.
     """
-    m = F.substring(id_col, 4, 6)
-    return F.when(F.coalesce(F.regexp_like(m, F.lit("^[0-9]{6}$")), F.lit(False)), m).otherwise(F.lit("lain"))
+    return _month_or_other(F.substring(id_col, 4, 6))
+
+
+def date_month(day: Column) -> Column:
+    """The yyyyMM of a date ('lain' when it is NULL or centuries off)."""
+    return _month_or_other(F.date_format(day, "yyyyMM"))

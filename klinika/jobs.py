@@ -247,7 +247,7 @@ def dedupe_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per registration id whose rows all agree; conflicting ids go to quarantine."""
     store = warehouse(spark, data_dir, "dedupe_visits")
     with store.transaction() as tx:
-        clean, quarantine = _dedupe.dedupe(_visits(spark, data_dir), "id_pendaftaran", tx.write)
+        clean, quarantine = _dedupe.dedupe(_visits(spark, data_dir), "id_pendaftaran", tx.work)
         tx.write("data_pendaftaran_bersih", clean)
         tx.write("karantina_pendaftaran", quarantine)
     return store.read("data_pendaftaran_bersih")
@@ -257,7 +257,7 @@ def dedupe_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per patient id whose rows all agree; conflicting ids go to quarantine."""
     store = warehouse(spark, data_dir, "dedupe_patients")
     with store.transaction() as tx:
-        clean, quarantine = _dedupe.dedupe(_patients(spark, data_dir), "id_pasien", tx.write)
+        clean, quarantine = _dedupe.dedupe(_patients(spark, data_dir), "id_pasien", tx.work)
         tx.write("data_pasien_bersih", clean)
         tx.write("karantina_pasien", quarantine)
     return store.read("data_pasien_bersih")
@@ -345,7 +345,7 @@ def quarantine_visit_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registration rows failing a validation rule, with their reason codes; clean rows are stored apart."""
     store = warehouse(spark, data_dir, "quarantine_visit_rows")
     with store.transaction() as tx:
-        validated = tx.write("_divalidasi", reports.validate_visits(_visits(spark, data_dir), _patients(spark, data_dir)))
+        validated = tx.work("_divalidasi", reports.validate_visits(_visits(spark, data_dir), _patients(spark, data_dir)))
         clean, quarantine = reports.split_by_reasons(validated)
         tx.write("data_pendaftaran_bersih", clean)
         tx.write("karantina_pendaftaran", quarantine)

@@ -53,7 +53,7 @@ def logged_load(
     itself). When ``run_id`` names a run the store already completed, nothing
     runs and nothing is logged, so a restarted job does not repeat itself.
     """
-    if run_id is not None and run_id in store.completed_runs():
+    if run_id is not None and store.has_completed(run_id):
         return
     try:
         with store.transaction(run_id) as tx:
@@ -120,7 +120,7 @@ def upsert_registrations(tx: Transaction, records: DataFrame) -> DataFrame:
     transaction sees it.
     """
     name = "data_pendaftaran"
-    staged = tx.write("_catatan_terpilih", records.withColumn(REG_PART, id_month(F.col("id_pendaftaran"))))
+    staged = tx.work("_catatan_terpilih", records.withColumn(REG_PART, id_month(F.col("id_pendaftaran"))))
     months = sorted(r[0] for r in staged.select(REG_PART).distinct().collect())
     if tx.store.is_partitioned(name):
         current = tx.read_partitions(name, months, VISIT_SCHEMA)
@@ -134,7 +134,7 @@ def upsert_registrations(tx: Transaction, records: DataFrame) -> DataFrame:
 def staged_ingest(tx: Transaction, kind: str) -> tuple[DataFrame, DataFrame]:
     """Parse the received files once, stage the validated records, and split them."""
     files = tx.read(f"berkas_{kind}")
-    records = tx.write(f"_catatan_{kind}", json_files.records_of(files, kind))
+    records = tx.work(f"_catatan_{kind}", json_files.records_of(files, kind))
     return json_files.split_records(records, json_files.broken_files(files), kind)
 
 
@@ -238,7 +238,7 @@ def incremental_mart_update(store: TableStore, run_id: str | None = None) -> Dat
         patients = tx.write(
             "data_pasien", upsert(tx.read("data_pasien").select(*PATIENT_COLUMNS), patient_records, "id_pasien")
         )
-        affected = tx.write("_terdampak", flagged(visits).where(~untouched).select(*VISIT_COLUMNS))
+        affected = tx.work("_terdampak", flagged(visits).where(~untouched).select(*VISIT_COLUMNS))
         # Months whose mart partitions change: those of touched registrations (old
         # or new version) and of registrations of touched patients.
         def months_of(df: DataFrame) -> DataFrame:

@@ -1,9 +1,8 @@
 """Streaming ingestion of received registration files.
 
 The source is a folder into which received files arrive as Parquet files of
-``(nama_berkas, diterima_pada, isi)`` rows (or raw JSON files, see
-:func:`raw_files_stream`). Each micro-batch is parsed with the same
-expressions as the batch ingestion.
+``(nama_berkas, diterima_pada, isi)`` rows. Each micro-batch is parsed with
+the same expressions as the batch ingestion.
 
 Sinks write through :class:`~klinika.sources.store.TableStore`
 transactions inside ``foreachBatch``. The micro-batch id is recorded in the
@@ -19,12 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from klinika.functions.keys import id_month
+from klinika.functions.keys import date_month, id_month
 from klinika.operators.merge import RECEIPT_ORDER, winners_with_receipt
 from klinika.plans import files as file_jobs
 from klinika.plans.mart import build_mart
 from klinika.schemas import FILE_SCHEMA, VISIT_COLUMNS, VISIT_SCHEMA
-from klinika.sources import json_files
 from klinika.sources.store import TableStore
 
 
@@ -38,23 +36,10 @@ def received_files_stream(
     return reader.parquet(folder)
 
 
-def raw_files_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream of file rows from raw JSON files; the file time is the receipt time."""
-    reader = spark.readStream.format("binaryFile").option("pathGlobFilter", "*.json")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.load(folder).select(
-        F.element_at(F.split("path", "/"), -1).alias("nama_berkas"),
-        F.col("modificationTime").cast("timestamp_ntz").alias("diterima_pada"),
-        F.decode("content", "UTF-8").alias("isi"),
-    )
-
-
-def _start(stream: DataFrame, store: TableStore, name: str, handler, available_now: bool, output_mode: str = "append") -> StreamingQuery:
+def _start(stream: DataFrame, store: TableStore, name: str, handler, available_now: bool) -> StreamingQuery:
     writer = (
         stream.writeStream.queryName(f"{name}_{abs(hash(store.root)) % 10**8}")
         .option("checkpointLocation", f"{store.root}/_checkpoints/{name}")
-        .outputMode(output_mode)
         .foreachBatch(handler)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
@@ -88,13 +73,13 @@ def merge_visit_file_batch(store: TableStore, batch: DataFrame, run_id: str | No
     holding an older record than one already applied cannot overwrite it:
     the result does not depend on how files fall into batches.
     """
-    if run_id is not None and run_id in store.completed_runs():
+    if run_id is not None and store.has_completed(run_id):
         return
     accepted, quarantine = file_jobs.ingest_visit_files(batch)
     batch_winners = winners_with_receipt(accepted, "id_pendaftaran", VISIT_COLUMNS)
     with store.transaction(run_id) as tx:
         tx.append("karantina_pendaftaran", quarantine)
-        fresh = tx.write("_baru", batch_winners.withColumn(PART, id_month(F.col("id_pendaftaran"))))
+        fresh = tx.work("_baru", batch_winners.withColumn(PART, id_month(F.col("id_pendaftaran"))))
         touched = [r[0] for r in fresh.select(PART).distinct().collect()]
         if store.is_partitioned("data_pendaftaran"):
             table = tx.read_partitions("data_pendaftaran", touched, VISIT_SCHEMA)
@@ -145,7 +130,7 @@ def stream_enriched_visits(
 
     def handler(batch: DataFrame, batch_id: int) -> None:
         run_id = _batch_run_id(name, batch_id)
-        if run_id in store.completed_runs():
+        if store.has_completed(run_id):
             return
         accepted, quarantine = file_jobs.ingest_visit_files(batch)
         rows = build_mart(accepted, patients, symptom_lookup, medicine_lookup, carry=("nama_berkas", "urutan"))
@@ -156,45 +141,50 @@ def stream_enriched_visits(
     return _start(files, store, name, handler, available_now)
 
 
-def clinic_day_counts(files: DataFrame, max_late_days: int = 7) -> DataFrame:
-    """Streaming distinct registrations per visit day and clinic, ignoring late records.
+COUNTED = "_pendaftaran_tepat_waktu"
+ON_TIME_SCHEMA = T.StructType([f for f in VISIT_SCHEMA.fields if f.name in ("tanggal_pendaftaran", "poli_tujuan", "id_pendaftaran")])
+
+
+def on_time_registrations(files: DataFrame, max_late_days: int = 7) -> DataFrame:
+    """Distinct (day, clinic, registration) of accepted records that weren't late.
 
     A record is late when its file arrived more than ``max_late_days`` days
-    after its visit date. Re-sent records are removed by streaming
-    deduplication on (day, clinic, id), whose state lives in the stream's
-    state store, partitioned like any shuffle.
+    after its visit date.
     """
-    keys, schema = json_files._kind_spec("pendaftaran")
-    records = json_files.explode_records(json_files.parse_files(files), keys, schema)
-    on_time = records.where(
-        F.col("alasan").isNull()
-        & F.col("tanggal_pendaftaran").isNotNull()
-        & F.col("poli_tujuan").isNotNull()
-        & (F.datediff(F.to_date("diterima_pada"), F.col("tanggal_pendaftaran")) <= max_late_days)
-    )
-    distinct = on_time.select("tanggal_pendaftaran", "poli_tujuan", "id_pendaftaran").dropDuplicates()
-    return distinct.groupBy("tanggal_pendaftaran", "poli_tujuan").agg(F.count(F.lit(1)).cast("long").alias("kunjungan"))
+    records, _ = file_jobs.ingest_visit_files(files)
+    on_time = F.date_diff(F.to_date("diterima_pada"), "tanggal_pendaftaran") <= max_late_days
+    return records.where(on_time & F.col("poli_tujuan").isNotNull()).select(*ON_TIME_SCHEMA.fieldNames()).distinct()
+
+
+def count_visit_file_batch(store: TableStore, batch: DataFrame, run_id: str | None = None) -> None:
+    """Add one batch of received files to the stored counts per visit day and clinic.
+
+    The registrations counted so far are stored by visit month, so a record
+    that is sent again adds nothing however late, and a batch reads and
+    rewrites only the months that it touches.
+    """
+    if run_id is not None and store.has_completed(run_id):
+        return
+    month = date_month(F.col("tanggal_pendaftaran"))
+    with store.transaction(run_id) as tx:
+        fresh = tx.work("_tepat_waktu", on_time_registrations(batch))
+        months = sorted(r[0] for r in fresh.select(month).distinct().collect())
+        known = tx.read_partitions(COUNTED, months, ON_TIME_SCHEMA)
+        tx.write_partitions(COUNTED, known.unionByName(fresh).distinct().withColumn(PART, month), PART)
+        counts = (
+            tx.read_partitions(COUNTED, months, ON_TIME_SCHEMA)
+            .groupBy("tanggal_pendaftaran", "poli_tujuan")
+            .agg(F.count(F.lit(1)).cast("long").alias("kunjungan"))
+        )
+        tx.write_partitions("kunjungan_poli_harian", counts.withColumn(PART, month), PART)
 
 
 def stream_clinic_day_counts(
     files: DataFrame, store: TableStore, name: str = "stream_clinic_day_counts", available_now: bool = True
 ) -> StreamingQuery:
-    """Keep the stored per-day, per-clinic counts current from the file stream.
-
-    Runs in update mode: each batch carries the new totals of the groups it
-    changed, which replace those groups in the stored table.
-    """
+    """Keep the stored counts per visit day and clinic current from the file stream."""
 
     def handler(batch: DataFrame, batch_id: int) -> None:
-        run_id = _batch_run_id(name, batch_id)
-        if run_id in store.completed_runs():
-            return
-        with store.transaction(run_id) as tx:
-            keys = ["tanggal_pendaftaran", "poli_tujuan"]
-            if store.has("kunjungan_poli_harian"):
-                old = tx.read("kunjungan_poli_harian").join(batch.select(*keys), keys, "left_anti")
-                tx.write("kunjungan_poli_harian", old.unionByName(batch))
-            else:
-                tx.write("kunjungan_poli_harian", batch)
-
-    return _start(clinic_day_counts(files), store, name, handler, available_now, output_mode="update")
+        count_visit_file_batch(store, batch, _batch_run_id(name, batch_id))
+
+    return _start(files, store, name, handler, available_now)

@@ -1,6 +1,9 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from klinika.functions.keys import date_month, id_month
 from klinika.plans import refresh
 from klinika.plans.mart import build_mart
 from klinika.sources.store import TableStore
@@ -157,3 +160,29 @@ def test_privacy_gate_blocks_unmasked_mart(spark, scratch, small_dir):
     assert bag(store.read("data_mart").collect()) == before
     last = store.read("etl_logs").orderBy(F.col("id_result").desc()).first()
     assert store.read("etl_logs").count() == logs + 1 and last.status == "FAILED"
+
+
+def test_working_tables_are_private_and_removed(spark, scratch):
+    store = TableStore(spark, scratch)
+    with store.transaction("r1") as tx:
+        tx.write("hasil", tx.work("_antara", spark.range(5)).where("id > 2"))
+        folder = tx.working["_antara"]
+    assert store.tables() == ["hasil"] and store.read("hasil").count() == 2
+    assert not os.path.exists(f"{scratch}/{folder}")
+
+
+def test_run_list_keeps_the_last_of_numbered_runs(spark, scratch):
+    store = TableStore(spark, scratch)
+    for run in ("arus:0", "harian", "arus:1", "lain:7", "arus:10"):
+        store.commit({}, run)
+    assert store.completed_runs() == ["harian", "lain:7", "arus:10"]
+    assert all(map(store.has_completed, ("arus:0", "arus:9", "arus:10", "harian", "lain:7")))
+    assert not any(map(store.has_completed, ("arus:11", "lain:8", "mingguan", "baru:0")))
+
+
+def test_only_real_months_become_partitions(spark):
+    ids = ["REG20240305001", "REG20241305001", "REG99990105001", "REG2024", "x", None]
+    found = spark.createDataFrame([(i,) for i in ids], "i string").select(id_month(F.col("i"))).collect()
+    assert [r[0] for r in found] == ["202403", "lain", "lain", "lain", "lain", "lain"]
+    days = spark.sql("SELECT explode(array(DATE'2024-12-31', DATE'0024-12-31', NULL)) AS d").select(date_month(F.col("d")))
+    assert [r[0] for r in days.collect()] == ["202412", "lain", "lain"]

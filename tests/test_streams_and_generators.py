@@ -155,3 +155,26 @@ def test_stream_batch_rewrites_only_touched_partitions(spark, scratch, small_dir
     assert [p for p in after if after[p] != before[p]] == ["202403"]
     rows = store.read("data_pendaftaran").where(F.col("id_pendaftaran") == "REG20240305999999").collect()
     assert len(rows) == 1 and rows[0].id_pasien == "P001"
+
+
+def test_day_counts_over_batches(spark, scratch):
+    """Made-up files: a record sent again in a later batch adds nothing, and other months' files stay as they are."""
+    from klinika.schemas import FILE_SCHEMA
+
+    store = TableStore(spark, scratch)
+
+    def batch(run, *records):
+        text = ",".join(
+            f'{{"Pendaftaran ID": "{i}", "Pasien ID": "P001", "Poli Tujuan": "Gigi", "Tanggal Pendaftaran": "{d}"}}' for i, d in records
+        )
+        files = spark.createDataFrame([(f"{run}.json", None, f"[{text}]")], FILE_SCHEMA)
+        visit_stream.count_visit_file_batch(store, files.withColumn("diterima_pada", F.to_timestamp_ntz(F.lit("2024-04-02 00:00:00"))), run)
+        return {str(r.tanggal_pendaftaran): r.kunjungan for r in store.read("kunjungan_poli_harian").collect()}
+
+    first, second, late = ("REG20240330001", "2024-03-30"), ("REG20240401001", "2024-04-01"), ("REG20240301001", "2024-03-01")
+    assert batch("uji:0", late) == {}
+    assert batch("uji:1", first, second, late) == {"2024-03-30": 1, "2024-04-01": 1}
+    march = store.paths_of("kunjungan_poli_harian", ["202403"])
+    assert batch("uji:2", second, ("REG20240401002", "2024-04-01")) == {"2024-03-30": 1, "2024-04-01": 2}
+    assert store.paths_of("kunjungan_poli_harian", ["202403"]) == march
+    assert batch("uji:2", ("REG20240401003", "2024-04-01")) == {"2024-03-30": 1, "2024-04-01": 2}
