@@ -5,14 +5,18 @@ compared, and every vector keeps its nearest ones. The first graph comes from
 several sortings of the vectors by signs of random projections, in which close
 vectors tend to stand near each other; runs of the sorted rows are compared.
 
-A list whose last neighbour is still a link is saturated: there may be more
-links than it can hold. Such lists are enlarged to the whole group that links
-connect, and the group's vectors are compared in blocks of bounded size, which
-different tasks do.
+Whatever is compared, enough links are kept to connect all that its links
+connect, even if a list has no room for them. A list whose last neighbour is
+still a link is saturated: there may be more links than it can hold. The vectors
+with such lists descend again with new lists, which hold only vectors outside
+the group that links connect so far, until no list is saturated. Each time the
+groups of these vectors at least halve in number. Links inside a group are
+counted by comparing its vectors in blocks of bounded size, which different
+tasks do.
 
 Recall is audited: a sample of vectors is compared with all rows in one scan.
-While too many of their links lead out of the groups found, the lists are
-doubled and the descent goes on from the links that the audit found.
+While too large a share of an average vector's links leads out of the groups
+found, the lists are doubled and all vectors descend again.
 
 Equal vectors count as one, with their number. Vectors are compared only within
 a label, and links are confirmed in double precision.
@@ -43,6 +47,7 @@ RECALL = 0.99
 SETTLED = 0.02
 
 _EDGE = "a bigint, b bigint, near double"
+_FOUND = f"{_EDGE}, ties boolean"
 
 
 def _unit(column: pa.Array) -> np.ndarray:
@@ -58,13 +63,33 @@ def _edges(a: np.ndarray, b: np.ndarray, near: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pydict({"a": a, "b": b, "near": near})
 
 
-def _nearest(ids: np.ndarray, near: np.ndarray, most: int) -> pa.RecordBatch:
-    """The ``most`` nearest others of each row of a similarity matrix."""
-    np.fill_diagonal(near, -2.0)
+def _spanning(hit: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of links that connect all rows that the links in ``hit`` connect."""
+    ends, left = [], hit.any(axis=1)
+    for first in np.nonzero(left)[0].tolist():
+        stack = [first] if left[first] else []
+        left[first] = False
+        while stack:
+            row = stack.pop()
+            new = np.nonzero(hit[row] & left)[0]
+            left[new] = False
+            ends += [(row, k) for k in new.tolist()]
+            stack += new.tolist()
+    a, b = np.array(ends, np.int64).reshape(-1, 2).T
+    return a, b
+
+
+def _nearest(ids: np.ndarray, parts: np.ndarray, near: np.ndarray, most: int, least: float) -> pa.RecordBatch:
+    """The ``most`` nearest rows of other groups for each row of a similarity matrix, and links that tie groups together."""
+    near[parts[:, None] == parts] = -2.0
     k = min(most, len(ids) - 1)
     best = np.argpartition(-near, k - 1, axis=1)[:, :k] if k < len(ids) - 1 else np.argsort(-near, axis=1)[:, :k]
-    rows = np.repeat(np.arange(len(ids)), k)
-    return _edges(ids[rows], ids[best.ravel()], near[rows, best.ravel()])
+    a, b = np.repeat(np.arange(len(ids)), k), best.ravel()
+    other = near[a, b] > -2.0
+    tied = _spanning(near >= least)
+    a, b = np.concatenate([a[other], tied[0]]), np.concatenate([b[other], tied[1]])
+    ties = np.arange(len(a)) >= other.sum()
+    return pa.RecordBatch.from_pydict({"a": ids[a], "b": ids[b], "near": near[a, b], "ties": ties})
 
 
 def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
@@ -86,61 +111,70 @@ def _groups(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[pa.Table]:
 
 
 def _best(edges: DataFrame, most: int) -> DataFrame:
-    """Each vector's nearest ones among the edges found."""
+    """Each vector's nearest ones among the edges found, by ``place``, and every edge that ties groups together."""
     order = W.partitionBy("a").orderBy(F.col("near").desc(), "b")
-    pairs = edges.groupBy("a", "b").agg(F.max("near").alias("near"))
-    return pairs.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= most).drop("_n")
+    pairs = edges.groupBy("a", "b").agg(F.max("near").alias("near"), F.max("ties").alias("ties"))
+    return pairs.withColumn("place", F.row_number().over(order)).where((F.col("place") <= most) | F.col("ties"))
 
 
-def first_graph(nodes: DataFrame, most: int) -> DataFrame:
-    """Neighbours found in runs of the vectors sorted by signs of random projections."""
+def first_graph(nodes: DataFrame, most: int, least: float, turn: int) -> DataFrame:
+    """Neighbours found in runs of the vectors sorted by signs of random projections, which are new ones each turn."""
 
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = _unit(batch["vec"])
             for sorting in range(SORTINGS):
-                signs = rows @ np.random.default_rng(sorting).standard_normal((rows.shape[1], SIGNS)) > 0
+                signs = rows @ np.random.default_rng(turn * SORTINGS + sorting).standard_normal((rows.shape[1], SIGNS)) > 0
                 code = signs @ (1 << np.arange(SIGNS - 1, -1, -1, dtype=np.int64))
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.full(len(rows), sorting, np.int32)), batch["label"], pa.array(code), batch["node"], batch["vec"]],
-                    ["sorting", "label", "code", "node", "vec"],
+                    [pa.array(np.full(len(rows), sorting, np.int32)), batch["label"], pa.array(code), batch["node"], batch["part"], batch["vec"]],
+                    ["sorting", "label", "code", "node", "part", "vec"],
                 )
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, 2):
-            ids, rows = table["node"].to_numpy(), _unit(table["vec"].combine_chunks())
+            ids, parts, rows = table["node"].to_numpy(), table["part"].to_numpy(), _unit(table["vec"].combine_chunks())
             for low in range(0, max(1, len(ids) - RUN), RUN):
-                part = slice(low, low + 2 * RUN)
-                if len(ids[part]) > 1:
-                    yield _nearest(ids[part], rows[part] @ rows[part].T, most)
+                run = slice(low, low + 2 * RUN)
+                if len(ids[run]) > 1:
+                    yield _nearest(ids[run], parts[run], rows[run] @ rows[run].T, most, least)
 
-    parts = shuffle_partitions(nodes.sparkSession)
-    coded = nodes.select("label", "node", "vec").mapInArrow(
-        signed, f"sorting int, label {dict(nodes.dtypes)['label']}, code bigint, node bigint, vec {dict(nodes.dtypes)['vec']}"
+    tasks = shuffle_partitions(nodes.sparkSession)
+    coded = nodes.select("label", "node", "part", "vec").mapInArrow(
+        signed, f"sorting int, label {dict(nodes.dtypes)['label']}, code bigint, node bigint, part bigint, vec {dict(nodes.dtypes)['vec']}"
     )
-    runs = coded.repartitionByRange(parts, "sorting", "label", "code", "node").sortWithinPartitions("sorting", "label", "code", "node")
-    return _best(runs.mapInArrow(compared, _EDGE), most)
+    runs = coded.repartitionByRange(tasks, "sorting", "label", "code", "node").sortWithinPartitions("sorting", "label", "code", "node")
+    return _best(runs.mapInArrow(compared, _FOUND), most)
 
 
-def descend(nodes: DataFrame, graph: DataFrame, most: int) -> DataFrame:
-    """One round: vectors that share a neighbour, in either direction, are compared."""
-    back = graph.select(F.col("b").alias("a"), F.col("a").alias("b"), "near")
-    around = graph.unionByName(_best(back, most)).select("a", "b").unionByName(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")))
-    meeting = around.distinct().join(nodes.select(F.col("node").alias("b"), "vec"), "b").select("a", "b", "vec")
+def descend(nodes: DataFrame, graph: DataFrame, inner: DataFrame, most: int, least: float) -> DataFrame:
+    """One round: vectors that share a neighbour, in either direction, are compared unless they are in one group.
+
+    ``inner`` has neighbours inside the groups, which only lead to others.
+    """
+    lists = graph.where(F.col("place") <= most).select("a", "b", "near").unionByName(inner)
+    back = lists.select(F.col("b").alias("a"), F.col("a").alias("b"), "near", F.lit(False).alias("ties"))
+    around = lists.select("a", "b").unionByName(_best(back, most).select("a", "b")).unionByName(nodes.select(F.col("node").alias("a"), F.col("node").alias("b")))
+    meeting = around.distinct().join(nodes.select(F.col("node").alias("b"), "part", "vec"), "b").select("a", "b", "part", "vec")
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _groups(batches, 1):
             if len(table) > 1:
                 rows = _unit(table["vec"].combine_chunks())
-                yield _nearest(table["b"].to_numpy(), rows @ rows.T, most)
+                yield _nearest(table["b"].to_numpy(), table["part"].to_numpy(), rows @ rows.T, most, least)
+
+    met = meeting.repartition(shuffle_partitions(nodes.sparkSession), "a").sortWithinPartitions("a").mapInArrow(compared, _FOUND)
+    return _best(graph.drop("place").unionByName(met), most)
 
-    met = meeting.repartition(shuffle_partitions(nodes.sparkSession), "a").sortWithinPartitions("a").mapInArrow(compared, _EDGE)
-    return _best(graph.unionByName(met), most)
+
+def _named(nodes: DataFrame, groups: DataFrame) -> DataFrame:
+    """Vectors with their group as ``part``; without links each is its own."""
+    return nodes.join(groups, "node", "left").select("node", "label", "vec", F.coalesce("component", "node").alias("part"))
 
 
 def _audit(nodes: DataFrame, groups: DataFrame, least: float) -> tuple[float, DataFrame]:
-    """Share of a sample's links that stay inside the groups, and those that don't."""
-    named = nodes.join(groups, "node", "left").select("node", "label", "vec", F.coalesce("component", "node").alias("component"))
+    """Share of a vector's links that stay inside the groups, as a mean over a sample's vectors with links, and those that don't."""
+    named = _named(nodes, groups).withColumnRenamed("part", "component")
     few = named.orderBy(F.xxhash64("node")).limit(AUDITED).toArrow()
     if not len(few):
         return 1.0, nodes.sparkSession.createDataFrame([], _EDGE)
@@ -157,11 +191,12 @@ def _audit(nodes: DataFrame, groups: DataFrame, least: float) -> tuple[float, Da
             out = hit & (asked[2][:, None] != component)
             q, r = np.nonzero(out)
             yield _edges(asked[0][q], node[r], near[q, r])
-            yield _edges(np.array([-1]), np.array([int(hit.sum())]), np.array([0.0]))
+            yield _edges(asked[0], np.full(len(own), -1), hit.sum(axis=1).astype(float))
 
     rows = named.mapInArrow(found, _EDGE).checkpoint()
-    every, lost = rows.agg(F.sum(F.when(F.col("a") < 0, F.col("b"))), F.count(F.when(F.col("a") >= 0, 1))).first()
-    return 1 - lost / max(1, every or 0), rows.where("a >= 0")
+    counts = rows.groupBy("a").agg(F.sum(F.when(F.col("b") < 0, F.col("near"))).alias("every"), F.count(F.when(F.col("b") >= 0, 1)).alias("lost"))
+    recall = counts.where("every > 0").agg(F.avg(1 - F.col("lost") / F.col("every"))).first()[0]
+    return 1.0 if recall is None else recall, rows.where("b >= 0")
 
 
 def _count_links(nodes: DataFrame, groups: DataFrame, least: float) -> DataFrame:
@@ -208,26 +243,33 @@ def near_vector_groups(vectors: DataFrame, vec_id: str = "vec_id", vec: str = "e
         .select(F.monotonically_increasing_id().alias("node"), "*")
         .checkpoint()
     )
-    places = nodes.count()
-    most, found = NEIGHBOURS, None
-    graph = first_graph(nodes, most).checkpoint()
+    most, turn = NEIGHBOURS, 0
+    active = nodes.withColumn("part", F.col("node"))
+    links = inner = spark.createDataFrame([], _EDGE)
     while True:
+        places = active.count()
+        graph = first_graph(active, most, least, turn).checkpoint()
         while True:
-            after = descend(nodes, graph, most).checkpoint()
-            new = after.join(graph, ["a", "b"], "left_anti").count()
+            after = descend(active, graph, inner, most, least).checkpoint()
+            new = after.where(F.col("place") <= most).join(graph, ["a", "b"], "left_anti").count()
             graph = after
             if new <= SETTLED * places * most:
                 break
-        links = graph.where(F.col("near") >= least)
-        links = links if found is None else links.unionByName(found)
+        linked = graph.where(F.col("near") >= least)
+        links = links.unionByName(linked.select("a", "b", "near"))
         groups = link_components(links).checkpoint()
-        recall, lost = _audit(nodes, groups, least)
-        if recall >= RECALL:
-            break
-        found = lost if found is None else found.unionByName(lost)
-        graph, most = graph.unionByName(lost), 2 * most
-    groups = link_components(links.select("a", "b").unionByName(lost.select("a", "b"))) if recall < 1 else groups
-    groups = groups.checkpoint()
+        inner = inner.unionByName(linked.where(F.col("place") <= most).select("a", "b", "near"))
+        saturated = linked.where(F.col("place") == most).select(F.col("a").alias("node"))
+        active = _named(nodes.join(saturated, "node", "left_semi"), groups).checkpoint()
+        if active.isEmpty():
+            recall, lost = _audit(nodes, groups, least)
+            links = links.unionByName(lost)
+            if recall >= RECALL:
+                break
+            inner, most = inner.unionByName(lost), 2 * most
+            active = _named(nodes, groups).checkpoint()
+        turn += 1
+    groups = link_components(links).checkpoint() if recall < 1 else groups
 
     named = (
         nodes.select("node", "key", "first_id", "n")

@@ -129,6 +129,21 @@ def test_near_vectors_with_odd_rows(spark):
     assert near_vectors.near_vector_groups(vectors.limit(0)).isEmpty()
 
 
+def test_tight_clusters_linked_to_each_other(spark, monkeypatch):
+    """Every vector has more near ones in its own cluster than a list holds, and links to the whole other cluster of its label."""
+    monkeypatch.setattr(near_vectors, "AUDITED", 0)
+    draw = np.random.default_rng(4)
+    sizes = {0: 24, 1: 400}
+    rows = []
+    for label, size in sizes.items():
+        for k in range(size):
+            centre = np.eye(64)[0] + (0.0872 if k % 2 else -0.0872) * np.eye(64)[1]
+            rows.append((1000 * label + k, (centre + 0.002 * draw.standard_normal(64)).tolist(), label))
+    found = near_vectors.near_vector_groups(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    want = Counter((i, sizes[label] - 1, 1000 * label, i == 1000 * label) for i, _, label in rows)
+    assert Counter(map(tuple, found.collect())) == want
+
+
 def test_cascade_gives_the_same_verdict_in_any_order(spark):
     docs = spark.createDataFrame([("a b c",), ("### ### ###",), (None,), ("A B C D",)], "text string")
     rules = quality.style_rules({name: measure("text") for name, measure in quality.MEASURES.items()})
