@@ -5,10 +5,13 @@ reduced by the share of characters that stand in links. Articles are nodes
 whose children are dense, so the node with the largest sum of its children's
 densities is the main part. The lowest density on the way from the body to
 that node is the threshold: parts beside it that are as dense, and not mostly
-links, belong to the text as well.
+links, belong to the text as well. So do titles and sections with short
+paragraphs around it, wherever most text beside it isn't links.
 
 Menus, forms, scripts, notices, adverts and reader comments are left out by
-their tags, roles and class names before densities are computed.
+their tags, roles and class names before densities are computed. Names also
+describe layouts (``has-sidebar``), and some pages stand in one form as a whole.
+So a form or a name doesn't rule out a part that must hold the article.
 """
 
 from __future__ import annotations
@@ -42,15 +45,18 @@ NOISE = frozenset(
     "modal overlay newsletter subscribe subscription signup login share sharing social related recommended recommendations "
     "comment comments respond disqus pagination pager skip search complementary contentinfo".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: An article or main element with so many characters is taken for the page's article.
+ARTICLE = 500
 _SPACE = re.compile(r"\s+")
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parts", "noise", "chars", "tags", "linked", "density", "total")
+    __slots__ = ("tag", "parts", "noise", "doubtful", "chars", "tags", "linked", "density", "total", "plain", "article")
 
-    def __init__(self, tag: str, noise: bool = False) -> None:
-        self.tag, self.noise = tag, noise
+    def __init__(self, tag: str, noise: bool = False, doubtful: bool = False) -> None:
+        self.tag, self.noise, self.doubtful = tag, noise, doubtful
         self.parts: list[Node | str] = []
 
 
@@ -68,16 +74,17 @@ class _Tree(HTMLParser):
             if self.open[k].tag in fences:
                 return
 
-    def _noisy(self, tag: str, attrs: list) -> bool:
-        if tag in DROPPED or tag == "header" and not any(n.tag in ("article", "main") for n in self.open):
+    def _noisy(self, tag: str, named: dict) -> bool:
+        if tag in DROPPED and tag != "form" or tag == "header" and not any(n.tag in ("article", "main") for n in self.open):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
-        named = dict(attrs)
-        if "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", ""):
-            return True
+        return "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
+
+    def _doubtful(self, tag: str, named: dict) -> bool:
+        """Whether it is a form or has a name that parts without article text have."""
         names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-        return any(x.lower() in NOISE for x in _NAMES.findall(names))
+        return tag == "form" or tag not in ("html", "body") and any(x.lower() in NOISE for x in _NAMES.findall(names))
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body") and any(n.tag == tag for n in self.open[1:]):
@@ -86,7 +93,8 @@ class _Tree(HTMLParser):
             self._close({"p"}, FENCES)
         if tag in ENDS:
             self._close(ENDS[tag], FENCES - ENDS[tag])
-        node = Node(tag, self._noisy(tag, attrs))
+        named = dict(attrs)
+        node = Node(tag, self._noisy(tag, named), self._doubtful(tag, named))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -120,8 +128,41 @@ def _measure(root: Node) -> list[Node]:
     return order
 
 
+def _judge_doubtful(root: Node) -> None:
+    """Mark forms and parts with doubtful names as noise unless they hold the article or, where none is marked up, most of the text."""
+    order = _measure(root)
+    for node in reversed(order):
+        inner = [p for p in node.parts if isinstance(p, Node)]
+        # Text outside links and doubtful parts, and the most of it that an article inside has.
+        own = node.chars - sum(p.chars for p in inner)
+        node.plain = 0 if node.tag == "a" else own + sum(p.plain for p in inner if not p.doubtful or p.tag in ("article", "main"))
+        node.article = max((p.article for p in inner), default=0)
+        if node.tag in ("article", "main") and not node.doubtful:
+            node.article = max(node.article, node.plain)
+    for node in order:
+        if node.doubtful and node.tag not in ("article", "main"):
+            most = 2 * (node.chars - node.linked) > root.chars - root.linked and root.article < ARTICLE
+            node.noise = not (most or 2 * node.article > root.article)
+
+
+def _around(path: list[Node]) -> Node:
+    """The highest node on the way to the last one where most text beside the way isn't links; lists of links there are dropped."""
+    top, links = path[-1], []
+    for node, below in zip(path[-2::-1], path[:0:-1], strict=True):
+        beside = [p for p in node.parts if isinstance(p, Node) and p is not below]
+        linked = sum(p.linked for p in beside if p.tag not in HEADINGS)
+        links.append((node, {id(p) for p in beside if p.tag in BLOCKS - HEADINGS and 3 * p.linked >= p.chars > 0}))
+        if 3 * linked < node.chars - below.chars:
+            top = node
+            for above, dropped in links:
+                above.parts = [p for p in above.parts if id(p) not in dropped]
+            links = []
+    return top
+
+
 def _main_parts(root: Node) -> set[int]:
-    """The nodes that hold the main text, none inside another."""
+    """The nodes that hold the main text."""
+    _judge_doubtful(root)
     order = _measure(root)
     body = next((n for n in order if n.tag == "body"), root)
     best = max(order, key=lambda n: n.total)
@@ -142,7 +183,7 @@ def _main_parts(root: Node) -> set[int]:
         if isinstance(p, Node) and p is not below and p.density >= least > 0 and 3 * p.linked < p.chars
     }
     # A title or a lone text directly in an article belongs to it even if one long section outweighs the rest.
-    top = next((n for n in path if n.tag in ("article", "main")), best)
+    top = next((n for n in path if n.tag in ("article", "main")), None) or _around(path)
     return beside | {id(top)}
 
 

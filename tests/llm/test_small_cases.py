@@ -84,6 +84,28 @@ def test_main_text_of_a_page():
     assert page_text.main_text(None) == page_text.main_text("<p></p>") == ""
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content-sidebar-wrap'", "div id=page class=no-comments", "form action=/"])
+@pytest.mark.parametrize("inner", ["main", "article", "div"])
+def test_article_inside_a_part_named_like_a_menu(wrapper, inner):
+    text = "A paragraph of the article, long enough to be dense. " * 5
+    comments = "<div id=comments><article class=comment><p>A reader's comment.</p></article></div>"
+    page = f"<body><div class=menu>Menu</div><{wrapper}><{inner}><p>{text}</p><p>{text}</p></{inner}>{comments}<form>Search</form></{wrapper.split()[0]}></body>"
+    assert page_text.main_text(page) == f"{text.strip()}\n\n{text.strip()}"
+
+
+def test_long_comments_do_not_replace_the_article():
+    page = f"<body><article><p>{'text ' * 200}</p></article><div id=comments>{'<p>' + 'comment ' * 200 + '</p>'}</div></body>"
+    assert page_text.main_text(page) == ("text " * 200).strip()
+
+
+def test_titles_and_sections_of_a_page_built_of_divs():
+    title, long, short = "A title of some thirty letters", "l" * 600, "s" * 200
+    sections = "".join(f"<div>{f'<p>{text}</p>' * 5}</div>" for text in (long, short))
+    links = "<div><a href=/a>Another page</a> <a href=/b>One more page</a></div>"
+    page = f"<body>{links}<div><h1><a href=/>{title}</a></h1>{links}{sections}</div></body>"
+    assert page_text.main_text(page).split("\n\n") == [title, *[long] * 5, *[short] * 5]
+
+
 def test_near_texts_with_odd_rows(spark):
     words = [f"w{k}" for k in range(60)]
     changed = [" ".join(words[:k] + ["other"] + words[k + 1 :]) for k in range(8, 50, 6)]
