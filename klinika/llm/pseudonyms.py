@@ -30,7 +30,7 @@ FORMS = {
     "email": r"[A-Za-z0-9_%+\-][A-Za-z0-9._%+\-]*@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
     "secret": r"(?<![\w\-])[A-Za-z0-9_\-]{24,}(?![\w\-])",
-    "date": r"(?<![\w.\-/])(?:\d{4}(?P<s>[\-/.])\d{1,2}(?P=s)\d{1,2}|\d{1,2}(?P<z>[\-/.])\d{1,2}(?P=z)\d{4})(?![\w\-/]|\.\d)",
+    "date": r"(?<![\w.\-/])(?:\d{4}(?P<s>[\-/.])\d{1,2}(?P=s)\d{1,2}|\d{1,2}(?P<z>[\-/.])\d{1,2}(?P=z)\d{4})(?!(?![Tt]\d{2})[\w\-/]|\.\d)",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "social": r"(?<![\w\-])\d{3}-\d{2}-\d{4}(?![\w\-])",
     "card": r"(?<![\w\-+])\d(?:[ \-]?\d){12,18}(?![\w\-])",
@@ -38,6 +38,8 @@ FORMS = {
     r"|(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4})(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{form})" for kind, form in FORMS.items()))
+#: Forms whose patterns may run on into digits that follow a value, such as a card's expiry month.
+_GROUPED = {kind: re.compile(FORMS[kind]) for kind in ("iban", "card", "phone")}
 _MAYBE = re.compile(r"[0-9@]")
 
 
@@ -178,20 +180,35 @@ class Pseudonyms:
         """The text with pseudonyms, and the number of values replaced."""
         if not _MAYBE.search(text):
             return text, 0
-        n = 0
-
-        def new(match: re.Match) -> str:
-            nonlocal n
-            kinds = [match.lastgroup] if match.lastgroup in FORMS else ["date"]
-            found = match[0]
-            # What fails one form's check may still be another's value.
-            for kind in kinds + [k for k in ("card", "phone") if k not in kinds and re.fullmatch(FORMS[k], found)]:
-                if (value := getattr(self, kind)(found)) is not None:
-                    n += 1
-                    return value
-            return found
-
-        return _ANY.sub(new, text), n
+        out, at, n = [], 0, 0
+        while match := _ANY.search(text, at):
+            length, value = self._replaced(match[0], match.lastgroup if match.lastgroup in FORMS else "date")
+            end = match.start() + length
+            out += [text[at : match.start()], text[match.start() : end] if value is None else value]
+            at, n = end, n + (value is not None)
+        return "".join([*out, text[at:]]), n
+
+    def _replaced(self, found: str, kind: str) -> tuple[int, str | None]:
+        """How much of the start of ``found`` is settled, and its pseudonym if it is a value.
+
+        What fails one form's check may still be another's value, and so may a
+        part that ends between two groups of digits. If no part is a value, one
+        may still begin at the second group.
+        """
+        cuts = [m.start() for m in re.finditer(r"[ .\-]", found)]
+        if kind == "card" and found[0] in "2345":
+            # Most card numbers have a length that their first digits tell; more digits belong to something else.
+            usual = 15 if found.replace(" ", "").replace("-", "")[:2] in ("34", "37") else 16
+            for end in cuts:
+                if sum(c.isdigit() for c in found[:end]) == usual and (value := self.card(found[:end])) is not None:
+                    return end, value
+        if (value := getattr(self, kind)(found)) is not None:
+            return len(found), value
+        for end in [len(found), *reversed(cuts)]:
+            for other, form in _GROUPED.items():
+                if (other != kind or end < len(found)) and form.fullmatch(found, 0, end) and (value := getattr(self, other)(found[:end])) is not None:
+                    return end, value
+        return cuts[0] if cuts and kind in _GROUPED else len(found), None
 
 
 def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:

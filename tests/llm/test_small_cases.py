@@ -73,6 +73,28 @@ def test_pseudonyms_keep_form_and_links():
     assert sorted(permuted(v, 1000, "test") for v in range(1000)) == list(range(1000))
 
 
+def test_values_next_to_other_digits():
+    """Card and account numbers are well-known examples, not real ones."""
+    change = pseudonyms.Pseudonyms("a key made up for the test")
+    card, iban, phone = "4111 1111 1111 1111", "BE68 5390 0754 7034", "555 123 4567"
+    for value in (card, iban, phone):
+        new, n = change(value)
+        assert n == 1 and new != value
+        for before, after in (("", " 12/27"), ("", " 123"), ("", " 1234 12"), ("12 ", ""), ("no 7 ", " 99"), ("", " EUR")):
+            if value == card or after in (" EUR", " 12/27"):
+                assert change(before + value + after) == (before + new + after, 1)
+    for month in range(1, 13):
+        assert change(f"{card} {month:02}/27") == (f"{change(card)[0]} {month:02}/27", 1)
+
+
+def test_dates_in_timestamps():
+    change = pseudonyms.Pseudonyms("a key made up for the test")
+    new = change("2021-03-04")[0]
+    for time in ("T10:00", "T10:00:00Z", " 10:00", "T1000"):
+        assert change(f"at 2021-03-04{time}") == (f"at {new}{time}", 1)
+    assert change("version 2021-03-04Test") == ("version 2021-03-04Test", 0)
+
+
 def test_main_text_of_a_page():
     page = (
         "<html><body><header>Site</header><nav><a href=/>Home</a></nav><div class='cookie-notice'>We use cookies</div>"
