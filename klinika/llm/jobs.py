@@ -13,13 +13,34 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from klinika.llm import language, mixing, near_texts, near_vectors, packing, page_text, pseudonyms, quality, token_counts, warc
+from klinika.llm import (
+    alignment,
+    language,
+    licenses,
+    mixing,
+    near_texts,
+    near_vectors,
+    packing,
+    page_text,
+    pseudonyms,
+    quality,
+    token_counts,
+    warc,
+    whitening,
+)
 from klinika.session import scratch_folder
 from klinika.sources.tables import read_table
 
 # Sources in code point order get these weights in turn.
 SOURCE_WEIGHTS = [3, 1, 2]
 
+# Short wordings that name a licence by themselves.
+LICENSE_PHRASES = [
+    licenses.Template("mit", "phrase", "under the mit license"),
+    licenses.Template("apache-2", "phrase", "apache license version 2"),
+    licenses.Template("cc-by-nc", "phrase", "cc by nc"),
+]
+
 
 def vocabulary(name: str) -> str:
     """Path of a tokenizer file in the folder named by TOKENIZER_DIR."""
@@ -97,3 +118,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = docs.withColumn("held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
     model = language.learn_languages(docs.where("NOT held_out"), vocabulary("piece_bpe_32k.model"))
     return language.identify_languages(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Embeddings on their four leading principal components, each with variance 1."""
+    found = whitening.whiten(read_table(spark, data_dir, "embeddings").select("vec_id", "embedding"))
+    return found.drop("embedding")
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How a byte-level and a piece vocabulary overlap in every document, and how common these overlaps are."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    pieces = vocabulary("piece_bpe_32k.model")
+    found = alignment.align_tokens(docs, vocabulary("byte_bpe_50k.json"), pieces)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256))
+    return alignment.add_support(found.withColumn("groups_sha256", digest).drop("text", "groups"), pieces)
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences named or quoted in every document, and the share of its words that do so."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = licenses.find_licenses(docs, [*LICENSE_PHRASES, *licenses.LIBRARY])
+    phrases = F.filter("licenses", lambda m: m["kind"] == "phrase")
+    starts = F.transform("phrases", lambda m: m["start"])
+    return found.withColumn("phrases", phrases).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"),
+        *[F.array_join(F.array_sort(F.array_distinct(f"{c}.label")), ",").alias(n) for c, n in (("phrases", "base_labels"), ("licenses", "labels"))],
+        F.coalesce(F.try_divide("license_words", "n_words"), F.lit(0.0)).alias("score"),
+    )
