@@ -13,8 +13,8 @@ aligned stretch by stretch.
 
 from __future__ import annotations
 
+import json
 import re
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -24,15 +24,18 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from klinika.llm.token_counts import SPACE
 from klinika.session import scratch_folder
 
-STRETCH = 1 << 21
-MOST_BYTES = 150_000_000
+STRETCH = 1 << 19
+MOST_BYTES = 100_000_000
 #: At most this many pairs of ids are broadcast.
 FREQUENT = 300_000
+#: How byte-level vocabularies split texts before they merge bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _PART = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:[{SPACE.replace(' ', '', 1)}][{SPACE}]*[^{SPACE}]+)*(?:[{SPACE}]+$)?|[{SPACE}]+")
 
 
@@ -47,16 +50,20 @@ class BothVocabularies:
     """Encodes texts by a byte-level vocabulary and a piece vocabulary."""
 
     def __init__(self, byte_level: str, pieces: str) -> None:
-        self._a, self._b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
-        self._a.encode_special_tokens = True
-        alphabet, size = byte_alphabet(), self._a.get_vocab_size()
-        entries = map(self._a.id_to_token, range(size))
-        self._a_bytes = [bytes(map(alphabet.__getitem__, t)) if set(t or "") <= alphabet.keys() else b"" for t in entries]
-        self._b_bytes = [self._piece(k) for k in range(self._b.vocab_size())]
-        self.lengths = [np.array(list(map(len, found))) for found in (self._a_bytes, self._b_bytes)]
+        file, self._b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
+        alphabet, ids = byte_alphabet(), file.get_vocab(with_added_tokens=False)
+        entries = {k: bytes(map(alphabet.__getitem__, t)) for t, k in ids.items() if set(t) <= alphabet.keys()}
+        merged = [ids["".join(m)] for m in json.loads(file.to_str())["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError("ids of the byte-level vocabulary must follow the order of its merges")
+        # The same merges by rank, in a library that is several times as fast.
+        self._a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={t: k for k, t in entries.items()}, special_tokens={})
+        self._bytes = [entries.get(k, b"") for k in range(max(entries) + 1)], [self._piece(k) for k in range(self._b.vocab_size())]
+        self.lengths = [np.array(list(map(len, known))) for known in self._bytes]
         names = np.arange(max(map(len, self.lengths))).astype(str).astype(object)
         self.names = np.stack([names + mark for mark in ",|;"])
-        self._known: dict[str, tuple[bytes, bytes] | None] = {}
+        self._known: dict[str, tuple[bytes, bytes]] = {}
+        self._lost: set[str] = set()
         self._held = 0
 
     def _piece(self, k: int) -> bytes:
@@ -64,26 +71,44 @@ class BothVocabularies:
         return bytes([int(name[3:-1], 16)]) if self._b.is_byte(k) else name.replace("▁", " ").encode()
 
     def _learn(self, parts: list[str]) -> None:
-        a_found = self._a.encode_batch_fast(parts, add_special_tokens=False)
-        for part, a, b in zip(parts, a_found, self._b.encode([p[1:] for p in parts], num_threads=1)):
-            own, a = part.encode(), a.ids
-            same = b"".join([self._a_bytes[k] for k in a]) == own == b"".join([self._b_bytes[k] for k in b])
-            self._known[part] = (np.array(a, "<u4").tobytes(), np.array(b, "<u4").tobytes()) if same else None
-            self._held += 200 + 2 * len(own) + 4 * len(a) + 4 * len(b)
-
-    def stretches(self, text: str | None) -> Iterator[tuple[bytes, bytes]] | None:
-        """Ids of both sides (32-bit) for each stretch of a text; None if a side doesn't give the text's bytes."""
+        """Encode parts in one text, or one by one if that doesn't give its bytes back."""
+        text = "".join(parts)
+        found = self._a.encode_ordinary(text), self._b.encode(text[1:])
+        same = all(b"".join(map(known.__getitem__, ids)) == text.encode() for known, ids in zip(self._bytes, found))
+        if not same and len(parts) > 1:
+            for part in parts:
+                self._learn([part])
+            return
+        ends = np.cumsum([len(p.encode()) for p in parts])
+        cut = []
+        for lengths, ids in zip(self.lengths, found):
+            at = 4 * np.searchsorted(np.cumsum(lengths[ids]), ends, "right")
+            data = np.array(ids, "<u4").tobytes()
+            cut.append([data[i:j] for i, j in zip([0, *at.tolist()], at.tolist())])
+        self._known.update(zip(parts, zip(*cut)))
+        if not same:
+            self._lost.update(parts)
+        self._held += 300 * len(parts) + 2 * len(text) + 4 * sum(map(len, found))
+
+    def stretches(self, text: str | None) -> list[tuple[bytes, bytes]]:
+        """Ids of both sides (32-bit) for each stretch of a text; none if a side doesn't give the text's bytes."""
         if self._held > MOST_BYTES:
             self._known.clear()
+            self._lost.clear()
             self._held = 0
         parts = _PART.findall(" " + text) if text else []
         if new := set(parts).difference(self._known):
-            self._learn(list(new))
-        found = [self._known[p] for p in parts]
-        if None in found:
-            return None
-        step = max(1, STRETCH * len(parts) // (len(text or "") + 1))
-        return [(b"".join([a for a, _ in found[k : k + step]]), b"".join([b for _, b in found[k : k + step]])) for k in range(0, len(found), step)]
+            # Space at the end of a part, or a piece vocabulary's own sign for it, would run into the next part.
+            alone = [p for p in new if p[-1] in SPACE or "▁" in p]
+            for part in alone:
+                self._learn([part])
+            if together := list(new.difference(alone)):
+                self._learn(together)
+        if not parts or self._lost and not self._lost.isdisjoint(parts):
+            return []
+        a, b = zip(*map(self._known.__getitem__, parts))
+        step = max(1, STRETCH * len(parts) // (len(text) + 1))
+        return [(b"".join(a[k : k + step]), b"".join(b[k : k + step])) for k in range(0, len(parts), step)]
 
 
 @lru_cache(maxsize=1)
@@ -108,7 +133,7 @@ def overlaps(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray,
     return left, np.concatenate([from_a["at_other"], inside["at"]]), a_first, b_first
 
 
-def _align(both: BothVocabularies, docs: list[int], sides: list[tuple[bytes, bytes]]) -> Iterator[tuple[int, dict]]:
+def _align(both: BothVocabularies, sides: list[tuple[bytes, bytes]]) -> Iterator[dict]:
     """Counts, groups and linked id pairs of each stretch."""
     tables, ids = [], []
     for side in (0, 1):
@@ -132,8 +157,8 @@ def _align(both: BothVocabularies, docs: list[int], sides: list[tuple[bytes, byt
     a_at, b_at, link_at = (np.searchsorted(r, numbers) for r in (*rows, np.sort(rows[0][a])))
     code_at = np.searchsorted(codes, numbers * len(both.lengths[0]) * width)
     groups = np.append(0, np.cumsum(a_first))[a_at]
-    for k, doc in enumerate(docs):
-        yield doc, {
+    for k in range(len(sides)):
+        yield {
             "n_a": a_at[k + 1] - a_at[k],
             "n_b": b_at[k + 1] - b_at[k],
             "n_groups": groups[k + 1] - groups[k],
@@ -154,6 +179,24 @@ def _whole(parts: list[dict]) -> dict:
     return out | {"groups": "".join(p["groups"] for p in parts)[:-1], "pairs": codes, "times": times}
 
 
+def _rows(both: BothVocabularies, texts: Iterator[str | None]) -> Iterator[list[dict]]:
+    """One row per text, in lists of a bounded size. Long texts are aligned stretch by stretch, others together."""
+    waiting, size = [], 0
+
+    def rows() -> list[dict]:
+        short = _align(both, [own[0] for own in waiting if len(own) == 1]) if any(len(own) == 1 for own in waiting) else iter(())
+        return [_whole([next(short)] if len(own) == 1 else [part for s in own for part in _align(both, [s])]) for own in waiting]
+
+    for text in texts:
+        waiting.append(both.stretches(text))
+        size += sum(len(a) for a, _ in waiting[-1])
+        if size > STRETCH:
+            yield rows()
+            waiting, size = [], 0
+    if waiting:
+        yield rows()
+
+
 def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "text") -> DataFrame:
     """Add the alignment of two vocabularies to every row.
 
@@ -176,20 +219,8 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
     def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         both = both_vocabularies(byte_level, pieces)
         for batch in batches:
-            found: dict[int, list[dict]] = defaultdict(list)
-            waiting, size = [], 0
-            for k, own in enumerate(batch.to_pylist()):
-                for stretch in both.stretches(own) or []:
-                    waiting.append((k, stretch))
-                    size += len(stretch[0])
-                    if size > STRETCH:
-                        for doc, part in _align(both, *map(list, zip(*waiting))):
-                            found[doc].append(part)
-                        waiting, size = [], 0
-            if waiting:
-                for doc, part in _align(both, *map(list, zip(*waiting))):
-                    found[doc].append(part)
-            yield pa.array([_whole(found[k]) for k in range(len(batch))], kind)
+            found = [pa.array(rows, kind) for rows in _rows(both, (t.as_py() for t in batch))]
+            yield pa.concat_arrays(found or [pa.array([], kind)])
 
     new = [f.name for f in kind]
     rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], aligned.asNondeterministic()(text).alias("_aligned"))

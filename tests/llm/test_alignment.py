@@ -78,8 +78,7 @@ def test_long_texts_in_stretches(monkeypatch):
     monkeypatch.setattr(alignment, "STRETCH", 12)
     both = alignment.BothVocabularies(A, B)
     for text in made_up_texts():
-        parts = [part for s in both.stretches(text) or [] for _, part in alignment._align(both, [0], [s])]
-        found = alignment._whole(parts)
+        ((found,),) = alignment._rows(both, [text])
         (want,) = plain_alignment([text])
         assert (found["n_a"], found["n_b"], found["n_groups"], found["n_links"], found["groups"]) == want[:5]
         assert len(set(found["pairs"].tolist())) == len(found["pairs"]) and sum(found["times"]) == want[3]
