@@ -13,7 +13,6 @@ aligned stretch by stretch.
 
 from __future__ import annotations
 
-import json
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -27,6 +26,7 @@ from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from klinika.llm.byte_pairs import merge_ranks
 from klinika.llm.token_counts import SPACE
 from klinika.session import scratch_folder
 
@@ -39,25 +39,13 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _PART = re.compile(f"[{SPACE}]*[^{SPACE}]+(?:[{SPACE.replace(' ', '', 1)}][{SPACE}]*[^{SPACE}]+)*(?:[{SPACE}]+$)?|[{SPACE}]+")
 
 
-def byte_alphabet() -> dict[str, int]:
-    """The byte behind each character of a byte-level vocabulary: visible ones stand for themselves, others follow from 256 on."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in visible]
-    return {chr(b): b for b in visible} | {chr(256 + k): b for k, b in enumerate(hidden)}
-
-
 class BothVocabularies:
     """Encodes texts by a byte-level vocabulary and a piece vocabulary."""
 
     def __init__(self, byte_level: str, pieces: str) -> None:
-        file, self._b = Tokenizer.from_file(byte_level), SentencePieceProcessor(model_file=pieces)
-        alphabet, ids = byte_alphabet(), file.get_vocab(with_added_tokens=False)
-        entries = {k: bytes(map(alphabet.__getitem__, t)) for t, k in ids.items() if set(t) <= alphabet.keys()}
-        merged = [ids["".join(m)] for m in json.loads(file.to_str())["model"]["merges"]]
-        if merged != sorted(merged):
-            raise ValueError("ids of the byte-level vocabulary must follow the order of its merges")
-        # The same merges by rank, in a library that is several times as fast.
-        self._a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks={t: k for k, t in entries.items()}, special_tokens={})
+        ranks, self._b = merge_ranks(Tokenizer.from_file(byte_level)), SentencePieceProcessor(model_file=pieces)
+        self._a = Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        entries = {k: t for t, k in ranks.items()}
         self._bytes = [entries.get(k, b"") for k in range(max(entries) + 1)], [self._piece(k) for k in range(self._b.vocab_size())]
         self.lengths = [np.array(list(map(len, known))) for known in self._bytes]
         names = np.arange(max(map(len, self.lengths))).astype(str).astype(object)

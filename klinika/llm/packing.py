@@ -16,20 +16,24 @@ from __future__ import annotations
 import os
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
+from klinika.llm.byte_pairs import merge_ranks
 from klinika.session import ensure_checkpoint_dir
 
 LENGTH = 2048
 GROUP = 40_000
-MOST_WORDS = 1_000_000
-_PLAIN = re.compile(rb"([A-Za-z]+)([.,;:!?]?)")
+MOST_BYTES = 100_000_000
+# ASCII and Latin-1 letters, and a sign that may end the word.
+_PLAIN = re.compile(rb"((?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])+)([.,;:!?]?)")
 
 
 class WordTokens:
@@ -43,13 +47,30 @@ class WordTokens:
     def __init__(self, path: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
+        # A line's end marks the end of a word: the vocabulary never keeps one in a text.
+        ranks = merge_ranks(self._tokenizer, end=b"\n")
+        self._plain = Encoding("words", pat_str=r"[^\n]+\n", mergeable_ranks=ranks, special_tokens={})
+        self._ends = np.zeros(max(ranks.values()) + 1, bool)
+        self._ends[[k for t, k in ranks.items() if t.endswith(b"\n") and len(t) > 1]] = True
         self._known: dict[bytes, bytes] = {}
+        self._held = 0
+
+    def _add(self, words: Iterable[bytes], ids: Iterable[bytes]) -> None:
+        for word, own in zip(words, ids):
+            self._known[word] = own
+            self._held += 150 + len(word) + len(own)
+
+    def _learn_plain(self, words: list[bytes]) -> None:
+        """Words of letters alone, in small letters, or single signs."""
+        ids = np.array(self._plain.encode_ordinary(b"\n".join([*words, b""]).decode()), "<u4")
+        data, ends = ids.tobytes(), (4 * np.flatnonzero(self._ends[ids]) + 4).tolist()
+        self._add(words, [data[i:j] for i, j in zip([0, *ends], ends)])
 
     def _learn(self, words: list[bytes]) -> None:
         found = self._tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self._known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(words, found))
+        self._add(words, (np.array(e.ids, "<u4").tobytes() for e in found))
 
-    def __call__(self, texts: list[bytes | None]) -> Iterator[bytes]:
+    def __call__(self, texts: Iterable[bytes | None]) -> Iterator[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
         known = self._known
         for text in texts:
@@ -57,13 +78,23 @@ class WordTokens:
             if new := set(words).difference(known):
                 # Only plain words are taken apart: a special token may be written out in others.
                 parts = {w: _PLAIN.fullmatch(w) for w in new}
-                stems = {w: (m[1].lower(), m[2]) for w, m in parts.items() if m}
-                self._learn(list({p for pair in stems.values() for p in pair if p}.union(w for w, m in parts.items() if not m).difference(known)))
+                stems = {w: (m[1].decode().lower().encode(), m[2]) for w, m in parts.items() if m}
+                if plain := {p for pair in stems.values() for p in pair if p}.difference(known):
+                    self._learn_plain(list(plain))
+                if other := [w for w, m in parts.items() if not m]:
+                    self._learn(other)
                 known[b""] = b""
-                known.update((w, known[stem] + known[sign]) for w, (stem, sign) in stems.items())
+                self._add(stems, [known[stem] + known[sign] for stem, sign in stems.values()])
             yield b"".join(map(known.__getitem__, words))
-            if len(known) > MOST_WORDS:
+            if self._held > MOST_BYTES:
                 known.clear()
+                self._held = 0
+
+
+@lru_cache(maxsize=1)
+def word_tokens(path: str) -> WordTokens:
+    """One encoder per worker process, which keeps the words that it has learned."""
+    return WordTokens(path)
 
 
 def token_pieces(docs: DataFrame, vocabulary: str, text: str = "text", length: int = LENGTH, end: int = 0, ids: bool = False) -> DataFrame:
@@ -79,7 +110,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, text: str = "text", length: i
 
     @F.arrow_udf(f"array<struct<{','.join(f'{k}:{v}' for k, v in fields.items())}>>")
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encode = WordTokens(vocabulary)
+        encode = word_tokens(vocabulary)
         close = np.array([end], "<u4").tobytes()
         columns = {"piece": pa.int32(), "start": pa.int64(), "length": pa.int64(), "ids_crc32": pa.int64(), "ids": pa.list_(pa.int32())}
         kind = pa.list_(pa.struct([(k, columns[k]) for k in fields]))

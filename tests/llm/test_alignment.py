@@ -8,7 +8,7 @@ from functools import cache
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from klinika.llm import alignment, jobs
+from klinika.llm import alignment, byte_pairs, jobs
 
 A, B = jobs.vocabulary("byte_bpe_50k.json"), jobs.vocabulary("piece_bpe_32k.model")
 
@@ -23,7 +23,7 @@ def libraries():
 def tokens(text):
     """``(start, end, id)`` of both sides from the libraries; nothing if a side's bytes differ."""
     byte_level, pieces = libraries()
-    alphabet, own = alignment.byte_alphabet(), (" " + text).encode()
+    alphabet, own = byte_pairs.byte_alphabet(), (" " + text).encode()
     sides = [
         [(k, bytes(alphabet[c] for c in byte_level.id_to_token(k))) for k in byte_level.encode(" " + text, add_special_tokens=False).ids],
         [(k, bytes([int(n[3:-1], 16)]) if pieces.is_byte(k) else n.replace("▁", " ").encode()) for k in pieces.encode(text) for n in [pieces.id_to_piece(k)]],
