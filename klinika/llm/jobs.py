@@ -9,6 +9,7 @@ given.
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,8 +49,14 @@ def vocabulary(name: str) -> str:
 
 
 def pseudonym_key(spark: SparkSession) -> str:
-    """The secret that decides all pseudonyms: the session's setting ``spark.klinika.pseudonymKey``."""
-    return spark.conf.get("spark.klinika.pseudonymKey", "set spark.klinika.pseudonymKey to a secret")
+    """The secret that decides all pseudonyms: the session's setting ``spark.klinika.pseudonymKey``.
+
+    Where it is missing, the session gets a random one, so that nobody can undo
+    the pseudonyms, and other sessions' texts aren't linked to this one's.
+    """
+    if not spark.conf.get("spark.klinika.pseudonymKey", None):
+        spark.conf.set("spark.klinika.pseudonymKey", secrets.token_hex(32))
+    return spark.conf.get("spark.klinika.pseudonymKey")
 
 
 def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,15 +8,19 @@ without the key the original can't be computed.
 
 The permutation is a Feistel network on the value's number within its form.
 If the result falls outside the form, it is permuted again until it is inside.
+Values too long for that have their signs shifted, half by half, in a Feistel
+network of the same kind.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import math
 import re
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,18 +28,24 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 DIGITS = "0123456789"
 LOWER = "abcdefghijklmnopqrstuvwxyz"
-FIRST_DAY, LAST_DAY = dt.date(1900, 1, 1).toordinal(), dt.date(2099, 12, 31).toordinal()
+#: Dates stay within the span of years that they are in.
+SPANS = [(dt.date(a, 1, 1).toordinal(), dt.date(b, 12, 31).toordinal()) for a, b in ((1900, 2099), (1000, 1899), (2100, 2999))]
+#: Most bits of a value's number; longer values are permuted sign by sign.
+MOST_BITS = 1024
+#: International country codes: one digit, two, or else three.
+_COUNTRY = re.compile(r"[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 
 FORMS = {
-    "email": r"[A-Za-z0-9_%+\-][A-Za-z0-9._%+\-]*@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
+    "email": r"(?<![A-Za-z0-9._%+\-])[A-Za-z0-9._%+\-]+@[A-Za-z0-9\-]+(?:\.[A-Za-z0-9\-]+)+",
     "iban": r"\b[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
-    "secret": r"(?<![\w\-])[A-Za-z0-9_\-]{24,}(?![\w\-])",
+    "secret": r"(?<![\w\-])[A-Za-z0-9_\-]{24,}+(?![\w\-])",
     "date": r"(?<![\w.\-/])(?:\d{4}(?P<s>[\-/.])\d{1,2}(?P=s)\d{1,2}|\d{1,2}(?P<z>[\-/.])\d{1,2}(?P=z)\d{4})(?!(?![Tt]\d{2})[\w\-/]|\.\d)",
     "ip": r"(?<![\w.])\d{1,3}(?:\.\d{1,3}){3}(?!\w|\.\d)",
     "social": r"(?<![\w\-])\d{3}-\d{2}-\d{4}(?![\w\-])",
     "card": r"(?<![\w\-+])\d(?:[ \-]?\d){12,18}(?![\w\-])",
     "phone": r"(?<![\w+])(?:\+\d{1,3}[ .\-]?(?:\(\d{1,5}\)|\d{1,5})(?:[ .\-]?\d{2,5}){1,4}"
-    r"|(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4})(?!\w)",
+    r"|(?:\(\d{3}\) ?|\d{3}[ .\-])\d{3}[ .\-]\d{4}"
+    r"|(?<![.,\-/])(?:\(0[1-9]\d{1,3}\)|0[1-9]\d{1,3})[ .\-]?\d{3,5}[ .\-]?\d{3,5})(?!\w)",
 }
 _ANY = re.compile("|".join(f"(?P<{kind}>{form})" for kind, form in FORMS.items()))
 #: Forms whose patterns may run on into digits that follow a value, such as a card's expiry month.
@@ -47,6 +57,8 @@ class Permuter:
     """A keyed permutation of 0 .. size - 1 for every size and purpose."""
 
     def __init__(self, key: str) -> None:
+        if not key:
+            raise ValueError("pseudonyms need a secret key")
         self._key = hashlib.blake2b(key.encode(), digest_size=32).digest()
 
     def __call__(self, value: int, size: int, purpose: str, valid: Callable[[int], bool] = lambda _: True) -> int:
@@ -62,6 +74,17 @@ class Permuter:
             if value < size and valid(value):
                 return value
 
+    def signs(self, values: list[int], sizes: list[int], purpose: str) -> list[int]:
+        """Permute a long value given as numbers, each below its size."""
+        half = len(values) // 2
+        parts, limits = [np.array(v, np.int64) for v in (values[:half], values[half:])], [np.array(v) for v in (sizes[:half], sizes[half:])]
+        for turn in range(ROUNDS):
+            own, other = turn % 2, 1 - turn % 2
+            text = self._key + f"{purpose}:{turn}:".encode() + parts[other].tobytes()
+            drawn = np.frombuffer(hashlib.shake_256(text).digest(4 * len(parts[own])), "<u4")
+            parts[own] = (parts[own] + drawn) % limits[own]
+        return np.concatenate(parts).tolist()
+
 
 def _luhn(digits: str) -> int:
     """What the Luhn sum leaves modulo 10; 0 if the last digit is right."""
@@ -95,10 +118,14 @@ class Pseudonyms:
         kinds = [
             "0123456789abcdef" if hexed else next((k for k in (DIGITS, LOWER, LOWER.upper()) if c in k), c) for c in text
         ]
-        value, size = 0, 1
-        for c, kind in zip(text, kinds, strict=True):
-            value, size = value * len(kind) + kind.index(c), size * len(kind)
-        value = self._permuted(value, size, f"{purpose}:{'x' if hexed else ''.join(k[0] for k in kinds)}")
+        purpose = f"{purpose}:{'x' if hexed else ''.join(k[0] for k in kinds)}"
+        values, sizes = [k.index(c) for c, k in zip(text, kinds, strict=True)], list(map(len, kinds))
+        if len(text) * 6 > MOST_BITS:
+            return "".join(k[v] for k, v in zip(kinds, self._permuted.signs(values, sizes, purpose), strict=True))
+        value = 0
+        for own, size in zip(values, sizes, strict=True):
+            value = value * size + own
+        value = self._permuted(value, math.prod(sizes), purpose)
         out = []
         for kind in reversed(kinds):
             value, k = divmod(value, len(kind))
@@ -107,11 +134,14 @@ class Pseudonyms:
 
     def email(self, found: str) -> str | None:
         """The mailbox and the host's own name change; the last two parts of the domain stay."""
-        box, _, host = found.partition("@")
+        address = found.lstrip(".")
+        box, _, host = address.partition("@")
+        if not box:
+            return None
         parts = host.split(".")
         own, domain = ".".join([box, *parts[:-2]]), ".".join(parts[-2:])
         new = self._signs(own, f"email:{domain}")
-        return f"{new[: len(box)]}@{new[len(box) + 1 :]}{'.' if len(parts) > 2 else ''}{domain}"
+        return f"{found[: -len(address)]}{new[: len(box)]}@{new[len(box) + 1 :]}{'.' if len(parts) > 2 else ''}{domain}"
 
     def iban(self, found: str) -> str | None:
         code = found.replace(" ", "")
@@ -137,8 +167,10 @@ class Pseudonyms:
                 day = dt.date(read["y"], read["m"], read["d"]).toordinal()
             except ValueError:
                 continue
-            if FIRST_DAY <= day <= LAST_DAY:
-                new = dt.date.fromordinal(FIRST_DAY + self._permuted(day - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "date"))
+            for first, last in SPANS:
+                if not first <= day <= last:
+                    continue
+                new = dt.date.fromordinal(first + self._permuted(day - first, last - first + 1, "date"))
                 values = {"y": new.year, "m": new.month, "d": new.day}
                 padded = all(len(p) > 1 for p in parts)
                 return sign.join(f"{values[c]:02}" if padded else str(values[c]) for c in order)
@@ -166,15 +198,20 @@ class Pseudonyms:
         return _refill(found, f"{body}{-_luhn(body + '0') % 10}")
 
     def phone(self, found: str) -> str | None:
-        """Eight to fifteen digits; the country code stays, and so does whether a part may start with 0 or 1."""
+        """Eight to fifteen digits; the country code stays, and so does a zero before the area.
+
+        The rest is permuted alike in both forms, so a number with its country
+        code stays linked to the same number as dialled within the country.
+        """
         digits = "".join(c for c in found if c.isdigit())
         if not 8 <= len(digits) <= 15:
             return None
-        code = re.match(r"\+(\d{1,3})[ .\-(]", found)
-        country = code[1] if code else digits[:2] if found[0] == "+" else ""
-        own = digits[len(country) :]
+        code = _COUNTRY.match(digits) if found[0] == "+" else None
+        start = code.end() if code else 0
+        start += digits[start] == "0"
+        own = digits[start:]
         plain = own[0] in "01"
-        return _refill(found, country + self._number(own, f"phone:{country}", lambda d: (d[0] in "01") == plain))
+        return _refill(found, digits[:start] + self._number(own, "phone", lambda d: (d[0] in "01") == plain))
 
     def __call__(self, text: str) -> tuple[str, int]:
         """The text with pseudonyms, and the number of values replaced."""
@@ -215,8 +252,10 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in ``text`` and add ``n_replaced``.
 
     Null texts stay null, texts without such data stay as they are; both have
-    0. An input column named ``n_replaced`` is replaced.
+    0. An input column named ``n_replaced`` is replaced. Whoever knows ``key``
+    can undo the pseudonyms; an empty one is refused.
     """
+    Permuter(key)
 
     @F.arrow_udf("struct<text:string,n:bigint>")
     def replaced(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
