@@ -20,8 +20,13 @@ SURE = 0.5
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents in which no language is recognised, such as null texts and those without letters."""
+    """Drop documents in which no language is recognised, such as null texts and those without letters.
+
+    If no document has a language to learn from, only these are dropped.
+    """
     model = language.learn_languages(docs, jobs.vocabulary("piece_bpe_32k.model"))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     rows = docs.select(F.struct("*").alias("row"), F.col("text"))
     found = language.identify_languages(rows, model)
     return found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= SURE)).select("row.*")

@@ -14,21 +14,24 @@ large the corpus is.
 
 from __future__ import annotations
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-# Words are runs of letters, in lower case; digits and signs say nothing about the language.
-_LETTERS = re.compile(r"[^\W\d_]+")
+# Words are runs of letters with their marks, in lower case; digits and signs say nothing about the language.
+_LETTERS = regex.compile(r"\p{L}[\p{L}\p{M}]*+")
 START = "▁"
 MOST_WORDS = 700_000
+# Most numbers that a worker process holds for the words it has met.
+MOST_SCORES = 10_000_000
 # A word is scored in stretches of so many letters, so that products stay within a double's range.
 STRETCH = 24
 # Texts whose new words are scored together.
@@ -50,6 +53,35 @@ class LanguageModel:
     floor: float
     openings: frozenset[str]
 
+    @cached_property
+    def words(self) -> WordScores:
+        """Scores of words met so far, which all tasks of a worker process share."""
+        return WordScores(self)
+
+
+class WordScores:
+    """Each distinct word's scores, computed at the first request."""
+
+    def __init__(self, model: LanguageModel) -> None:
+        self._model, self._places = model, {}
+        self._table = np.zeros((1024, len(model.languages)))
+
+    def learn(self, texts: list[list[str]]) -> None:
+        """Score the texts' new words together; forget all others if there are too many."""
+        if len(self._places) * (len(self._model.languages) + 10) > MOST_SCORES:
+            self._places = {}
+        new = list(set().union(*texts).difference(self._places))
+        held = len(self._places)
+        if held + len(new) > len(self._table):
+            table = np.zeros((2 * (held + len(new)), self._table.shape[1]))
+            table[:held] = self._table[:held]
+            self._table = table
+        self._table[held : held + len(new)] = word_scores(self._model, new)
+        self._places.update(zip(new, range(held, held + len(new))))
+
+    def total(self, words: list[str]) -> np.ndarray:
+        return self._table[np.fromiter(map(self._places.__getitem__, words), np.int64, len(words))].sum(axis=0)
+
 
 def letters(text: str | None) -> list[str]:
     return _LETTERS.findall(text.lower()) if text else []
@@ -145,23 +177,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, text: str = "text"
     @F.arrow_udf("struct<lang_pred:string,score:double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         model = shared.value
-        places: dict[str, int] = {}
-        table = np.zeros((0, len(model.languages)))
         for batch in batches:
             names, scores = [], []
             for low in range(0, len(batch), TEXTS):
                 texts = [letters(t) if model.languages else [] for t in batch[low : low + TEXTS].to_pylist()]
-                if len(places) > MOST_WORDS:
-                    places, table = {}, table[:0]
-                new = list(set().union(*texts).difference(places))
-                places.update(zip(new, range(len(table), len(table) + len(new))))
-                table = np.concatenate([table, word_scores(model, new)])
+                model.words.learn(texts)
                 for words in texts:
                     if not words:
                         names.append(UNKNOWN)
                         scores.append(0.0)
                         continue
-                    total = table[np.fromiter(map(places.__getitem__, words), np.int64, len(words))].sum(axis=0)
+                    total = model.words.total(words)
                     best = int(total.argmax())
                     names.append(model.languages[best])
                     scores.append(float(1 / np.exp(total - total[best]).sum()))

@@ -10,8 +10,10 @@ paragraphs around it, wherever most text beside it isn't links.
 
 Menus, forms, scripts, notices, adverts and reader comments are left out by
 their tags, roles and class names before densities are computed. Names also
-describe layouts (``has-sidebar``), and some pages stand in one form as a whole.
-So a form or a name doesn't rule out a part that must hold the article.
+describe layouts (``has-sidebar``) and contents (``side-effects``), and some
+pages stand in one form as a whole. So a form or a name doesn't rule out a part
+that must hold the article, and a name with other words in it only rules out
+parts that consist of links to a third or more.
 """
 
 from __future__ import annotations
@@ -28,7 +30,7 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 #: Elements that never hold article text.
 DROPPED = frozenset(
     "head title script style noscript template nav footer aside form button select textarea iframe object svg canvas "
-    "audio video dialog menu input label fieldset".split()
+    "audio video dialog menu input".split()
 )
 #: Elements whose text doesn't run on into what stands before or after.
 BLOCKS = frozenset(
@@ -45,18 +47,22 @@ NOISE = frozenset(
     "modal overlay newsletter subscribe subscription signup login share sharing social related recommended recommendations "
     "comment comments respond disqus pagination pager skip search complementary contentinfo".split()
 )
+#: Words that say nothing about a part's contents beside those.
+LAYOUT = frozenset(
+    "area article bar block body bottom box btn button buttons card cards center col column container content entry footer fixed form "
+    "global group header holder icons inner item items js label layout left link links list main message module outer page panel post "
+    "posts primary region right row secondary section site slot small sticky text title top unit wrap wrapper large zone".split()
+)
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-#: An article or main element with so many characters is taken for the page's article.
-ARTICLE = 500
 _SPACE = re.compile(r"\s+")
 _NAMES = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 
 class Node:
-    __slots__ = ("tag", "parts", "noise", "doubtful", "chars", "tags", "linked", "density", "total", "plain", "article")
+    __slots__ = ("tag", "up", "parts", "noise", "doubtful", "mixed", "chars", "tags", "linked", "density", "total", "plain", "article")
 
-    def __init__(self, tag: str, noise: bool = False, doubtful: bool = False) -> None:
-        self.tag, self.noise, self.doubtful = tag, noise, doubtful
+    def __init__(self, tag: str, up: Node | None = None, noise: bool = False, doubtful: bool = False, mixed: bool = False) -> None:
+        self.tag, self.up, self.noise, self.doubtful, self.mixed = tag, up, noise, doubtful, mixed
         self.parts: list[Node | str] = []
 
 
@@ -75,16 +81,18 @@ class _Tree(HTMLParser):
                 return
 
     def _noisy(self, tag: str, named: dict) -> bool:
-        if tag in DROPPED and tag != "form" or tag == "header" and not any(n.tag in ("article", "main") for n in self.open):
+        if tag in DROPPED and tag != "form" or tag == "label" and "for" in named or tag == "header" and not any(n.tag in ("article", "main") for n in self.open):
             return True
         if tag in ("html", "body", "article", "main"):
             return False
         return "hidden" in named or named.get("aria-hidden") == "true" or "display:none" in (named.get("style") or "").replace(" ", "")
 
-    def _doubtful(self, tag: str, named: dict) -> bool:
-        """Whether it is a form or has a name that parts without article text have."""
-        names = " ".join(named.get(k) or "" for k in ("class", "id", "role"))
-        return tag == "form" or tag not in ("html", "body") and any(x.lower() in NOISE for x in _NAMES.findall(names))
+    def _doubtful(self, tag: str, named: dict) -> tuple[bool, bool]:
+        """Whether it is a form or has a name that parts without article text have, and whether each such name has other words in it."""
+        names = [] if tag in ("html", "body") else " ".join(named.get(k) or "" for k in ("class", "id", "role")).split()
+        words = [{x.lower() for x in _NAMES.findall(name)} for name in names]
+        noisy = [own for own in words if not own.isdisjoint(NOISE)]
+        return tag == "form" or bool(noisy), tag != "form" and all(own - NOISE - LAYOUT for own in noisy)
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag in ("html", "body") and any(n.tag == tag for n in self.open[1:]):
@@ -94,7 +102,7 @@ class _Tree(HTMLParser):
         if tag in ENDS:
             self._close(ENDS[tag], FENCES - ENDS[tag])
         named = dict(attrs)
-        node = Node(tag, self._noisy(tag, named), self._doubtful(tag, named))
+        node = Node(tag, self.open[-1], self._noisy(tag, named), *self._doubtful(tag, named))
         self.open[-1].parts.append(node)
         if tag not in VOID:
             self.open.append(node)
@@ -141,8 +149,11 @@ def _judge_doubtful(root: Node) -> None:
             node.article = max(node.article, node.plain)
     for node in order:
         if node.doubtful and node.tag not in ("article", "main"):
-            most = 2 * (node.chars - node.linked) > root.chars - root.linked and root.article < ARTICLE
-            node.noise = not (most or 2 * node.article > root.article)
+            # Articles with less than a quarter of the page's text are teasers.
+            text = root.chars - root.linked
+            most = 2 * (node.chars - node.linked) > text > 4 * root.article
+            told = node.mixed and 3 * node.linked < node.chars
+            node.noise = not (told or most or 2 * node.article > root.article)
 
 
 def _around(path: list[Node]) -> Node:
@@ -166,14 +177,12 @@ def _main_parts(root: Node) -> set[int]:
     order = _measure(root)
     body = next((n for n in order if n.tag == "body"), root)
     best = max(order, key=lambda n: n.total)
-    path, stack = [], [(body, [body])]
-    while stack:
-        node, way = stack.pop()
-        if node is best:
-            path = way
-            break
-        stack += [(p, [*way, p]) for p in node.parts if isinstance(p, Node)]
-    if not path or best.total == 0:
+    path, node = [best], best
+    while node is not body and node.up is not None:
+        node = node.up
+        path.append(node)
+    path.reverse()
+    if path[0] is not body or best.total == 0:
         return {id(body)}
     least = min(n.density for n in path)
     beside = {

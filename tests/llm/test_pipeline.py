@@ -55,3 +55,9 @@ def test_whole_run(spark, odd_dir):
     lettered = [(i, t) for i, t in docs if t and any(c.isalpha() for c in t)]
     kept = {i for i, _, _, kept in plain.near_texts(lettered) if kept}
     assert {p.doc_id for p in pieces} == kept
+
+
+def test_documents_without_any_language_label(spark, odd_dir):
+    docs = made_up(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.keep_known_languages(spark, docs, odd_dir)
+    assert Counter(r.doc_id for r in kept.collect()) == Counter({1: 1, 2: 1, 3: 1, 4: 2, None: 1})

@@ -203,3 +203,25 @@ def test_schedule_is_even(spark):
     assert Counter(slots) == {"=a": 700, "=b": 200, "=c": 100}
     for n in range(50, 1000, 50):
         assert abs(slots[:n].count("=a") - 0.7 * n) < 12
+
+
+@pytest.mark.parametrize("name", ["related-work", "side-effects", "social-history", "search-algorithms", "alert-levels", "share-price"])
+def test_names_that_describe_contents(name):
+    text = "A paragraph of the article, long enough to be dense. " * 5
+    part = f"<section class='{name}'><h2>A section</h2><p>{text}</p></section>"
+    page = f"<body><article><h1>Title</h1><p>{text}</p>{part}<div class='ad-box'>Buy this now</div></article></body>"
+    assert page_text.main_text(page) == "\n\n".join(["Title", text.strip(), "A section", text.strip()])
+    menu = f"<div class='{name}'><a href=/a>One thing</a> <a href=/b>Another thing</a></div>"
+    assert page_text.main_text(page.replace(part, menu)) == "\n\n".join(["Title", text.strip()])
+
+
+def test_labels_in_tables_and_deep_pages():
+    text = "A paragraph of the article, long enough to be dense. " * 5
+    page = f"<article><p>{text}</p><table><tr><td><label>Weight</label></td><td>3 kg</td></tr></table></article>"
+    assert page_text.main_text(page) == f"{text.strip()}\n\nWeight\n\n3 kg"
+    assert page_text.main_text("<div>" * 20_000 + f"<p>{text}") == text.strip()
+
+
+def test_letters_and_their_marks():
+    assert language.letters("² ½ Ⅷ 12 _") == []
+    assert language.letters("हिन्दी में Straße") == ["हिन्दी", "में", "straße"]
