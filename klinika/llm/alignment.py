@@ -22,6 +22,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 from tiktoken import Encoding
 from tokenizers import Tokenizer
@@ -200,19 +201,24 @@ def align_tokens(docs: DataFrame, byte_level: str, pieces: str, text: str = "tex
     Special tokens written out in a text are plain text. Null and empty texts,
     and those that a vocabulary can't give back byte by byte, have no tokens.
     """
-    counts = ("n_a", "n_b", "n_groups", "n_links")
-    kind = pa.struct([(c, pa.int64()) for c in counts] + [("groups", pa.string()), ("pairs", pa.list_(pa.int64())), ("times", pa.list_(pa.int64()))])
+    counts = {c: pa.int64() for c in ("n_a", "n_b", "n_groups", "n_links")}
+    kind = pa.struct({**counts, "groups": pa.string(), "pairs": pa.list_(pa.int64()), "times": pa.list_(pa.int64())})
+    new = [f.name for f in kind]
+    others = [f for f in docs.schema if f.name not in new]
+    added = T.StructType.fromDDL(f"{','.join(f'{c} bigint' for c in counts)}, groups string, pairs array<bigint>, times array<bigint>")
 
-    @F.arrow_udf(f"struct<{','.join(f'{c}:bigint' for c in counts)},groups:string,pairs:array<bigint>,times:array<bigint>>")
-    def aligned(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         both = both_vocabularies(byte_level, pieces)
         for batch in batches:
-            found = [pa.array(rows, kind) for rows in _rows(both, (t.as_py() for t in batch))]
-            yield pa.concat_arrays(found or [pa.array([], kind)])
-
-    new = [f.name for f in kind]
-    rows = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c not in new], aligned.asNondeterministic()(text).alias("_aligned"))
-    return rows.select(*[F.col(f"`{c}`") for c in rows.columns if c != "_aligned"], "_aligned.*")
+            at = 0
+            # The result is several times as large as the texts, so it leaves in small batches.
+            for rows in _rows(both, (t.as_py() for t in batch.column(len(others)))):
+                own = batch.slice(at, len(rows))
+                at += len(rows)
+                yield pa.RecordBatch.from_arrays([*own.columns[:-1], *pa.array(rows, kind).flatten()], [*own.schema.names[:-1], *new])
+
+    rows = docs.select(*[F.col(f"`{f.name}`") for f in others], F.col(text).alias("_aligned"))
+    return rows.mapInArrow(aligned, T.StructType([*others, *added]))
 
 
 def add_support(aligned: DataFrame, pieces: str, frequent: int = FREQUENT) -> DataFrame:
