@@ -18,6 +18,7 @@ from klinika.functions.masking import mask_email as _mask_email
 from klinika.functions.masking import mask_phone as _mask_phone
 from klinika.operators import enrich
 from klinika.operators import dedupe as _dedupe
+from klinika.operators.joins import hot_keys
 from klinika.operators.numbering import first_rows, number_rows
 from klinika.plans import files as file_jobs
 from klinika.plans import mart, outbreaks, patients, refresh, release, reports, runlog, spellings
@@ -513,10 +514,13 @@ def logged_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def mart_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registrations whose mart rows the daily refresh would add, remove or change."""
     s = _sources(spark, data_dir)
-    old = mart.build_mart(s["data_pendaftaran"], s["data_pasien"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+    lookups = s["gejala_to_diagnosis"], s["diagnosis_to_obat"]
+    # Frequent patients in the stored table are frequent after the refresh, too.
+    hot = hot_keys(s["data_pendaftaran"], "id_pasien")
+    old = mart.build_mart(s["data_pendaftaran"], s["data_pasien"], *lookups, hot=hot)
     visits = file_jobs.merge_visit_files(s["data_pendaftaran"], _files(spark, data_dir, "pendaftaran"))
     patients = file_jobs.merge_patient_files(s["data_pasien"], _files(spark, data_dir, "pasien"))
-    new = mart.build_mart(visits, patients, s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
+    new = mart.build_mart(visits, patients, *lookups, hot=hot)
     return mart.change_report(old, new)
 
 

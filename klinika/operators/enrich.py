@@ -41,7 +41,7 @@ def masked_patients(patients: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
 
 
 def with_patient(
-    visits: DataFrame, patients: DataFrame, salt_buckets: int = 32, carry: tuple[str, ...] = ()
+    visits: DataFrame, patients: DataFrame, salt_buckets: int = 32, carry: tuple[str, ...] = (), hot: list | None = None
 ) -> DataFrame:
     """Every registration with its masked patient attributes (left join on id_pasien).
 
@@ -49,10 +49,10 @@ def with_patient(
     matching two patient rows appears twice. The patient table may be large, so
     this is a shuffle join in which hot patient ids (a walk-in account) and
     NULL ids are salted instead of landing in one task. ``carry`` names extra
-    visit columns to keep in front.
+    visit columns to keep in front. ``hot`` lists ids known to be frequent.
     """
     dim = masked_patients(patients)
-    return salted_left_join(visits.select(*carry, *VISIT_COLUMNS), dim, "id_pasien", salt_buckets=salt_buckets)
+    return salted_left_join(visits.select(*carry, *VISIT_COLUMNS), dim, "id_pasien", salt_buckets, hot)
 
 
 def diagnosis_medicine_lookup(symptom_lookup: DataFrame, medicine_lookup: DataFrame) -> DataFrame:

@@ -2,8 +2,8 @@
 
 Registrations are the large, preserved side of every join. Two cases:
 
-* The right side is a lookup whose row count is checked against a bound; it is
-  broadcast, so the registrations are never shuffled for it.
+* The right side is a lookup whose rows and bytes are checked against bounds; it
+  is broadcast, so the registrations are never shuffled for it.
 * The right side may be large (patients). It is joined with a shuffle, and
   keys that hold many left rows (such as a walk-in account, or NULL) are
   salted: their left rows are spread over ``salt_buckets`` sub-keys and the
@@ -21,14 +21,15 @@ from pyspark.sql import functions as F
 SALT = "_salt"
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int) -> tuple[DataFrame, bool]:
-    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows.
+def broadcast_if_small(df: DataFrame, max_rows: int, max_bytes: int = 200_000_000) -> tuple[DataFrame, bool]:
+    """Hint ``df`` for broadcast when it has at most ``max_rows`` rows and ``max_bytes`` bytes as text.
 
-    The count is one cheap job over a small table; beyond the bound the caller
+    The count is one cheap job over a small table; beyond the bounds the caller
     gets the DataFrame back unhinted and should use a shuffle join.
     """
-    n = df.limit(max_rows + 1).count()
-    if n <= max_rows:
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    n, held = df.limit(max_rows + 1).agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    if n <= max_rows and held <= max_bytes:
         return F.broadcast(df), True
     return df, False
 

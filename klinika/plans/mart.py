@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from klinika.operators.enrich import with_medicine, with_patient
@@ -16,6 +18,7 @@ def build_mart(
     medicine_lookup: DataFrame,
     salt_buckets: int = 32,
     carry: tuple[str, ...] = (),
+    hot: list | None = None,
 ) -> DataFrame:
     """The masked, enriched 15-column mart: one lazy plan.
 
@@ -23,9 +26,11 @@ def build_mart(
     from a left join on id_pasien (contacts masked before the join), then
     diagnosis and medicine from the broadcast lookups. Nothing is filtered,
     trimmed or deduplicated, so repeated keys multiply rows. ``carry`` names
-    extra registration columns to keep in front of the mart columns.
+    extra registration columns to keep in front of the mart columns. Pass
+    frequent patient ids as ``hot`` if ``visits`` is costly to compute: without
+    them they are found by a job of its own over its ids.
     """
-    enriched = with_medicine(with_patient(visits, patients, salt_buckets, carry), symptom_lookup, medicine_lookup)
+    enriched = with_medicine(with_patient(visits, patients, salt_buckets, carry, hot), symptom_lookup, medicine_lookup)
     return project_mart(enriched, carry)
 
 
@@ -42,18 +47,35 @@ def preview(mart: DataFrame, n: int = 20) -> DataFrame:
     return mart.orderBy(*[F.col(c).asc_nulls_first() for c in mart.columns]).limit(n)
 
 
-def privacy_violations(mart: DataFrame) -> DataFrame:
-    """Mart rows whose phone or email is not in masked form (none for a correct mart)."""
+def _unmasked() -> Column:
+    """Whether a mart row's phone or email is not in masked form."""
     phone_ok = F.regexp_like(F.col("nomor_telepon"), F.lit(r"(?s)^\+62\*{10}.{0,2}\z"))
     email_ok = F.regexp_like(F.col("email"), F.lit(r"(?s)^.{0,3}\*{9}@.*\z"))
-    bad = (F.col("nomor_telepon").isNotNull() & ~phone_ok) | (F.col("email").isNotNull() & ~email_ok)
-    return mart.where(bad).select("id_pendaftaran", "nomor_telepon", "email")
+    return (F.col("nomor_telepon").isNotNull() & ~phone_ok) | (F.col("email").isNotNull() & ~email_ok)
+
+
+def privacy_violations(mart: DataFrame) -> DataFrame:
+    """Mart rows whose phone or email is not in masked form (none for a correct mart)."""
+    return mart.where(_unmasked()).select("id_pendaftaran", "nomor_telepon", "email")
 
 
 class PrivacyCheckFailed(RuntimeError):
     """Raised when a mart about to be published holds unmasked contacts."""
 
 
+def write_masked(mart: DataFrame, write: Callable[[DataFrame], None]) -> None:
+    """Pass the mart to ``write``, and raise if a row that it wrote has unmasked contacts.
+
+    Rows are counted while they are written, so the mart isn't read again.
+    """
+    seen = Observation()
+    example = F.min(F.when(_unmasked(), F.col("id_pendaftaran")))
+    write(mart.observe(seen, F.count_if(_unmasked()).alias("unmasked"), example.alias("example")))
+    found = seen.get
+    if found.get("unmasked"):
+        raise PrivacyCheckFailed(f"{found['unmasked']} mart rows have unmasked contacts, e.g. registration {found['example']}")
+
+
 def fanout(visits: DataFrame, mart: DataFrame) -> DataFrame:
     """Registrations the mart's joins multiplied: mart rows above source rows.
 

@@ -19,10 +19,11 @@ from pyspark.sql import functions as F
 from klinika.functions.keys import id_month
 from klinika.operators.joins import lookup_left_join
 from klinika.operators.merge import upsert
-from klinika.plans.mart import PrivacyCheckFailed, build_mart, privacy_violations
+from klinika.plans.mart import build_mart, write_masked
 from klinika.schemas import LOG_SCHEMA, MART_COLUMNS, MART_SCHEMA, PATIENT_COLUMNS, VISIT_COLUMNS, VISIT_SCHEMA
 from klinika.sources import json_files
 from klinika.sources.store import TableStore, Transaction
+from klinika.sources.tables import conform
 
 LOG_TABLE = "etl_logs"
 SUCCESS = "SUCCESS"
@@ -30,15 +31,13 @@ FAILED = "FAILED"
 SOURCE_TABLES = ("data_pendaftaran", "data_pasien", "gejala_to_diagnosis", "diagnosis_to_obat")
 
 
-def with_log_row(logs: DataFrame, status: str) -> DataFrame:
-    """The log with one more row: next id, local wall-clock time, status."""
-    logs = logs.select(*[F.col(f.name).cast(f.dataType) for f in LOG_SCHEMA.fields])
-    next_id = logs.agg(F.coalesce(F.max("id_result"), F.lit(0)).alias("_m")).select(
-        (F.col("_m") + 1).cast("long").alias("id_result"),
-        F.localtimestamp().alias("datetime"),
-        F.lit(status).alias("status"),
-    )
-    return logs.unionByName(next_id)
+def append_log_row(tx: Transaction, log_table: str, status: str) -> None:
+    """Add one row to the log: next id, local wall-clock time, status. A log new to the store is copied into it first."""
+    if not tx.store.has(log_table):
+        tx.append(log_table, conform(tx.read(log_table), LOG_SCHEMA))
+    last = tx.read(log_table).agg(F.coalesce(F.max("id_result"), F.lit(0)).alias("id"))
+    row = last.select((F.col("id") + 1).alias("id_result"), F.localtimestamp().alias("datetime"), F.lit(status).alias("status"))
+    tx.append(log_table, conform(row, LOG_SCHEMA))
 
 
 def logged_load(
@@ -50,7 +49,8 @@ def logged_load(
     """Run ``load`` inside a store transaction and log its outcome once.
 
     ``load`` stages its tables through the transaction (or writes elsewhere
-    itself). When ``run_id`` names a run the store already completed, nothing
+    itself), and raises if they must not be published. The log row is written
+    after that, so its time is that of the run's end. When ``run_id`` names a run the store already completed, nothing
     runs and nothing is logged, so a restarted job does not repeat itself.
     """
     if run_id is not None and store.has_completed(run_id):
@@ -58,11 +58,11 @@ def logged_load(
     try:
         with store.transaction(run_id) as tx:
             load(tx)
-            tx.write(log_table, with_log_row(tx.read(log_table), SUCCESS))
+            append_log_row(tx, log_table, SUCCESS)
     except BaseException as exc:
         try:
             with store.transaction() as tx:
-                tx.write(log_table, with_log_row(tx.read(log_table), FAILED))
+                append_log_row(tx, log_table, FAILED)
         except Exception as log_exc:
             exc.add_note(f"writing the FAILED log row also failed: {log_exc!r}")
         raise
@@ -77,12 +77,12 @@ def write_mart(tx: Transaction, mart: DataFrame, replace_all: bool = True) -> No
     With ``replace_all`` the staged rows are the whole new mart, so partitions
     they no longer occupy must disappear: the table is then replaced as a
     whole set of partitions. Otherwise only the partitions present in
-    ``mart`` are replaced.
+    ``mart`` are replaced. Raises if a row has unmasked contacts.
     """
     rows = mart.withColumn(MART_PART, id_month(F.col("id_pendaftaran")))
     if replace_all:
         tx.drop_partitions("data_mart")
-    tx.write_partitions("data_mart", rows, MART_PART)
+    write_masked(rows, lambda checked: tx.write_partitions("data_mart", checked, MART_PART))
 
 
 MONTH_PART = "_bulan"
@@ -90,11 +90,14 @@ UNDATED = "tanpa_tanggal"
 
 
 def store_mart_by_month(store: TableStore, mart: DataFrame) -> None:
-    """Replace the store's monthly mart: one partition per visit month, one for undated visits."""
+    """Replace the store's monthly mart: one partition per visit month, one for undated visits.
+
+    Raises, and keeps the old mart, if a row has unmasked contacts.
+    """
     month = F.coalesce(F.trunc("tanggal_pendaftaran", "month").cast("string"), F.lit(UNDATED))
     with store.transaction() as tx:
         tx.drop_partitions("mart_bulanan")
-        tx.write_partitions("mart_bulanan", mart.withColumn(MONTH_PART, month), MONTH_PART)
+        write_masked(mart.withColumn(MONTH_PART, month), lambda checked: tx.write_partitions("mart_bulanan", checked, MONTH_PART))
 
 
 def mart_month_slice(store: TableStore, month: str | None = None) -> DataFrame:
@@ -135,21 +138,13 @@ def staged_ingest(tx: Transaction, kind: str) -> tuple[DataFrame, DataFrame]:
     """Parse the received files once, stage the validated records, and split them."""
     files = tx.read(f"berkas_{kind}")
     records = tx.work(f"_catatan_{kind}", json_files.records_of(files, kind))
-    return json_files.split_records(records, json_files.broken_files(files), kind)
-
-
-def _privacy_gate(staged: dict[str, DataFrame]) -> None:
-    mart = staged.get("data_mart")
-    if mart is not None:
-        n, example = privacy_violations(mart).agg(F.count("*"), F.min("id_pendaftaran")).first()
-        if n:
-            raise PrivacyCheckFailed(f"data_mart has {n} rows with unmasked contacts, e.g. registration {example}")
+    return json_files.split_records(records, kind)
 
 
 def refresh_mart(store: TableStore, run_id: str | None = None) -> DataFrame:
     """Rebuild data_mart from the store's four source tables and replace it whole.
 
-    The new mart is staged, checked for unmasked contacts, and published with
+    The new mart is staged, checked for unmasked contacts on the way, and published with
     its SUCCESS log row; the previous mart stays readable until then.
     """
 
@@ -157,7 +152,6 @@ def refresh_mart(store: TableStore, run_id: str | None = None) -> DataFrame:
         s = {name: tx.read(name) for name in SOURCE_TABLES}
         mart = build_mart(s["data_pendaftaran"], s["data_pasien"], s["gejala_to_diagnosis"], s["diagnosis_to_obat"])
         write_mart(tx, mart)
-        tx.check(_privacy_gate)
 
     logged_load(store, load, run_id=run_id)
     return store.read("data_mart")
@@ -184,7 +178,6 @@ def daily_refresh(store: TableStore, run_id: str | None = None) -> DataFrame:
         )
         mart = build_mart(visits, patients, tx.read("gejala_to_diagnosis"), tx.read("diagnosis_to_obat"))
         write_mart(tx, mart)
-        tx.check(_privacy_gate)
 
     logged_load(store, load, run_id=run_id)
     return store.read("data_mart")
@@ -256,7 +249,6 @@ def incremental_mart_update(store: TableStore, run_id: str | None = None) -> Dat
         tx.write("karantina_pendaftaran", visit_quarantine)
         tx.write("karantina_pasien", patient_quarantine)
         write_mart(tx, kept.unionByName(fresh.select(*MART_COLUMNS)), replace_all=months is None)
-        tx.check(_privacy_gate)
 
     logged_load(store, load, run_id=run_id)
     return store.read("data_mart")

@@ -20,6 +20,8 @@ rejected records keep their raw text and a reason for quarantine.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -161,8 +163,8 @@ def parse_files(files: DataFrame) -> DataFrame:
     Columns: nama_berkas, diterima_pada, bentuk ('array' or 'lines'), rusak
     (an array file that does not parse as one JSON value), and ``items``: an
     array of ``struct(mentah, v)`` with each record's raw text and parsed
-    value (NULL when it is not exactly one JSON value). Parsing happens
-    before records are exploded, so later filters on validation results
+    value (NULL when it is not exactly one JSON value). A broken file has its
+    whole text as the only item. Parsing happens before records are exploded, so later filters on validation results
     cannot pull the parse into their own conditions.
     """
     files = spread(files)
@@ -171,13 +173,14 @@ def parse_files(files: DataFrame) -> DataFrame:
     elements = array_elements(isi)
     lines = F.filter(F.split(isi, "\n"), lambda s: ~F.regexp_like(s, F.lit(rf"^{_SPACE}*$")))
     from_array = F.transform(elements, lambda e: F.struct(e.alias("mentah"), F.try_parse_json(e).alias("v")))
+    broken = F.array(F.struct(isi.alias("mentah"), F.lit(None).cast("variant").alias("v")))
     from_lines = F.transform(lines, lambda t: F.struct(t.alias("mentah"), strict_parse(t).alias("v")))
     return files.select(
         "nama_berkas",
         "diterima_pada",
         F.when(is_array, F.lit("array")).otherwise(F.lit("lines")).alias("bentuk"),
         (is_array & elements.isNull()).alias("rusak"),
-        F.when(is_array, F.coalesce(from_array, F.array())).otherwise(from_lines).alias("items"),
+        F.when(is_array, F.coalesce(from_array, broken)).otherwise(from_lines).alias("items"),
     )
 
 
@@ -185,21 +188,22 @@ def explode_records(parsed: DataFrame, keys: dict[str, str], schema: T.StructTyp
     """One row per record: file columns, urutan, mentah, alasan (NULL when accepted), typed values.
 
     Validation runs on the exploded rows as ordinary column expressions, so
-    it is compiled by whole-stage code generation. With ``keep_empty`` a file
-    without records still yields one row whose ``urutan`` is NULL.
+    it is compiled by whole-stage code generation. A broken file yields one row
+    whose ``urutan`` is NULL, and with ``keep_empty`` so does a file without records.
     """
     explode = F.posexplode_outer if keep_empty else F.posexplode
     rows = parsed.select("nama_berkas", "diterima_pada", "bentuk", "rusak", explode("items").alias("_pos", "_item"))
     rows = rows.select(
         "nama_berkas",
-        (F.col("_pos") + 1).cast("int").alias("urutan"),
+        F.when(~F.col("rusak"), F.col("_pos") + 1).cast("int").alias("urutan"),
         "diterima_pada",
         "bentuk",
         "rusak",
         F.col("_item.mentah").alias("mentah"),
         F.col("_item.v").alias("_v"),
     )
-    return validate_records(rows, "_v", keys, schema).drop("_v")
+    reason = F.when(F.col("rusak"), F.lit("berkas_rusak")).otherwise(F.col("alasan"))
+    return validate_records(rows, "_v", keys, schema).drop("_v").withColumn("alasan", reason)
 
 
 def records_of(files: DataFrame, kind: str) -> DataFrame:
@@ -208,27 +212,12 @@ def records_of(files: DataFrame, kind: str) -> DataFrame:
     return explode_records(parse_files(files), keys, schema)
 
 
-def broken_files(files: DataFrame) -> DataFrame:
-    """Array files that do not parse, as quarantine rows for the whole file."""
-    broken = _is_array_text(F.col("isi")) & array_elements(F.col("isi")).isNull()
-    return spread(files).where(broken).select(
-        "nama_berkas",
-        F.lit(None).cast("int").alias("urutan"),
-        "diterima_pada",
-        F.col("isi").alias("mentah"),
-        F.lit("berkas_rusak").alias("alasan"),
-    )
-
-
-def split_records(records: DataFrame, broken: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
-    """(accepted, quarantine) from validated records and broken files."""
+def split_records(records: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
+    """(accepted, quarantine) from validated records; store these first to parse the files only once."""
     _, schema = _kind_spec(kind)
-    cols = [f.name for f in schema.fields]
-    accepted = records.where(F.col("alasan").isNull()).select("nama_berkas", "urutan", "diterima_pada", *cols)
-    rejected = records.where(F.col("alasan").isNotNull()).select(
-        "nama_berkas", "urutan", "diterima_pada", "mentah", "alasan"
-    )
-    return accepted, rejected.unionByName(broken)
+    file = ("nama_berkas", "urutan", "diterima_pada")
+    accepted = records.where(F.col("alasan").isNull()).select(*file, *schema.fieldNames())
+    return accepted, records.where(F.col("alasan").isNotNull()).select(*file, "mentah", "alasan")
 
 
 def ingest(files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
@@ -239,7 +228,7 @@ def ingest(files: DataFrame, kind: str) -> tuple[DataFrame, DataFrame]:
     (NULL for a whole broken file), diterima_pada, mentah (raw text) and
     alasan (reason).
     """
-    return split_records(records_of(files, kind), broken_files(files), kind)
+    return split_records(records_of(files, kind), kind)
 
 
 def _kind_spec(kind: str) -> tuple[dict[str, str], T.StructType]:
@@ -273,38 +262,43 @@ def audit(files: DataFrame, kind: str) -> DataFrame:
     )
 
 
-EXPORT_TABLE = "ekspor"
-
-
 def export_json(df: DataFrame, path: str, keys: dict[str, str]) -> None:
     """Write rows as JSON Lines keyed by display names, replacing earlier output in ``path``.
 
     NULL fields are written as JSON null, dates as yyyy-MM-dd, and non-ASCII
-    text unescaped in UTF-8. Each export is written to a new folder under
-    ``path`` and then published in one step, so readers see either the old
-    or the new export and nothing is deleted.
+    text unescaped in UTF-8. The new files are written completely before the
+    earlier export's files are moved into a folder whose name begins with
+    ``_``, which Spark's readers skip. So a failed export leaves the old one,
+    and nothing is deleted. Other files in ``path`` stay where they are.
     """
-    from klinika.sources.store import TableStore
-
     by_column = {column: display for display, column in keys.items()}
     out = df.select(*[F.col(c).alias(by_column[c]) for c in df.columns if c in by_column])
-    options = {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd", "encoding": "UTF-8"}
-    with TableStore(df.sparkSession, path).transaction() as tx:
-        tx.write_as(EXPORT_TABLE, out, "json", options)
+    run = uuid.uuid4().hex
+    new, old = f"{path}/_new-{run}", f"{path}/_replaced-{run}"
+    out.write.options(ignoreNullFields="false", dateFormat="yyyy-MM-dd", encoding="UTF-8").json(new)
 
+    context = df.sparkSession.sparkContext
+    to_path = context._jvm.org.apache.hadoop.fs.Path
+    files = to_path(path).getFileSystem(context._jsc.hadoopConfiguration())
 
-def exported_paths(spark, path: str) -> list[str]:
-    """Folders holding the current export in ``path``."""
-    from klinika.sources.store import TableStore
+    def move(source: str, target: str) -> None:
+        names = [f.getPath().getName() for f in files.listStatus(to_path(source)) if f.isFile()]
+        names = [n for n in names if n.startswith("part-") and ".json" in n]
+        if names:
+            files.mkdirs(to_path(target))
+        for name in names:
+            if not files.rename(to_path(f"{source}/{name}"), to_path(f"{target}/{name}")):
+                raise OSError(f"could not move {name} from {source} to {target}")
 
-    return TableStore(spark, path).paths_of(EXPORT_TABLE)
+    move(path, old)
+    move(new, path)
 
 
 def read_exported(spark, path: str, keys: dict[str, str], types: dict[str, T.DataType] | None = None) -> DataFrame:
     """Read the current export back, naming each key lower-cased with '_' for spaces."""
     types = types or {}
     schema = T.StructType([T.StructField(k, types.get(k, T.StringType())) for k in keys])
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(exported_paths(spark, path))
+    df = spark.read.schema(schema).option("mode", "FAILFAST").json(path)
     return df.select(*[F.col(f"`{k}`").alias(k.lower().replace(" ", "_")) for k in keys])
 
 

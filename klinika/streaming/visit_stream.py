@@ -23,6 +23,7 @@ from klinika.operators.merge import RECEIPT_ORDER, winners_with_receipt
 from klinika.plans import files as file_jobs
 from klinika.plans.mart import build_mart
 from klinika.schemas import FILE_SCHEMA, VISIT_COLUMNS, VISIT_SCHEMA
+from klinika.sources import json_files
 from klinika.sources.store import TableStore
 
 
@@ -75,9 +76,10 @@ def merge_visit_file_batch(store: TableStore, batch: DataFrame, run_id: str | No
     """
     if run_id is not None and store.has_completed(run_id):
         return
-    accepted, quarantine = file_jobs.ingest_visit_files(batch)
-    batch_winners = winners_with_receipt(accepted, "id_pendaftaran", VISIT_COLUMNS)
     with store.transaction(run_id) as tx:
+        records = tx.work("_catatan", json_files.records_of(batch, "pendaftaran"))
+        accepted, quarantine = json_files.split_records(records, "pendaftaran")
+        batch_winners = winners_with_receipt(accepted, "id_pendaftaran", VISIT_COLUMNS)
         tx.append("karantina_pendaftaran", quarantine)
         fresh = tx.work("_baru", batch_winners.withColumn(PART, id_month(F.col("id_pendaftaran"))))
         touched = [r[0] for r in fresh.select(PART).distinct().collect()]

@@ -23,13 +23,14 @@ def derby(name):
 ])
 def test_export_round_trip(spark, scratch, odd_dir, table, keys, kind):
     df = read_table(spark, odd_dir, table)
-    json_files.export_json(df, scratch, keys)
+    json_files.export_json(df.unionAll(df).repartition(3), scratch, keys)
     json_files.export_json(df, scratch, keys)  # replaces the earlier output
-    files = json_files.files_from_folder(spark, [p + "/*.json" for p in json_files.exported_paths(spark, scratch)])
+    assert spark.read.json(scratch).count() == df.count()
+    files = json_files.files_from_folder(spark, scratch + "/*.json")
     accepted, quarantine = json_files.ingest(files, kind)
     assert quarantine.count() == 0
     assert bag(accepted.select(*df.columns).collect()) == bag(df.collect())
-    text = spark.read.text(json_files.exported_paths(spark, scratch)).collect()
+    text = spark.read.text(scratch).collect()
     assert any(": null" in r.value or ":null" in r.value for r in text)
 
 

@@ -1,11 +1,12 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from klinika.functions.keys import date_month, id_month
 from klinika.plans import refresh
-from klinika.plans.mart import build_mart
+from klinika.plans.mart import PrivacyCheckFailed, build_mart
 from klinika.sources.store import TableStore
 from klinika.sources.tables import read_table
 from tests.helpers import bag
@@ -153,15 +154,37 @@ def test_privacy_gate_blocks_unmasked_mart(spark, scratch, small_dir):
         # A made-up clear-text phone number slipping into the mart.
         leaked = store.read("data_mart").limit(5).withColumn("nomor_telepon", F.lit("081234567890"))
         refresh.write_mart(tx, leaked)
-        tx.check(refresh._privacy_gate)
 
-    with pytest.raises(refresh.PrivacyCheckFailed):
+    with pytest.raises(PrivacyCheckFailed):
         refresh.logged_load(store, load)
+    monthly = store.read("data_mart").where("nomor_telepon IS NOT NULL")
+    refresh.store_mart_by_month(store, monthly.limit(0))
+    with pytest.raises(PrivacyCheckFailed):
+        refresh.store_mart_by_month(store, monthly.withColumn("nomor_telepon", F.lit("081234567890")))
+    assert refresh.mart_month_slice(store).isEmpty()
     assert bag(store.read("data_mart").collect()) == before
     last = store.read("etl_logs").orderBy(F.col("id_result").desc()).first()
     assert store.read("etl_logs").count() == logs + 1 and last.status == "FAILED"
 
 
+def test_log_time_is_the_end_of_the_run_and_rows_are_added(spark, scratch, small_dir):
+    store = store_for(spark, scratch, small_dir)
+    ended = []
+
+    def load(tx):
+        tx.write("hasil", spark.range(3))
+        time.sleep(1)  # a slow last step
+        ended.append(spark.sql("SELECT localtimestamp()").first()[0])
+
+    refresh.logged_load(store, load)
+    first = store.segments("etl_logs")
+    refresh.logged_load(store, load)
+    assert store.segments("etl_logs")[: len(first)] == first and len(store.segments("etl_logs")) == len(first) + 1
+    last = store.read("etl_logs").orderBy(F.desc("id_result")).limit(2).collect()
+    assert last[0].id_result == last[1].id_result + 1 and [r.status for r in last] == ["SUCCESS", "SUCCESS"]
+    assert all(r.datetime >= end for r, end in zip(last, reversed(ended), strict=True))
+
+
 def test_working_tables_are_private_and_removed(spark, scratch):
     store = TableStore(spark, scratch)
     with store.transaction("r1") as tx:
