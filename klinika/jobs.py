@@ -10,6 +10,7 @@ same logic runs against any other source of DataFrames.
 from __future__ import annotations
 
 import datetime as dt
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from klinika.operators import dedupe as _dedupe
 from klinika.operators.joins import hot_keys
 from klinika.operators.numbering import first_rows, number_rows
 from klinika.plans import files as file_jobs
-from klinika.plans import mart, outbreaks, patients, refresh, release, reports, runlog, spellings
+from klinika.plans import counts, episodes, mart, outbreaks, patients, patterns, refresh, release, reports, runlog, senders, spellings
 from klinika.schemas import PATIENT_COLUMNS, PATIENT_DISPLAY_KEYS, PATIENT_SCHEMA, VISIT_COLUMNS, VISIT_DISPLAY_KEYS
 from klinika.session import scratch_folder
 from klinika.sources import json_files
@@ -680,3 +681,70 @@ def clinic_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected file records per kind, receipt day and reason."""
     return file_jobs.quarantine_summary(_files(spark, data_dir, "pendaftaran"), _files(spark, data_dir, "pasien"))
+
+
+# --- patients over time -----------------------------------------------------------------
+
+
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each patient's visits with gaps of fewer than 14 days as one care episode."""
+    return episodes.care_episodes(_visits(spark, data_dir), read_table(spark, data_dir, "gejala_to_diagnosis"))
+
+
+def return_time_by_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated share of cases whose patients haven't returned yet, per diagnosis and day."""
+    lookup = read_table(spark, data_dir, "gejala_to_diagnosis")
+    return episodes.return_times(_visits(spark, data_dir), lookup, dt.date(2024, 1, 1), dt.date(2024, 6, 30))
+
+
+def distinct_patients_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct patients per clinic for any run of months, from stored monthly summaries."""
+    store = warehouse(spark, data_dir, "distinct_patients_any_period")
+    counts.store_patient_summaries(store, _visits(spark, data_dir))
+    return counts.patients_of_any_period(store)
+
+
+def private_district_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly patients per district with noise that hides every single person.
+
+    The session's setting ``spark.klinika.noiseSeed`` decides the noise and must
+    stay secret; where it is missing, the session gets a random one.
+    """
+    if not spark.conf.get("spark.klinika.noiseSeed", None):
+        spark.conf.set("spark.klinika.noiseSeed", secrets.token_hex(32))
+    months = [f"2024-{m:02}-01" for m in range(1, 7)]
+    return counts.private_district_counts(
+        _visits(spark, data_dir),
+        _patients(spark, data_dir),
+        read_table(spark, data_dir, "daftar_kecamatan"),
+        months,
+        spark.conf.get("spark.klinika.noiseSeed"),
+    )
+
+
+def diagnoses_found_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sets of diagnoses that one patient in a hundred has, compared with chance."""
+    return patterns.diagnoses_found_together(_visits(spark, data_dir), read_table(spark, data_dir, "gejala_to_diagnosis"))
+
+
+def clinic_pathways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders of clinics that one patient in a hundred goes through."""
+    return patterns.clinic_pathways(_visits(spark, data_dir))
+
+
+# --- senders of files -------------------------------------------------------------------
+
+
+def _notes_and_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    notes = read_table(spark, data_dir, "pengiriman_berkas")
+    return notes, _files(spark, data_dir, "pendaftaran"), _files(spark, data_dir, "pasien")
+
+
+def delivery_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Announced files against those received and accepted."""
+    return senders.delivery_reconciliation(*_notes_and_files(spark, data_dir))
+
+
+def sender_format_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keys and value types in each sender's records, and since when."""
+    return senders.sender_format_history(*_notes_and_files(spark, data_dir))

@@ -18,6 +18,8 @@ TABLES = [
     "berkas_pendaftaran",
     "berkas_pasien",
     "peta_ejaan",
+    "pengiriman_berkas",
+    "daftar_kecamatan",
 ]
 
 
