@@ -32,7 +32,7 @@ from klinika.llm.token_counts import SPACE
 from klinika.session import scratch_folder
 
 STRETCH = 1 << 19
-MOST_BYTES = 100_000_000
+MOST_BYTES = 70_000_000
 #: At most this many pairs of ids are broadcast.
 FREQUENT = 300_000
 #: How byte-level vocabularies split texts before they merge bytes.
