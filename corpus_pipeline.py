@@ -46,11 +46,10 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Repeat documents of sources that weigh more; every document stays at least once."""
+    """Repeat documents of sources that weigh more, in the order of the mix; every document stays at least once."""
     weights = mixing.cycled_weights(jobs.SOURCE_WEIGHTS)
-    mixed = mixing.mix(docs, mixing.word_count("text"), weights, least=1.0)
-    # The last repeated document of a source would be cut; whole ones are enough here.
-    return mixed.where("copy = 0 OR words = size").select("row.*")
+    mixed = mixing.mix(docs, mixing.word_count("text"), weights, least=1.0, cut=False)
+    return mixed.orderBy("slot", "place").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -63,7 +63,7 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Words of every document that a mix of 150% of all words takes, sources weighing 3, 1, 2 in turn."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "source", mixing.word_count("text").alias("words"))
     mixed = mixing.mix(docs, F.col("words"), mixing.cycled_weights(SOURCE_WEIGHTS))
-    return mixing.words_taken(mixed).select("doc_id", "source", "size", "source_size", "target", "taken")
+    return mixing.words_taken(mixed).select("doc_id", "source", "size", "source_size", "target", "taken", "slot")
 
 
 def near_duplicate_texts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ among the sources, so at every length of the series each source has had
 about its share. The r-th slot of a source takes the r-th block of that
 source: its documents in shuffled order, cut where a block's words are full.
 A source that is wanted more than once starts again from its first block.
+Only what has a slot is in the mix.
 
 Everything is DataFrame operations. Running totals are taken in two steps
 (within a hashed or numbered part, then over the parts' sums), so a source
@@ -15,8 +16,6 @@ that holds a third of all rows is spread over many tasks.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -73,11 +72,18 @@ def cycled_weights(weights: list[int]) -> Column:
 
 
 def _slots(sources: DataFrame, block: int) -> DataFrame:
-    """``(source_key, rank, slot)``: when the rank-th block of a source is due."""
-    needs = sources.select("source_key", F.ceil(F.col("target") / block).alias("need")).where("need > 0")
+    """The schedule: ``(source_key, block, copies)``, where copies lists each ``slot`` that a block of a source fills.
+
+    ``copy`` says for the how-manieth time the block is due, and ``room`` how
+    many of its words the slot takes: all but for the last slot of a source.
+    """
+    size, target = F.greatest("source_size", F.lit(1)), F.floor(F.col("target") + 1e-6)
+    turns, blocks = F.floor(target / size), F.ceil(size / block)
+    # A source without words has one slot, which takes its empty documents.
+    need = F.when(F.col("source_size") == 0, 1).otherwise(turns * blocks + F.ceil((target - turns * size) / block))
+    needs = sources.select("source_key", size.alias("size"), target.alias("words"), blocks.alias("blocks"), need.alias("need")).where("need > 0")
     edges = needs.select(
-        "source_key",
-        "need",
+        "*",
         (F.sum("need").over(W.orderBy("source_key")) - F.col("need")).alias("low"),
         F.greatest(F.ceil(F.log2(F.sum("need").over(W.partitionBy()))), F.lit(1)).cast("int").alias("digits"),
     )
@@ -85,11 +91,16 @@ def _slots(sources: DataFrame, block: int) -> DataFrame:
     points = (
         edges.select("*", F.explode(F.expr(f"sequence(low, low + need - 1, {stretch})")).alias("first"))
         .repartition("source_key", "first")
-        .select("source_key", "digits", F.explode(F.expr(f"sequence(first, least(first + {stretch}, low + need) - 1)")).alias("point"))
+        .select("*", F.explode(F.expr(f"sequence(first, least(first + {stretch}, low + need) - 1)")).alias("point"))
     )
     turned = F.conv(F.reverse(F.lpad(F.bin("point"), F.col("digits"), F.lit("0"))), 2, 10).cast("long")
-    timed = points.withColumn("slot", turned).withColumn("stage", F.floor(F.col("slot") * PARTS / F.pow(F.lit(2.0), "digits")))
-    return _running(timed, "stage", [F.col("slot")], {"rank": F.lit(1)}).select("source_key", "rank", "slot")
+    timed = points.select("source_key", "size", "words", "blocks", "digits", turned.alias("slot"))
+    timed = timed.withColumn("stage", F.floor(F.col("slot") * PARTS / F.pow(F.lit(2.0), "digits")))
+    ranked = _running(timed, "stage", [F.col("slot")], {"rank": F.lit(1)})
+    due = ranked.withColumns({"copy": F.floor(F.col("rank") / F.col("blocks")), "block": F.col("rank") % F.col("blocks")})
+    room = F.least(F.lit(block), F.col("size") - F.col("block") * block, F.col("words") - F.col("copy") * F.col("size") - F.col("block") * block)
+    one = F.struct(F.col("copy").cast("int").alias("copy"), "slot", room.cast("long").alias("room"))
+    return due.groupBy("source_key", "block").agg(F.sort_array(F.collect_list(one)).alias("copies"))
 
 
 def mix(
@@ -102,17 +113,20 @@ def mix(
     block: int = BLOCK,
     source: str = "source",
     doc_id: str = "doc_id",
+    cut: bool = True,
 ) -> DataFrame:
     """Schedule documents so that each source's words meet its target.
 
     Returns ``row`` (the input row), ``size``, ``source_size``, ``target``,
-    ``place`` (position of the document in its source) and, once for each
-    time the mix takes the document, ``copy`` (0, 1, ...), ``slot`` (its time in
-    the mix) and ``words`` taken. The last document of a source may be taken in
-    part. A document that isn't taken has one row with null in these three.
+    ``place`` (position of the document in its source) and, for every slot that
+    takes words of the document, ``copy`` (0, 1, ...), ``slot`` (its time in the
+    mix) and ``words`` taken. A document that reaches over several blocks has a
+    row for each. With ``cut=False`` documents stay whole instead: each belongs to
+    the block where it begins, and a source may exceed its target by one document.
+    A document without a slot has one row with null in these three.
 
     Null sources are a source of their own. Documents without words are taken
-    if their whole source is. The order within a source follows hashes of id
+    with the word before them. The order within a source follows hashes of id
     and contents, so a repeated run gives the same mix.
     """
     key = F.coalesce(F.concat(F.lit("="), F.col("row")[source]), F.lit(""))
@@ -124,34 +138,38 @@ def mix(
     order = [F.col("chance"), F.col("row")[doc_id], F.col("size"), F.xxhash64("row")]
     placed = _running(rows, "part", order, {"start": F.col("size"), "place": F.lit(1)}).drop("part", "chance")
 
-    def begin(turn: Column) -> Column:
-        return turn * F.col("source_size") + F.col("start")
-
-    whole_source = F.col("target") >= F.col("source_size")
-    turns = F.filter(
-        F.sequence(F.lit(0), F.lit(math.ceil(most) - 1)),
-        lambda turn: (begin(turn) < F.floor("target")) | ((turn == 0) & whole_source),
+    begin = F.when(F.col("size") > 0, F.col("start")).otherwise(F.greatest(F.col("start") - 1, F.lit(0)))
+    first, last = F.floor(begin / block), F.floor(F.greatest(F.col("start") + F.col("size") - 1, begin) / block)
+    parts = placed.withColumn("_begin", begin).withColumn("block", F.explode(F.sequence(first, last)) if cut else first)
+    # Where the document begins and ends in the block.
+    low = F.greatest(F.col("_begin") - F.col("block") * block, F.lit(0))
+    high = F.least(F.col("start") + F.col("size") - F.col("block") * block, F.lit(block))
+    room = F.col("_copy")["room"]
+    words = F.greatest(F.least(high, room) - low, F.lit(0)) if cut else F.col("size")
+    found = (
+        parts.join(_slots(sources, block), ["source_key", "block"], "left")
+        .join(sources.select("source_key", "source_size", "target"), "source_key")
+        .withColumn("copies", F.filter("copies", lambda c: (low < c["room"]) | (F.col("source_size") == 0)))
+        .withColumn("_copy", F.explode_outer("copies"))
     )
-    whole = whole_source & (F.col("copy") == 0)
-    taken = (
-        placed.join(sources.select("source_key", "source_size", "target"), "source_key")
-        .withColumn("copy", F.explode_outer(turns))
-        .withColumn("_begin", begin(F.col("copy")))
-        .withColumn("words", F.when(F.col("copy").isNotNull(), F.when(whole, F.col("size")).otherwise(F.least("size", F.floor("target") - F.col("_begin")))))
-        .withColumn("rank", F.floor(F.col("_begin") / block))
-    )
-    return taken.join(_slots(sources, block), ["source_key", "rank"], "left").select(
-        "row", "size", "source_key", "source_size", "target", "place", "copy", "slot", "words"
+    return found.select(
+        "row", "size", "source_key", "source_size", "target", "place", "_copy.copy", "_copy.slot", F.when(F.col("_copy").isNotNull(), F.least(words, "size")).alias("words")
     )
 
 
 def words_taken(mixed: DataFrame) -> DataFrame:
-    """One row per document of a mix, with ``taken``: its words in the mix, repeats counted."""
+    """One row per document of a mix, with ``taken`` (its words in the mix, repeats counted) and its first ``slot``.
+
+    Input columns with the names of new ones are replaced.
+    """
+    new = ["size", "source_size", "target", "taken", "slot"]
+    others = [F.col("row")[c].alias(c) for c in mixed.schema["row"].dataType.names if c not in new]
     return (
         mixed.groupBy("source_key", "place")
         .agg(
             *[F.first(c).alias(c) for c in ("row", "size", "source_size", "target")],
             F.coalesce(F.sum("words"), F.lit(0)).alias("taken"),
+            F.min("slot").alias("slot"),
         )
-        .select("row.*", "size", "source_size", "target", "taken")
+        .select(*others, *new)
     )

@@ -4,7 +4,7 @@ import gzip
 import itertools
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -196,13 +196,37 @@ def test_cascade_gives_the_same_verdict_in_any_order(spark):
         assert [r.rejected_by is None for r in found] == [False, False, True, False]
 
 
-def test_schedule_is_even(spark):
-    """After any number of slots, each source has had about its share."""
-    sources = spark.createDataFrame([("=a", 700.0), ("=b", 200.0), ("=c", 100.0)], "source_key string, target double")
-    slots = [r.source_key for r in mixing._slots(sources, 1).orderBy("slot").collect()]
-    assert Counter(slots) == {"=a": 700, "=b": 200, "=c": 100}
-    for n in range(50, 1000, 50):
-        assert abs(slots[:n].count("=a") - 0.7 * n) < 12
+def test_schedule_decides_the_mix(spark):
+    """After any number of slots, each source has had about its share, and a slot takes one block of one source."""
+    rows = [(k, source, k % 7) for k, source in enumerate("a" * 600 + "b" * 250 + "c" * 150)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, target int")
+    mixed = mixing.mix(docs, F.col("target"), mixing.cycled_weights([3, 1, 2]), block=10).cache()
+    taken = [r for r in mixed.collect() if r.words]
+    sizes, blocks, target = Counter(), defaultdict(set), {r.source_key: r.target for r in taken}
+    for r in taken:
+        sizes[r.slot] += r.words
+        blocks[r.slot].add((r.source_key, r.copy))
+    assert max(sizes.values()) == 10 and all(len(b) == 1 for b in blocks.values())
+    order = sorted(sizes)
+    for n in range(40, len(order), 40):
+        had = Counter()
+        for slot in order[:n]:
+            had[next(iter(blocks[slot]))[0]] += sizes[slot]
+        for source, words in target.items():
+            assert abs(had[source] - words * sum(had.values()) / sum(target.values())) < 120
+    found = mixing.words_taken(mixed)
+    assert found.columns == ["doc_id", "source", "size", "source_size", "target", "taken", "slot"]
+    totals = {r.source: r for r in found.groupBy("source").agg(F.sum("taken").alias("taken"), F.first("target").alias("target")).collect()}
+    assert all(0 <= r.target - r.taken < 1 for r in totals.values())
+
+
+def test_whole_documents_in_a_mix(spark):
+    rows = [(k, source, size) for k, (source, size) in enumerate([("a", 35), ("a", 0), ("a", 3), (None, 0), ("b", 10), ("b", 0), ("b", 10), ("b", 1)])]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n int")
+    mixed = mixing.mix(docs, F.col("n"), mixing.cycled_weights([3, 1]), least=1.0, block=10, cut=False).collect()
+    assert {r.row.doc_id for r in mixed} == set(range(8))
+    assert all(r.slot is not None and r.words == r.size for r in mixed)
+    assert max(Counter(r.row.doc_id for r in mixed).values()) <= 2
 
 
 @pytest.mark.parametrize("name", ["related-work", "side-effects", "social-history", "search-algorithms", "alert-levels", "share-price"])
