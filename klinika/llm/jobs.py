@@ -110,13 +110,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures of every document, and whether it passes all rules."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     own = {name: measure("text") for name, measure in quality.MEASURES.items()}
-    order = quality.measured_order(docs, quality.style_rules(own))
     known = {name: F.col(name) for name in own}
-    judged = quality.cascade(docs.withColumns(own), quality.style_rules(known), order)
-    base = quality.base_rules(known)
-    return judged.withColumn("base_failed", base["short"] | base["repetitive"]).select(
-        "doc_id", *own, "base_failed", (~F.col("base_failed") & F.col("rejected_by").isNull()).alias("kept")
-    )
+    base, style = quality.base_rules(known), quality.style_rules(known)
+    order = [*base, *quality.measured_order(docs, style, own)]
+    judged = quality.cascade(docs.withColumns(own), base | style, order)
+    return judged.select("doc_id", *own, (base["short"] | base["repetitive"]).alias("base_failed"), F.col("rejected_by").isNull().alias("kept"))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

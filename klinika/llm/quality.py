@@ -4,7 +4,9 @@ A rule is a condition that a bad text meets. A document is rejected by the
 first rule it meets, and later rules are not computed for it. So the order
 matters for speed, not for the verdict: on a sample, every rule's rejections
 and running time are measured, and rules run in order of rejections per
-second. All rules are column expressions.
+second. Rules that only compare measures known already cost next to nothing
+and come early; those that search the text again are left to what remains.
+All rules are column expressions.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from pyspark.sql import functions as F
 
 WORD = r"[^\x20\x09-\x0D]+"
 WINDOW = 5
-SAMPLE = 2_000
+SAMPLE = 10_000
 
 
 def _with(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -93,25 +95,48 @@ def base_rules(m: dict[str, Column]) -> dict[str, Column]:
 
 
 def style_rules(m: dict[str, Column], text: str = "text") -> dict[str, Column]:
-    """Symbols in a tenth of the words, lines repeated, words of unusual length, mostly capitals."""
-    lines = _count(text, "\n") + 1
+    """Rules on the form of a text; the first three read measures, the others the text.
+
+    Symbols in a tenth of the words, lines repeated, words of unusual length,
+    mostly capitals, mostly words without a letter, nearly all lines list items,
+    and three or more lines, a third of all, broken off by an ellipsis.
+    """
+    breaks = _count(text, "\n") + 1
+    lines = _count(text, r"[^\x20\x09-\x0D][^\n]*")
+    listed = _count(text, r"(?md)^[ \t]*[-*•‣◦●▪][ \t]")
+    broken = _count(text, r"(?:\.\.\.|…)[ \t\r]*(?:\n|\z)")
+    letterless = _count(text, r"(?<![^\x20\x09-\x0D])[^\x20\x09-\x0D\p{L}]++(?![^\x20\x09-\x0D])")
     return {
         "symbols": 10 * m["n_symbols"] > m["n_words"],
-        "lines": 10 * m["n_dup_lines"] > 3 * lines,
+        "lines": 10 * m["n_dup_lines"] > 3 * breaks,
         "word_length": (m["word_chars"] < 2 * m["n_words"]) | (m["word_chars"] > 12 * m["n_words"]),
         "capitals": 2 * _count(text, r"\p{Lu}") > m["word_chars"],
+        "letterless": 2 * letterless > m["n_words"],
+        "list": (listed >= 3) & (10 * listed > 9 * lines),
+        "broken_off": (broken >= 3) & (3 * broken > lines),
     }
 
 
-def measured_order(docs: DataFrame, rules: dict[str, Column], sample: int = SAMPLE) -> list[str]:
-    """Names of the rules by rejections per second, measured on ``sample`` rows."""
-    few = docs.limit(sample).persist()
+def measured_order(docs: DataFrame, rules: dict[str, Column], known: dict[str, Column] | None = None, sample: int = SAMPLE) -> list[str]:
+    """Names of the rules by rejections per second, measured on about ``sample`` rows.
+
+    ``known`` are columns that the rules read and that are computed in any case,
+    so their cost doesn't count.
+    """
+    share = min(1.0, sample / max(1, docs.count()))
+    few = docs.sample(share, seed=7).withColumns(known or {}).persist()
+
+    def timed(rows: DataFrame) -> tuple[int, float]:
+        began = time.monotonic()
+        return rows.count(), time.monotonic() - began
+
     few.count()
+    idle = min(timed(few.where(F.rand() < 2))[1] for _ in range(2))
     worth = {}
     for name, rule in rules.items():
-        began = time.monotonic()
-        rejected = few.where(rule).count()
-        worth[name] = rejected / (time.monotonic() - began)
+        rejected, spent = timed(few.where(rule))
+        # One rejection more for each, so that of rules that reject nothing the cheapest comes first.
+        worth[name] = (rejected + 1) / max(spent - idle, 0.001)
     few.unpersist()
     return sorted(rules, key=lambda name: -worth[name])
 

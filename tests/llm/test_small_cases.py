@@ -196,6 +196,31 @@ def test_cascade_gives_the_same_verdict_in_any_order(spark):
         assert [r.rejected_by is None for r in found] == [False, False, True, False]
 
 
+def test_rejected_rows_skip_later_rules(spark):
+    docs = spark.createDataFrame([(k % 10,) for k in range(500)], "n int")
+    fails = F.when(F.col("n") < 9, F.raise_error(F.lit("computed for a rejected row")).cast("boolean")).otherwise(F.lit(False))
+    found = quality.cascade(docs, {"costly": fails, "cheap": F.col("n") < 9}, ["cheap", "costly"])
+    assert found.where("rejected_by = 'cheap'").count() == 450 and found.where("rejected_by IS NULL").count() == 50
+    slow = F.aggregate(F.sequence(F.lit(1), F.lit(20_000)), F.col("n"), lambda total, k: (total + k) % 1_000) >= 0
+    assert quality.measured_order(docs, {"slow": slow, "never": F.col("n") < 0, "quick": F.col("n") < 9})[0] == "quick"
+
+
+def test_rules_on_the_form_of_texts(spark):
+    """Texts made up for the test, each with one fault."""
+    words = "some ordinary words stand here"
+    texts = {
+        "letterless": "12 345 6,7 8.9 -- 10 eleven 12:30 13 14 15 16",
+        "list": "\n".join(f"- {words} {k}" for k in range(5)),
+        "broken_off": "\n".join([*(f"{words} {k} …" for k in range(2)), f"{words}...", words]),
+        None: f"{words}...\n- {words}\n\n- 12 {words}\nand an end.",
+    }
+    docs = spark.createDataFrame([(name, text) for name, text in texts.items()], "want string, text string")
+    own = {name: measure("text") for name, measure in quality.MEASURES.items()}
+    rules = quality.style_rules(own)
+    found = quality.cascade(docs, rules, [*rules]).collect()
+    assert [r.rejected_by for r in found] == [r.want for r in found]
+
+
 def test_schedule_decides_the_mix(spark):
     """After any number of slots, each source has had about its share, and a slot takes one block of one source."""
     rows = [(k, source, k % 7) for k, source in enumerate("a" * 600 + "b" * 250 + "c" * 150)]
