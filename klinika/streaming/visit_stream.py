@@ -30,11 +30,11 @@ from klinika.sources.store import TableStore
 def received_files_stream(
     spark: SparkSession, folder: str, table: str = "berkas_pendaftaran", max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream of file rows from Parquet files named ``<table>*.parquet`` in ``folder``."""
-    reader = spark.readStream.schema(FILE_SCHEMA).option("pathGlobFilter", f"{table}*.parquet")
+    """Stream of file rows from everything named ``<table>*.parquet`` in ``folder``: Parquet files, or folders of them."""
+    reader = spark.readStream.schema(FILE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{table}*.parquet")
 
 
 def _start(stream: DataFrame, store: TableStore, name: str, handler, available_now: bool) -> StreamingQuery:

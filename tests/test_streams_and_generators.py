@@ -3,6 +3,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from klinika import jobs
 from klinika.plans import files as file_jobs
 from klinika.plans import reports, synth
 from klinika.plans.mart import build_mart
@@ -63,6 +64,13 @@ def test_stream_clinic_day_counts_brute_force(spark, scratch, odd_dir, pieces):
     assert bag(store.read("kunjungan_poli_harian").collect()) == Counter((k[0], k[1], len(v)) for k, v in seen.items())
 
 
+def test_clinic_day_counts_of_a_table_stored_as_a_folder(spark, scratch, small_dir):
+    files = read_table(spark, small_dir, "berkas_pendaftaran")
+    files.repartition(3).write.parquet(scratch + "/tables/berkas_pendaftaran.parquet")
+    found = jobs.stream_clinic_day_counts(spark, scratch + "/tables").collect()
+    assert found and bag(found) == bag(jobs.stream_clinic_day_counts(spark, small_dir).collect())
+
+
 def test_stream_enrichment_equals_batch_mart(spark, scratch, small_dir):
     store = TableStore(spark, scratch)
     files = visit_stream.received_files_stream(spark, small_dir, "berkas_pendaftaran")
