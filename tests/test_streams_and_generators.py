@@ -83,6 +83,13 @@ def test_stream_enrichment_equals_batch_mart(spark, scratch, small_dir):
     assert bag(store.read("kunjungan_diperkaya").collect()) == bag(expected.collect())
 
 
+def test_enrichment_of_tables_stored_as_folders(spark, scratch, small_dir):
+    for name in ("berkas_pendaftaran", "data_pasien", "gejala_to_diagnosis", "diagnosis_to_obat", "data_pendaftaran"):
+        read_table(spark, small_dir, name).repartition(2).write.parquet(f"{scratch}/tables/{name}.parquet")
+    found = jobs.stream_enriched_visits(spark, scratch + "/tables").collect()
+    assert found and bag(found) == bag(jobs.stream_enriched_visits(spark, small_dir).collect())
+
+
 def test_generators_reproducible_and_well_formed(spark):
     a = synth.generate_patients(spark, 500, seed=3, partitions=1).collect()
     b = synth.generate_patients(spark, 500, seed=3, partitions=6).collect()
