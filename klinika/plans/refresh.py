@@ -119,25 +119,26 @@ def upsert_registrations(tx: Transaction, records: DataFrame) -> DataFrame:
 
     The table is stored partitioned by the month inside the registration id;
     only the months of the records' ids are read and rewritten (the first
-    run partitions the whole table). Returns the full merged table as the
-    transaction sees it.
+    run partitions the whole table). ``records`` are read several times, so
+    they should be stored. Returns the full merged table as the transaction
+    sees it.
     """
     name = "data_pendaftaran"
-    staged = tx.work("_catatan_terpilih", records.withColumn(REG_PART, id_month(F.col("id_pendaftaran"))))
-    months = sorted(r[0] for r in staged.select(REG_PART).distinct().collect())
+    months = sorted(r[0] for r in records.select(id_month(F.col("id_pendaftaran"))).distinct().collect())
     if tx.store.is_partitioned(name):
         current = tx.read_partitions(name, months, VISIT_SCHEMA)
     else:
         current = tx.read(name).select(*VISIT_COLUMNS)
-    merged = upsert(current, staged.drop(REG_PART), "id_pendaftaran")
+    merged = upsert(current, records, "id_pendaftaran")
     tx.write_partitions(name, merged.withColumn(REG_PART, id_month(F.col("id_pendaftaran"))), REG_PART)
     return tx.read(name)
 
 
 def staged_ingest(tx: Transaction, kind: str) -> tuple[DataFrame, DataFrame]:
-    """Parse the received files once, stage the validated records, and split them."""
-    files = tx.read(f"berkas_{kind}")
-    records = tx.work(f"_catatan_{kind}", json_files.records_of(files, kind))
+    """Parse the received files once, stage the validated records (raw text only of rejects), and split them."""
+    records = json_files.records_of(tx.read(f"berkas_{kind}"), kind)
+    rejected_text = F.when(F.col("alasan").isNotNull(), F.col("mentah"))
+    records = tx.work(f"_catatan_{kind}", records.withColumn("mentah", rejected_text))
     return json_files.split_records(records, kind)
 
 
