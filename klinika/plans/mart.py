@@ -92,15 +92,21 @@ def fanout(visits: DataFrame, mart: DataFrame) -> DataFrame:
     return counts.where(F.col("baris_mart") > F.col("baris_kunjungan"))
 
 
-def _side_counts(a: DataFrame, b: DataFrame) -> DataFrame:
+def _row_digest(columns: list[str]) -> Column:
+    """16 bytes that stand for a whole row: the MD5 of its values, each with its length, NULL told apart."""
+    texts = [F.col(c).cast("string") for c in columns]
+    return F.unhex(F.md5(F.concat(*[F.coalesce(F.concat(F.octet_length(t), F.lit(":"), t), F.lit("-")) for t in texts])))
+
+
+def _side_counts(a: DataFrame, b: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per distinct whole row (NULL equal to NULL): its count in ``a`` (na) and in ``b`` (nb).
 
-    One grouping over the tagged union: a single shuffle, combined on the
-    map side, instead of a full outer join on every column.
+    One grouping over the tagged union, combined on the map side. Only each
+    row's digest and the ``keep`` columns are shuffled, not the wide rows.
     """
-    cols = a.columns
+    cols = [*keep, _row_digest(a.columns).alias("_row")]
     tagged = a.select(*cols, F.lit(1).alias("_side")).unionByName(b.select(*cols, F.lit(2).alias("_side")))
-    return tagged.groupBy(*cols).agg(
+    return tagged.groupBy(*keep, "_row").agg(
         F.count(F.when(F.col("_side") == 1, 1)).alias("na"), F.count(F.when(F.col("_side") == 2, 1)).alias("nb")
     )
 
@@ -128,7 +134,7 @@ def change_report(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     'hilang' (gone) or 'berubah' (changed). Whole rows are counted on both
     sides in one grouping, then summed per id.
     """
-    rows = _side_counts(old_mart, new_mart.select(*old_mart.columns))
+    rows = _side_counts(old_mart, new_mart, keep=("id_pendaftaran",))
     per_id = rows.groupBy("id_pendaftaran").agg(
         F.sum("na").cast("long").alias("baris_lama"),
         F.sum("nb").cast("long").alias("baris_baru"),

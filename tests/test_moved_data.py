@@ -37,3 +37,12 @@ def test_staged_records_keep_raw_text_of_rejects_only(spark, scratch, odd_dir):
         records = spark.read.parquet(f"{store.root}/{tx.working['_catatan_pendaftaran']}")
         assert records.where("alasan IS NULL AND mentah IS NOT NULL").isEmpty()
         assert quarantine.where("mentah IS NOT NULL").count() > 0
+
+
+def test_rows_are_compared_by_their_digests(spark):
+    schema = "id_pendaftaran string, a string, b string"
+    old = spark.createDataFrame([("1", "x", None), ("2", "x", "y"), ("2", "x", "y"), ("3", "a", "1:b")], schema)
+    new = spark.createDataFrame([("1", None, "x"), ("2", "x", "y"), ("3", "a", "1:b"), ("4", None, None)], schema)
+    compared = mart.row_multiset_diff(old, new)
+    assert tuple(compared.first()) == (4, 4, 2, 2)
+    assert re.findall(r"Aggregate \[(\w+)#\d+\]", plan_of(compared)) == ["_row"]
