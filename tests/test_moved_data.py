@@ -46,3 +46,12 @@ def test_rows_are_compared_by_their_digests(spark):
     compared = mart.row_multiset_diff(old, new)
     assert tuple(compared.first()) == (4, 4, 2, 2)
     assert re.findall(r"Aggregate \[(\w+)#\d+\]", plan_of(compared)) == ["_row"]
+
+
+def test_changed_registrations_are_found_by_digests(spark):
+    schema = "id_pendaftaran string, a string, b string"
+    old = spark.createDataFrame([("1", "x", None), ("2", "x", "y"), ("2", "x", "y"), (None, "a", "b")], schema)
+    new = spark.createDataFrame([("1", None, "x"), ("2", "x", "y"), ("4", None, None), (None, "a", "b")], schema)
+    report = mart.change_report(old, new)
+    assert {tuple(r) for r in report.collect()} == {("1", 1, 1, "berubah"), ("2", 2, 1, "berubah"), ("4", 0, 1, "baru")}
+    assert re.search(r"Aggregate \[id_pendaftaran#\d+, _row#\d+\]", plan_of(report))
