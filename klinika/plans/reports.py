@@ -85,8 +85,9 @@ def medicine_demand_week(mart: DataFrame) -> DataFrame:
 
 
 def patient_visit_summary(visits: DataFrame) -> DataFrame:
-    v = visits.where(F.col("id_pasien").isNotNull())
-    return v.groupBy("id_pasien").agg(
+    # Files hold many rows in few bytes. Spread first, a task's distinct pairs stay few.
+    v = visits.where(F.col("id_pasien").isNotNull()).select("id_pasien", ID, "tanggal_pendaftaran", "poli_tujuan")
+    return v.repartition("id_pasien", ID).groupBy("id_pasien").agg(
         F.count_distinct(ID).cast("long").alias("kunjungan"),
         F.min("tanggal_pendaftaran").alias("pertama"),
         F.max("tanggal_pendaftaran").alias("terakhir"),

@@ -55,3 +55,7 @@ def test_changed_registrations_are_found_by_digests(spark):
     report = mart.change_report(old, new)
     assert {tuple(r) for r in report.collect()} == {("1", 1, 1, "berubah"), ("2", 2, 1, "berubah"), ("4", 0, 1, "baru")}
     assert re.search(r"Aggregate \[id_pendaftaran#\d+, _row#\d+\]", plan_of(report))
+
+
+def test_patient_summary_spreads_rows_before_grouping(spark, small_dir):
+    assert "RepartitionByExpression" in plan_of(reports.patient_visit_summary(read_table(spark, small_dir, "data_pendaftaran")))
