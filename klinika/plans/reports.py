@@ -165,7 +165,9 @@ def clinic_district_rollup(mart: DataFrame) -> DataFrame:
 
     ``grouping_id`` tells a subtotal apart from a group whose value is NULL.
     """
-    r = mart.rollup("poli_tujuan", "kecamatan").agg(
+    # Spread by registration first, so that no task holds the distinct groups of many rows.
+    rows = mart.select("poli_tujuan", "kecamatan", ID).repartition(ID)
+    r = rows.rollup("poli_tujuan", "kecamatan").agg(
         F.count_distinct(ID).cast("long").alias("kunjungan"), F.grouping_id().alias("_g")
     )
     tingkat = F.when(F.col("_g") == 0, F.lit("rinci")).when(F.col("_g") == 1, F.lit("poli")).otherwise(F.lit("total"))

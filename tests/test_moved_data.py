@@ -59,3 +59,7 @@ def test_changed_registrations_are_found_by_digests(spark):
 
 def test_patient_summary_spreads_rows_before_grouping(spark, small_dir):
     assert "RepartitionByExpression" in plan_of(reports.patient_visit_summary(read_table(spark, small_dir, "data_pendaftaran")))
+
+
+def test_rollup_spreads_rows_before_grouping(spark, small_dir):
+    assert "RepartitionByExpression" in plan_of(jobs.clinic_district_rollup(spark, small_dir))
