@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from klinika.operators.enrich import PATIENT_DIM_COLUMNS, diagnosis_medicine_lookup, masked_patients, with_medicine, with_patient
-from klinika.operators.joins import lookup_left_join
+from klinika.operators.enrich import PATIENT_DIM_COLUMNS, diagnosis_medicine_lookup, masked_patients, with_medicine
+from klinika.operators.joins import hot_keys, lookup_left_join, salted_left_join
 from klinika.operators.merge import RECEIPT_ORDER, winners_with_receipt
 from klinika.plans.mart import project_mart
 from klinika.schemas import PATIENT_COLUMNS, VISIT_COLUMNS
@@ -61,11 +61,15 @@ def mart_as_of_visit(
     Visits before a patient's first file record, and those without a date,
     take the details from ``patients``, the state before the first file.
     """
-    at_visit = records_at_visits(visits, records).withColumn("known", F.lit(True))
+    details = PATIENT_DIM_COLUMNS[1:]
+    at_visit = records_at_visits(visits, records).select("id_pasien", "day", F.struct(*details).alias("recorded"))
     dated = visits.select(*VISIT_COLUMNS, F.col("tanggal_pendaftaran").alias("day")).join(at_visit, ["id_pasien", "day"], "left")
-    recorded = dated.where("known").select(*VISIT_COLUMNS, *PATIENT_DIM_COLUMNS[1:])
-    earlier = with_patient(dated.where("known IS NULL").select(*VISIT_COLUMNS), patients)
-    return project_mart(with_medicine(recorded.unionByName(earlier), symptom_lookup, medicine_lookup))
+    # Only visits without a record ask for the earlier details; the others have no key to match.
+    asking = dated.select(*VISIT_COLUMNS, "recorded", F.when(F.col("recorded").isNull(), F.col("id_pasien")).alias("earlier_id"))
+    earlier = masked_patients(patients).select(F.col("id_pasien").alias("earlier_id"), F.struct(*details).alias("earlier"))
+    found = salted_left_join(asking, earlier, "earlier_id", hot=hot_keys(visits, "id_pasien"))
+    chosen = found.withColumn("p", F.coalesce("recorded", "earlier")).select(*VISIT_COLUMNS, *[F.col(f"p.{c}") for c in details])
+    return project_mart(with_medicine(chosen, symptom_lookup, medicine_lookup))
 
 
 def patient_dossiers(visits: DataFrame, patients: DataFrame, symptom_lookup: DataFrame, medicine_lookup: DataFrame) -> DataFrame:

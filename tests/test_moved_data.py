@@ -63,3 +63,7 @@ def test_patient_summary_spreads_rows_before_grouping(spark, small_dir):
 
 def test_rollup_spreads_rows_before_grouping(spark, small_dir):
     assert "RepartitionByExpression" in plan_of(jobs.clinic_district_rollup(spark, small_dir))
+
+
+def test_records_at_visits_are_computed_once(spark, small_dir):
+    assert plan_of(jobs.mart_as_of_visit(spark, small_dir)).count("Window [") == 1
