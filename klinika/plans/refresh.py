@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from klinika.functions.keys import id_month
-from klinika.operators.joins import lookup_left_join
+from klinika.operators.joins import broadcast_if_small, hot_keys, lookup_left_join
 from klinika.operators.merge import upsert
 from klinika.plans.mart import build_mart, write_masked
 from klinika.schemas import LOG_SCHEMA, MART_COLUMNS, MART_SCHEMA, PATIENT_COLUMNS, VISIT_COLUMNS, VISIT_SCHEMA
@@ -210,43 +210,42 @@ def incremental_mart_update(store: TableStore, run_id: str | None = None) -> Dat
 
     Mart rows are recomputed only for registrations whose id occurs in an
     accepted registration record, or whose patient id occurs in an accepted
-    patient record; all other stored mart rows are kept as they are. The
-    mart is stored partitioned by the month inside the registration id, and
-    only months holding such registrations are read and rewritten. The
-    result equals a full rebuild over the merged tables. Source tables, mart
-    and log row are published in one commit.
+    patient record; all other stored mart rows are kept as they are. The ids
+    of these registrations are found first, from the id columns alone, so
+    that whole rows are compared with them only once. The mart is stored
+    partitioned by the month inside the registration id, and only months
+    holding such registrations are read and rewritten. The result equals a
+    full rebuild over the merged tables. Source tables, mart and log row are
+    published in one commit.
     """
 
     def load(tx: Transaction) -> None:
         visit_records, visit_quarantine = staged_ingest(tx, "pendaftaran")
         patient_records, patient_quarantine = staged_ingest(tx, "pasien")
-        tv = visit_records.select("id_pendaftaran").distinct().withColumn("_tv", F.lit(True))
-        tp = patient_records.select("id_pasien").distinct().withColumn("_tp", F.lit(True))
+        # A registration that no record names has the same rows before and after the merge.
+        old_ids = tx.read("data_pendaftaran").select("id_pendaftaran", "id_pasien")
+        received = patient_records.select("id_pasien").distinct().withColumn("_tp", F.lit(True))
+        of_patients = lookup_left_join(old_ids, received, "id_pasien").where("_tp").select("id_pendaftaran")
+        touched = tx.work("_tersentuh", visit_records.select("id_pendaftaran").union(of_patients).distinct())
+        months = sorted(r[0] for r in touched.select(id_month(F.col("id_pendaftaran"))).distinct().collect())
+        touched_ids, _ = broadcast_if_small(touched.select(F.col("id_pendaftaran").alias("_id")), 1_000_000)
 
-        def flagged(df: DataFrame) -> DataFrame:
-            return lookup_left_join(lookup_left_join(df, tv, "id_pendaftaran"), tp, "id_pasien")
+        def matched(rows: DataFrame, how: str) -> DataFrame:
+            return rows.join(touched_ids, F.col("id_pendaftaran").eqNullSafe(F.col("_id")), how)
 
-        untouched = F.col("_tv").isNull() & F.col("_tp").isNull()
-        old_visits = tx.read("data_pendaftaran").select(*VISIT_COLUMNS)
         visits = upsert_registrations(tx, visit_records)
         patients = tx.write(
             "data_pasien", upsert(tx.read("data_pasien").select(*PATIENT_COLUMNS), patient_records, "id_pasien")
         )
-        affected = tx.work("_terdampak", flagged(visits).where(~untouched).select(*VISIT_COLUMNS))
-        # Months whose mart partitions change: those of touched registrations (old
-        # or new version) and of registrations of touched patients.
-        def months_of(df: DataFrame) -> DataFrame:
-            return df.select(id_month(F.col("id_pendaftaran")).alias("m"))
-
-        changed = months_of(affected).union(months_of(flagged(old_visits).where(~untouched)))
-        months = sorted(r[0] for r in changed.distinct().collect())
         if store.is_partitioned("data_mart"):
             old_mart = tx.read_partitions("data_mart", months, MART_SCHEMA)
         else:
             old_mart = tx.read("data_mart")
             months = None
-        kept = flagged(old_mart).where(untouched).select(*MART_COLUMNS)
-        fresh = build_mart(affected, patients, tx.read("gejala_to_diagnosis"), tx.read("diagnosis_to_obat"))
+        kept = matched(old_mart, "left_anti").select(*MART_COLUMNS)
+        affected = matched(visits.select(*VISIT_COLUMNS), "left_semi")
+        lookups = tx.read("gejala_to_diagnosis"), tx.read("diagnosis_to_obat")
+        fresh = build_mart(affected, patients, *lookups, hot=hot_keys(visits, "id_pasien"))
         tx.write("karantina_pendaftaran", visit_quarantine)
         tx.write("karantina_pasien", patient_quarantine)
         write_mart(tx, kept.unionByName(fresh.select(*MART_COLUMNS)), replace_all=months is None)

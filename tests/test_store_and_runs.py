@@ -117,6 +117,16 @@ def test_incremental_update_equals_full_rebuild(spark, scratch, small_dir):
     assert got == expected
 
 
+def test_incremental_update_looks_up_touched_patients_by_ids_alone(spark, scratch, small_dir, monkeypatch):
+    joined = []
+    join = refresh.lookup_left_join
+    monkeypatch.setattr(refresh, "lookup_left_join", lambda left, *rest: joined.append(left.columns) or join(left, *rest))
+    store = store_for(spark, scratch, small_dir)
+    refresh.refresh_mart(store)
+    refresh.incremental_mart_update(store)
+    assert joined == [["id_pendaftaran", "id_pasien"]]
+
+
 def test_incremental_update_rewrites_only_affected_months(spark, scratch, small_dir):
     from klinika.schemas import FILE_SCHEMA
 
