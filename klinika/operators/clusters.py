@@ -22,8 +22,9 @@ def connected_components(nodes: DataFrame, memberships: DataFrame, node: str = "
     rows. Returns ``(node, label)``; a node without keys is its own label.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    held = memberships.select(F.col(node).alias("a"), F.col(key).alias("k")).where("k IS NOT NULL").distinct().checkpoint()
-    first = held.groupBy("k").agg(F.min("a").alias("b"))
+    held = memberships.select(F.col(node).alias("a"), F.col(key).alias("k")).where("k IS NOT NULL")
+    # Most keys are held by one id only and link nothing.
+    first = held.groupBy("k").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b != last").select("k", "b")
     found = link_components(salted_left_join(held, first, "k"))
     ids = nodes.select(F.col(node)).distinct()
     return ids.join(found.withColumnRenamed("node", node), node, "left").select(
