@@ -18,6 +18,7 @@ from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,8 @@ MOST_SCORES = 10_000_000
 STRETCH = 24
 # Texts whose new words are scored together.
 TEXTS = 256
+# Most words that are split into pieces at once: the lists of their pieces need far more memory than the counts.
+BLOCK = 10_000
 UNKNOWN = "und"
 
 
@@ -102,10 +105,11 @@ def learn_languages(docs: DataFrame, vocabulary: str, text: str = "text", langua
         words: dict[str, Counter] = defaultdict(Counter)
 
         def settle(name: str) -> None:
-            own = words.pop(name)
-            for found, n in zip(split.encode(list(own), out_type=str, num_threads=1), own.values(), strict=True):
-                for piece in found:
-                    pieces[name][piece] += n
+            own = iter(words.pop(name).items())
+            while block := dict(islice(own, BLOCK)):
+                for found, n in zip(split.encode(list(block), out_type=str, num_threads=1), block.values(), strict=True):
+                    for piece in found:
+                        pieces[name][piece] += n
 
         for batch in batches:
             for name, value in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
