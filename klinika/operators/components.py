@@ -1,43 +1,51 @@
 """Connected components of a graph given as links.
 
-Alternates two star operations (Kiveris et al., "Connected Components in
-MapReduce and Beyond"): the first ties every node's larger neighbours to its
-smallest one, the second ties its smaller neighbours and itself to the
-smallest. Long chains shrink geometrically, so the number of passes grows
-with the logarithm of the longest path. A node's smallest neighbour is
-found by a grouped minimum (combined before the shuffle), and the joins that
-hand it out can be split by adaptive execution, so a hub with very many
-neighbours is not one task's work. Every pass is checkpointed.
+Every pass merges each node into one of its neighbours, or keeps it if none
+comes before it, and goes on with the merged nodes and the links between them.
+So each pass handles only a fraction of the data of the one before, and all
+passes together move little more than the first, however long the paths are.
+The first pass orders nodes by value, which merges a star around its smallest
+node at once. Later ones order them at random, anew each time, which shortens
+chains of any order (Bögeholz et al., "In-database connected component analysis").
+At the end the merges are followed back. A node's first neighbour is found by a
+grouped minimum (combined before the shuffle), and the joins that hand it out read
+stored tables, so adaptive execution can split them at a hub with very many neighbours.
+
+What a pass finds is written as files and read back, not checkpointed: a
+checkpoint hands on what Spark's optimizer knows of its columns, and with
+every pass that grows until planning takes longer than the work.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from klinika.session import ensure_checkpoint_dir
+from klinika.session import scratch_folder
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    smallest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
-    return both.where("b > a").join(smallest, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+def _stored(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a new folder and read back."""
+    folder = scratch_folder(rows.sparkSession, "klinika/links")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
 
+def _between(links: DataFrame, a: Column, b: Column) -> DataFrame:
+    """Distinct links between different nodes, the greater end as ``a``."""
+    return _stored(links.where(a != b).select(F.greatest(a, b).alias("a"), F.least(a, b).alias("b")).distinct())
 
-def _small_star(links: DataFrame) -> DataFrame:
-    down = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    smallest = down.groupBy("a").agg(F.min("b").alias("m"))
-    siblings = down.join(smallest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return siblings.unionByName(smallest.select("a", F.col("m").alias("b"))).distinct()
 
+def _merges(links: DataFrame, turn: int) -> DataFrame:
+    """``(node, into)``: for every node the first among itself and its neighbours, in the order of this turn."""
 
-def _all_stars(links: DataFrame) -> bool:
-    """Whether every node has one link down or only links up: each component is then a star around its smallest node."""
-    ends = links.select(F.col("a").alias("n"), F.lit(1).alias("down"), F.lit(0).alias("up")).unionByName(
-        links.select(F.col("b").alias("n"), F.lit(0).alias("down"), F.lit(1).alias("up"))
-    )
-    per_node = ends.groupBy("n").agg(F.sum("down").alias("down"), F.max("up").alias("up"))
-    return per_node.where("down > 1 OR (down = 1 AND up = 1)").isEmpty()
+    def place(c: str) -> Column:
+        order = [F.xxhash64(c, F.lit(turn)).alias("order")] if turn else []
+        return F.struct(*order, F.col(c).alias("node"))
+
+    both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    first = both.groupBy("a").agg(F.min(place("b")).alias("first"))
+    return _stored(first.select(F.col("a").alias("node"), F.least("first", place("a"))["node"].alias("into")))
 
 
 def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
@@ -47,10 +55,17 @@ def link_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     another node. Links to oneself, repeated links and links with a null end
     add nothing; a table without links gives an empty result.
     """
-    ensure_checkpoint_dir(links.sparkSession)
-    ends = F.col(a), F.col(b)
-    edges = links.select(F.greatest(*ends).alias("a"), F.least(*ends).alias("b")).where(ends[0] != ends[1]).distinct().checkpoint()
-    while not _all_stars(edges):
-        edges = _small_star(_large_star(edges)).checkpoint()
-    centres = edges.select(F.col("b").alias("node")).distinct().withColumn("component", F.col("node"))
-    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centres)
+    edges = _between(links, F.col(a), F.col(b))
+    passes = [_merges(edges, 0)]
+    while True:
+        ends = [passes[-1].select(F.col("node").alias(c), F.col("into").alias(f"{c}_into")) for c in ("a", "b")]
+        edges = _between(edges.join(ends[0], "a").join(ends[1], "b"), F.col("a_into"), F.col("b_into"))
+        if edges.isEmpty():
+            break
+        passes.append(_merges(edges, len(passes)))
+    found = passes.pop()
+    while passes:
+        later = found.select(F.col("node").alias("into"), F.col("into").alias("last"))
+        found = _stored(passes.pop().join(later, "into", "left").select("node", F.coalesce("last", "into").alias("into")))
+    smallest = found.groupBy("into").agg(F.min("node").alias("component"))
+    return found.join(smallest, "into").select("node", "component")
