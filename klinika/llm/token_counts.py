@@ -14,23 +14,32 @@ entry states to exit states and counts through three values: the part before
 the first such point, the tokens up to the last one, and the part after it.
 These maps compose associatively, and a long text's count is their product,
 taken pairwise as in a prefix scan.
+
+A worker process keeps the transducer and the counts of the words it has met
+for its later tasks, as most of the work is done when a word is new.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
+from klinika.llm.byte_pairs import byte_alphabet
 from klinika.llm.words import PerWord
 
 # Characters with Unicode's White_Space property, which the vocabularies' split patterns call \s.
 SPACE = "\t-\r \x85\xa0  -     　"
 _PIECES = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Latin letters after at most one space, then marks: byte-level split patterns cut it in front of the marks alone.
+_PLAIN = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]{1,50})([!-&(-/:-@\[-`{-~]{0,50})")
+_VISIBLE = {byte: char for char, byte in byte_alphabet().items()}
 CHUNK = 1 << 16
 MOST_STATES = 300_000
 
@@ -39,11 +48,14 @@ class CountTransducer:
     """Counts the tokens that a byte-level BPE gives for a piece of text."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+        split = tokenizer.pre_tokenizer
+        self._split = split.pre_tokenize_str
+        self._cuts_marks = isinstance(split, ByteLevel) and split.use_regex and not split.add_prefix_space
         self._encode = tokenizer.model.tokenize
         self._tokens = set(tokenizer.get_vocab(with_added_tokens=False))
         self._open = {t[:k] for t in self._tokens for k in range(1, len(t))}
         self._stays = PerWord(self._stays_apart)
+        self._plain = PerWord(lambda part: self._run(part.encode().decode("latin-1").translate(_VISIBLE)), 1_000_000)
         self._reset()
 
     def _reset(self) -> None:
@@ -59,14 +71,15 @@ class CountTransducer:
         tail += byte
         for k in range(len(tail)):
             token = tail[k:]
-            before, tokens = lasts[len(token) - 1]
-            if token in self._tokens and self._stays[(token,) if before is None else (before, token)]:
-                break
+            if token in self._tokens:
+                before, tokens = lasts[len(token) - 1]
+                if self._stays[(token,) if before is None else (before, token)]:
+                    break
         else:
             raise ValueError(f"no token for {byte!r}")
         change = tokens + 1
-        k = next(k for k in range(len(tail) + 1) if k == len(tail) or tail[k:] in self._open)
-        tail = tail[k:]
+        while tail and tail not in self._open:
+            tail = tail[1:]
         after = (tail, ((token, 0), *((t, n - change) for t, n in lasts[: len(tail)])))
         if after not in self._ids:
             self._ids[after] = len(self._states)
@@ -75,17 +88,22 @@ class CountTransducer:
         found = self._steps[state][byte] = self._ids[after], change
         return found
 
+    def _run(self, word: str) -> int:
+        state, total, steps = 0, 0, self._steps
+        for byte in word:
+            state, change = steps[state].get(byte) or self._step(state, byte)
+            total += change
+        return total
+
     def __call__(self, piece: str) -> int:
         if len(self._states) > MOST_STATES:
             self._reset()
         self._stays.trim()
-        total, steps = 0, self._steps
-        for word, _ in self._split(piece):
-            state = 0
-            for byte in word:
-                state, change = steps[state].get(byte) or self._step(state, byte)
-                total += change
-        return total
+        self._plain.trim()
+        if self._cuts_marks and (plain := _PLAIN.fullmatch(piece)):
+            letters, marks = plain.groups()
+            return self._plain[letters] + (self._plain[marks] if marks else 0)
+        return sum(self._run(word) for word, _ in self._split(piece))
 
 
 #: The map of a chunk: text before the first meeting point, tokens from there to the last one, text after it.
@@ -131,6 +149,12 @@ class TextCounter:
         return len(parts) - 1 + sum(map(self._stretch, parts))
 
 
+@lru_cache(maxsize=1)
+def text_counter(path: str) -> TextCounter:
+    """One counter per worker process, which keeps what it has learned."""
+    return TextCounter(path)
+
+
 def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", limit: int = 512) -> DataFrame:
     """Add ``n_bytes`` (UTF-8), ``n_tokens`` and ``over_limit`` (more than ``limit`` tokens) to every row.
 
@@ -141,7 +165,7 @@ def count_tokens(docs: DataFrame, vocabulary: str, text: str = "text", limit: in
 
     @F.arrow_udf("bigint")
     def counted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        count = TextCounter(vocabulary)
+        count = text_counter(vocabulary)
         for batch in batches:
             yield pa.array(map(count, batch.to_pylist()), pa.int64())
 

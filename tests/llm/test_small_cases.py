@@ -43,6 +43,17 @@ def test_counts_of_odd_texts_in_small_chunks(monkeypatch):
     assert [count(t) for t in texts] == [len(library.encode(t, add_special_tokens=False).ids) for t in texts]
 
 
+def test_counting_goes_on_with_the_words_of_earlier_tasks(monkeypatch):
+    path = jobs.vocabulary("byte_bpe_50k.json")
+    library = Tokenizer.from_file(path)
+    texts = ["Größe, größe... naïve×2 a_b_c", "don't, can't! x" + "y" * 200 + "!" * 200, "œuvre*** ǅ [link](a) «é»,"]
+    token_counts.text_counter(path)(" " + " ".join(texts))
+    monkeypatch.setattr(token_counts.CountTransducer, "_step", None)
+    count = token_counts.text_counter(path)
+    for text in [*(f" {t}" for t in texts), " größe*** œuvre, naïve×2"]:
+        assert count(text) == len(library.encode(text, add_special_tokens=False).ids)
+
+
 def test_archives_in_any_split(spark):
     """Payloads made up for the test: null, empty, repeated, and one that holds a gzip member's first bytes."""
     draw = random.Random(2)
