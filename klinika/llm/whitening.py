@@ -33,6 +33,8 @@ def refine(matrix: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndar
     size = np.arange(len(matrix))
     lost = np.eye(len(matrix), dtype=matrix.dtype) - vectors.T @ vectors
     turned = vectors.T @ (matrix @ vectors)
+    # Rounding differs on both sides of the diagonal; divided by a small gap, that would cost right angles.
+    turned = (turned + turned.T) / 2
     values = turned[size, size] / (1 - lost[size, size])
     off = turned - np.diag(values)
     near = 2 * float(np.sqrt((off**2).sum()) + np.abs(values).max() * np.sqrt((lost**2).sum()))
@@ -63,6 +65,7 @@ def eigenvectors(matrix: np.ndarray, rounds: int = 12) -> tuple[np.ndarray, np.n
                 spread = np.abs(inner).max()
                 if spread > 0:
                     vectors[:, own] = space @ np.linalg.eigh((inner / spread).astype(np.float64))[1][:, ::-1].astype(np.longdouble)
+    vectors = vectors + vectors @ (np.eye(len(matrix)) - vectors.T @ vectors) / 2
     return values * scale, vectors / np.sqrt((vectors**2).sum(0))
 
 
